@@ -45,7 +45,7 @@ def uuid5(namespace: uuid.UUID, name: Column) -> Column:
 
 def event_id(meter_id: Column, start: Column) -> Column:
     """The id of a meter's reading for an interval. A resend gets the same id and deduplicates."""
-    start_text = F.date_format(utc.wall_clock(start), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+    start_text = F.concat(F.translate(utc.as_text(start), " ", "T"), F.lit("+00:00"))
     return uuid5(EVENT_ID_NAMESPACE, F.concat(meter_id, F.lit("|"), start_text))
 
 

@@ -92,6 +92,7 @@ def is_weekend(time: Column | str) -> Column:
     return day_of_week(time).isin(1, 7).cast("int")
 
 
-def wall_clock(time: Column | str) -> Column:
-    """The UTC clock reading as a zoneless timestamp, ready to be formatted."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ'1970-01-01'"))
+def as_text(time: Column | str) -> Column:
+    """The clock reading as `yyyy-MM-dd HH:mm:ss`, plus any fraction without trailing zeros."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")

@@ -30,16 +30,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for a block. A lost partition is recomputed, so its input must not change."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class ScratchFolder:
     """A new, uniquely named folder inside the shared one, owned by the run that made it."""
 
@@ -52,3 +42,19 @@ class ScratchFolder:
         """Delete the folder and what this run put in it."""
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once for a block, as Parquet in the shared folder, and then clear it away.
+
+    The copy has no lineage, so it stays right when the tables it came from are overwritten, and
+    its real size lets Spark decide whether it may be broadcast.
+    """
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, "staged")
+    try:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
