@@ -6,7 +6,8 @@ from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from wattledger.event import EVENT_COLUMNS, ddl
 
-_MISFIT = "_misfit"
+# The extra field in which from_json notes that some of the text did not fit the schema.
+MISFIT = "_misfit"
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -14,13 +15,10 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
-# Spark's default time parser would also take a bare "12:00" and give it today's date.
-_READ_OPTIONS = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
-    "enableDateTimeParsingFallback": "false",
-    "columnNameOfCorruptRecord": _MISFIT,
-}
+# ISO 8601 as producers normally write it, and in all the forms that are accepted. Spark's default
+# parser is not used because it would take a bare "12:00" and give it today's date.
+_USUAL_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+_ANY_TIME = "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]"
 
 
 def to_base64(value: Column) -> Column:
@@ -58,23 +56,34 @@ def message_body(value: Column, data_type: DataType) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or nothing but JSON white space."""
-    return F.coalesce(F.btrim(text, F.lit(" \t\r\n")) == "", F.lit(True))
+    return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
+
+
+def read_members(text: Column, columns: dict[str, str], time_format: str = _ANY_TIME) -> Column:
+    """A struct of the named members of a JSON object, plus `MISFIT`."""
+    options = {
+        "timeZone": "UTC",
+        "timestampFormat": time_format,
+        "enableDateTimeParsingFallback": "false",
+        "columnNameOfCorruptRecord": MISFIT,
+    }
+    return F.from_json(text, ddl(columns | {MISFIT: "string"}), options)
 
 
 def parse_event(text: Column) -> Column:
-    """A list that holds the event in `text`, or nothing if the text is not a JSON object.
+    """A one-element list with the event in `text`, which is null unless that is a JSON object.
 
-    A member of the wrong kind becomes null on its own. The result is meant for `inline_outer`:
-    Catalyst cannot push a filter through a generator, so a body is parsed once however many
-    conditions later read its fields.
+    A member of the wrong kind becomes null on its own. The result is meant for `inline`: Catalyst
+    cannot push a filter through a generator, so a body is parsed once however many conditions
+    later read its fields.
     """
-    event = F.from_json(text, ddl(EVENT_COLUMNS | {_MISFIT: "string"}), _READ_OPTIONS)
-    # from_json can return part of a broken body, so the rare body that did not fit is checked.
-    sound = F.filter(
-        F.array(event),
-        lambda parsed: parsed[_MISFIT].isNull() | F.json_object_keys(text).isNotNull(),
+    # Only the rare body that does not fit is read again. It may spell a time unusually, or it
+    # may be broken, in which case from_json can still return the part before the break.
+    second_look = F.when(F.json_object_keys(text).isNotNull(), read_members(text, EVENT_COLUMNS))
+    return F.transform(
+        F.array(read_members(text, EVENT_COLUMNS, _USUAL_TIME)),
+        lambda event: F.when(event[MISFIT].isNull(), event).otherwise(second_look),
     )
-    return F.transform(sound, lambda parsed: parsed.dropFields(_MISFIT))
 
 
 def parse_json_value(text: Column) -> Column:

@@ -6,12 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
+from wattledger.concurrency import run_together
 from wattledger.functions import utc
 from wattledger.operators import dimensions, refinement, usage
 from wattledger.scratch import checkpoint, staged
 from wattledger.sources import tables
 from wattledger.sources.lakehouse import Lakehouse
-from wattledger.sources.table import Partitions
+from wattledger.sources.table import Merge, Partitions
 
 
 def refine(lake: Lakehouse, run_at: datetime, late_after_hours: int | None = None) -> None:
@@ -22,10 +23,13 @@ def refine(lake: Lakehouse, run_at: datetime, late_after_hours: int | None = Non
     with accepted_readings(lake, lake.read(tables.BRONZE), run_at, late_after_hours) as readings:
         lake.table(tables.SILVER).upsert(readings)
     silver = lake.read(tables.SILVER)
-    refresh_devices(lake, run_at)
-    refresh_service_points(lake, run_at)
-    record_device_events(lake, silver)
-    refresh_gold(lake, silver, run_at)
+    run_together(
+        lake.spark,
+        lambda: refresh_gold(lake, silver, run_at),
+        lambda: refresh_devices(lake, run_at),
+        lambda: refresh_service_points(lake, run_at),
+        lambda: record_device_events(lake, silver),
+    )
 
 
 def refine_increment(
@@ -37,11 +41,15 @@ def refine_increment(
     order. The two dimensions summarise all of history and are refreshed on their own cadence.
     """
     with (
-        accepted_readings(lake, landed, run_at, late_after_hours) as accepted,
-        staged(accepted) as readings,
+        accepted_readings(lake, landed, run_at, late_after_hours) as readings,
+        lake.table(tables.SILVER).upserting(readings, refinement.arrival_order()) as merge,
     ):
-        record_device_events(lake, readings)
-        return upsert_silver_and_gold(lake, readings, run_at, refinement.arrival_order())
+        run_together(
+            lake.spark,
+            lambda: _restate_gold(lake, merge, run_at),
+            lambda: record_device_events(lake, merge.changes),
+        )
+    return merge.partitions
 
 
 @contextmanager
@@ -65,11 +73,15 @@ def upsert_silver_and_gold(
 ) -> Partitions:
     """Upsert Silver, and restate Gold for the dates that readings arrive on or move away from."""
     with lake.table(tables.SILVER).upserting(readings, version) as merge:
-        if merge.partitions:
-            refresh_gold(lake, merge.rows, run_at, merge.partitions)
+        _restate_gold(lake, merge, run_at)
     return merge.partitions
 
 
+def _restate_gold(lake: Lakehouse, merge: Merge, run_at: datetime) -> None:
+    if merge.partitions:
+        refresh_gold(lake, merge.rows, run_at, merge.partitions)
+
+
 def refresh_devices(lake: Lakehouse, run_at: datetime) -> None:
     """Upsert each device in Silver into the device dimension."""
     lake.table(tables.DEVICES).upsert(dimensions.device_dimension(lake.read(tables.SILVER), run_at))

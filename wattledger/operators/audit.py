@@ -6,8 +6,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.event import FIELDS, POSITION, Field, ddl
-from wattledger.functions import utc
+from wattledger.event import FIELDS, POSITION
+from wattledger.functions import codec, utc
 from wattledger.operators import joins, refinement
 from wattledger.operators.ordered import OrderedGroups
 from wattledger.operators.refinement import is_valid
@@ -18,45 +18,39 @@ _FINDINGS = ("missing", "wrong_type", "bad_value")
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
-def _has_type(value: Column, kind: Column, sql_type: str) -> Column:
-    """Whether a variant, whose own type is named by `kind`, is the JSON form of `sql_type`."""
-    match sql_type:
-        case "string":
-            return kind == "STRING"
-        case "boolean":
-            return kind == "BOOLEAN"
-        case "int":
-            return kind == "BIGINT"
-        case "double":
-            return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        case "timestamp":
-            text = value.try_cast("string")
-            exists = text.try_cast("timestamp").isNotNull()
-            return (kind == "STRING") & text.rlike(_ZONED_TIME) & exists
-        case _:
-            is_filled = F.forall(value.try_cast("array<string>"), F.isnotnull)
-            return kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & is_filled
-
-
-def _breaks_rule(value: Column, field: Field) -> Column:
-    typed = value.try_cast("string" if field.sql_type == "string" else "double")
-    breaches = [F.lit(False)]
-    if field.allowed:
-        breaches.append(~typed.isin(*field.allowed))
-    if field.minimum is not None:
-        breaches.append(typed < field.minimum)
-    if field.maximum is not None:
-        breaches.append(typed > field.maximum)
-    return reduce(or_, breaches)
-
-
-def _finding(field: Field) -> Column:
-    value, kind = F.col("members")[field.name], F.col("kinds")[field.name]
+def _rule(attribute: str, sql_type: str) -> Column:
+    """One attribute of the field at `place`."""
+    values = [getattr(field, attribute) for field in FIELDS]
+    literals = [list(map(str, value)) if isinstance(value, tuple) else value for value in values]
+    return F.lit(literals).cast(f"array<{sql_type}>")[F.col("place")]
+
+
+def _has_declared_type() -> Column:
+    """Whether the variant `member`, whose own type is `kind`, is the JSON form of its field."""
+    member, kind, declared = F.col("member"), F.col("kind"), _rule("sql_type", "string")
+    text, codes = member.try_cast("string"), member.try_cast("array<string>")
+    is_time = text.rlike(_ZONED_TIME) & text.try_cast("timestamp").isNotNull()
+    has_no_null = (F.size(codes) == 0) | F.get(F.sort_array(codes), 0).isNotNull()
+    return (
+        F.when(declared == "string", kind == "STRING")
+        .when(declared == "double", kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"))
+        .when(declared == "timestamp", (kind == "STRING") & is_time)
+        .when(declared == "int", kind == "BIGINT")
+        .when(declared == "boolean", kind == "BOOLEAN")
+        .otherwise(kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & has_no_null)
+    )
+
+
+def _finding() -> Column:
+    """The first way in which `member` breaks the contract of its field, or null."""
+    member, kind, allowed = F.col("member"), F.col("kind"), _rule("allowed", "array<string>")
+    is_unlisted = (F.size(allowed) > 0) & ~F.array_contains(allowed, member.try_cast("string"))
+    number = member.try_cast("double")
+    is_outside = (_rule("minimum", "double") > number) | (_rule("maximum", "double") < number)
     return (
-        F.when(F.col("members").isNull(), None)
-        .when(kind.isNull() | (kind == "VOID"), "missing" if field.required else None)
-        .when(~_has_type(value, kind, field.sql_type), "wrong_type")
-        .when(_breaks_rule(value, field), "bad_value")
+        F.when(kind.isNull() | (kind == "VOID"), F.when(_rule("required", "boolean"), "missing"))
+        .when(~_has_declared_type(), "wrong_type")
+        .when(is_unlisted | is_outside, "bad_value")
     )
 
 
@@ -66,23 +60,26 @@ def contract_audit(bronze: DataFrame) -> DataFrame:
     Bodies that are no JSON object count once, under the name `(body)`. The event contract is
     stricter than acceptance, so this shows producers' faults that reach Silver unnoticed.
     """
-    variants = ddl({field.name: "variant" for field in FIELDS})
-    members = F.try_parse_json("raw_value").try_cast(f"struct<{variants}>")
-    kinds = [F.schema_of_variant(F.col("members")[f.name]).alias(f.name) for f in FIELDS]
-    names = F.lit([BODY, *(field.name for field in FIELDS)])
-    findings = F.array(F.when(F.col("members").isNull(), "wrong_type"), *map(_finding, FIELDS))
-    faults = (
-        bronze.select(members.alias("members"))
-        .withColumn("kinds", F.struct(*kinds))
-        .select(F.posexplode(findings).alias("place", "finding"))
-        .where(F.col("finding").isNotNull())
-        .select(names[F.col("place")].alias("field_name"), "finding")
+    names = [field.name for field in FIELDS]
+    # Any JSON value fits a variant, so a misfit here means that the body itself is unusable.
+    body = codec.read_members(F.col("raw_value"), dict.fromkeys(names, "variant"))
+    is_object = F.col("body").isNotNull() & F.col("body")[codec.MISFIT].isNull()
+    members = F.when(is_object, F.array(*[f"body.{name}" for name in names]))
+    findings = (
+        bronze.select(body.alias("body"))
+        .select(is_object.alias("is_object"), F.posexplode_outer(members).alias("place", "member"))
+        .withColumn("kind", F.schema_of_variant("member"))
+        .select(
+            F.when(F.col("is_object"), F.col("place")).otherwise(len(names)).alias("place"),
+            F.when(F.col("is_object"), _finding()).otherwise("wrong_type").alias("finding"),
+        )
     )
-    every_field = bronze.sparkSession.range(1).select(F.explode(names).alias("field_name"))
+    every_place = bronze.sparkSession.range(len(names) + 1, numPartitions=1).toDF("place")
     return (
-        joins.union_all(faults, every_field)
-        .groupBy("field_name")
+        joins.union_all(findings, every_place)
+        .groupBy("place")
         .agg(*[F.count_if(F.col("finding") == finding).alias(finding) for finding in _FINDINGS])
+        .select(F.lit([*names, BODY])[F.col("place")].alias("field_name"), *_FINDINGS)
     )
 
 
@@ -188,12 +185,12 @@ def correction_history(checked: DataFrame, silver: DataFrame) -> DataFrame:
         .withColumn("arrival", refinement.arrival_order())
     )
 
-    def version_before(window: WindowSpec) -> dict[str, Column]:
-        return {before: F.lag(name).over(window) for name, before in previous.items()}
+    def with_version_before(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({old: F.lag(name).over(window) for name, old in previous.items()})
 
     events = OrderedGroups.measure(landed, ["event_id"], ["is_landed", "arrival", "stream_offset"])
     differs = reduce(or_, [F.col(name) != F.col(before) for name, before in previous.items()])
-    corrections = events.with_neighbours(versions, version_before, before=1).where(differs)
+    corrections = events.with_neighbours(versions, with_version_before, before=1).where(differs)
     return events.with_row_number(corrections, "revision").select(
         "event_id",
         "revision",

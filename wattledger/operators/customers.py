@@ -1,9 +1,12 @@
 """How customers use energy: daily profiles, tariff bands, and signs of theft or faults."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+import math
+from functools import reduce
+from operator import add
+
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.event import INTERVALS_PER_DAY
 from wattledger.functions import metering, utc
 from wattledger.operators import joins
 from wattledger.operators.features import READING_KEYS
@@ -13,6 +16,9 @@ from wattledger.operators.usage import kwh_where
 
 HOURS_PER_DAY = 24
 
+# Factors of 96, the number of intervals in a day.
+_DAY_FACTORS = (4, 4, 6)
+
 
 def segment_load_profiles(readings: DataFrame) -> DataFrame:
     """The typical weekday and weekend of each segment, quarter hour by quarter hour."""
@@ -101,28 +107,44 @@ def revenue_assurance_signals(readings: DataFrame) -> DataFrame:
     )
 
 
-def unusual_intervals(
-    readings: DataFrame, history: int = INTERVALS_PER_DAY, z_limit: float = 4.0
-) -> DataFrame:
-    """Eligible readings over `z_limit` standard deviations from the meter's preceding `history`.
+def _with_preceding_day(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add `mean_kwh` and `stddev_kwh` of the 96 preceding rows, or null if there are fewer.
 
-    A reading with a shorter history, or a constant one, has no score and is not flagged.
+    Spark evaluates a sliding frame afresh for every row. Merging the moments of 4 rows, then of 4
+    such spans, then of 6 of those, reads a quarter as many values and is as stable as two passes.
     """
+    kwh_before = F.lag("consumption_kwh").over(window)
+    rows = rows.withColumns({"mean_kwh": kwh_before, "_variance": F.lit(0.0)})
+    mean, span = F.col("mean_kwh"), 1
+    for parts in _DAY_FACTORS:
+        earlier = range(span, parts * span, span)
+        # Offsets from the row's own mean are exactly 0 where all values are equal.
+        offsets = {f"_offset_{n}": F.lag(mean, n).over(window) - mean for n in earlier}
+        variances = sum((F.lag("_variance", n).over(window) for n in earlier), F.col("_variance"))
+        shift = F.col("_shift")
+        deviations = [shift, *[F.col(name) - shift for name in offsets]]
+        spread = sum((deviation * deviation for deviation in deviations), F.col("_variance"))
+        rows = (
+            rows.withColumns(offsets | {"_variance": variances})
+            .withColumn("_shift", reduce(add, map(F.col, offsets)) / parts)
+            .withColumns({"mean_kwh": mean + shift, "_variance": spread / parts})
+            .drop("_shift", *offsets)
+        )
+        span *= parts
+    stddev = F.sqrt(F.col("_variance") * span / (span - 1))
+    return rows.withColumn("stddev_kwh", stddev).drop("_variance")
 
-    def from_history(window: WindowSpec) -> dict[str, Column]:
-        preceding = window.rowsBetween(-history, -1)
-        return {
-            "mean_kwh": F.avg("consumption_kwh").over(preceding),
-            "stddev_kwh": F.stddev_samp("consumption_kwh").over(preceding),
-            "has_history": F.lag("consumption_kwh", history).over(window).isNotNull(),
-        }
 
+def unusual_intervals(readings: DataFrame, z_limit: float = 4.0) -> DataFrame:
+    """Eligible readings over `z_limit` standard deviations from their meter's preceding day.
+
+    A reading with a shorter history, or a constant one, has no score and is not flagged.
+    """
     eligible = readings.where(metering.is_eligible()).select(*READING_KEYS, "consumption_kwh")
     meters = OrderedGroups.measure(readings, ["meter_id"], ["interval_start_utc", "event_id"])
     z_score = F.try_divide(F.col("consumption_kwh") - F.col("mean_kwh"), F.col("stddev_kwh"))
     return (
-        meters.with_neighbours(eligible, from_history, before=history)
+        meters.with_neighbours(eligible, _with_preceding_day, before=math.prod(_DAY_FACTORS))
         .withColumn("z_score", z_score)
-        .where(F.col("has_history") & (F.abs("z_score") > z_limit))
-        .drop("has_history")
+        .where(F.abs("z_score") > z_limit)
     )

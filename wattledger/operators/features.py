@@ -68,17 +68,18 @@ def training_examples(readings: DataFrame) -> DataFrame:
     of the target. Incomplete readings are dropped last, so they still serve as neighbours.
     """
 
-    def from_neighbours(window: WindowSpec) -> dict[str, Column]:
+    def with_past_and_next(rows: DataFrame, window: WindowSpec) -> DataFrame:
         history = history_inputs(lambda distance: F.lag("consumption_kwh", distance).over(window))
-        return history | {
+        target = {
             TARGET: F.lead("consumption_kwh").over(window),
             "target_start_utc": F.lead("interval_start_utc").over(window),
         }
+        return rows.withColumns(history | target)
 
     eligible = eligible_readings(readings)
     meters = OrderedGroups.measure(readings, ["meter_id"], _TIME_ORDER)
     return (
-        meters.with_neighbours(eligible, from_neighbours, before=max(LAGS), after=1)
+        meters.with_neighbours(eligible, with_past_and_next, before=max(LAGS), after=1)
         .withColumns(calendar_inputs("interval_start_utc"))
         .withColumn("reading_date", utc.date_of("interval_start_utc"))
         .dropna(subset=[TARGET, *INPUTS])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -39,20 +39,7 @@ def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose key none of them has."""
-    return not_matching(stored, incoming, keys).unionByName(incoming.select(*stored.columns))
-
-
-def newer_rows(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Column
-) -> DataFrame:
-    """The incoming rows that have a new key, or a greater `version` than the stored row."""
-    # The semi join comes first because it lets a small batch be broadcast to a large table.
-    rivals = matching(stored, incoming, keys).select(*keys, version.alias("_stored_version"))
-    return (
-        join_null_safe(incoming, rivals, keys, "left")
-        .where(F.col("_stored_version").isNull() | (version > F.col("_stored_version")))
-        .drop("_stored_version")
-    )
+    return not_matching(stored, incoming, keys).unionByName(incoming.selectExpr(*stored.columns))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -90,18 +90,18 @@ class OrderedGroups:
     def with_neighbours(
         self,
         rows: DataFrame,
-        columns: Callable[[WindowSpec], dict[str, Column]],
+        add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
         *,
         before: int,
         after: int = 0,
     ) -> DataFrame:
-        """Add window `columns` that look at most `before` rows back and `after` rows ahead.
+        """Apply `add_columns`, whose windows look at most `before` rows back and `after` ahead.
 
         A hot group is cut into blocks of consecutive rows. Rows near an edge are also lent to the
         adjoining block, where they serve as neighbours and are then dropped.
         """
         ordinary, hot = self._split(rows)
-        result = ordinary.withColumns(columns(self._window(*self.keys)))
+        result = add_columns(ordinary, self._window(*self.keys))
         if hot is None:
             return result
 
@@ -110,13 +110,10 @@ class OrderedGroups:
         def block(shift: int) -> Column:
             return F.floor((F.col(_ROW) + shift) / block_rows)
 
-        in_blocks = (
-            self._running_in_slices(hot, _ROW, F.lit(1), _SUM)
-            .withColumn(_BLOCK, F.explode(F.sequence(block(-after), block(before))))
-            .withColumns(columns(self._window(*self.keys, _BLOCK)))
-            .where(F.col(_BLOCK) == block(0))
-        )
-        return result.unionByName(in_blocks.drop(_ROW, _BLOCK))
+        numbered = self._running_in_slices(hot, _ROW, F.lit(1), _SUM)
+        lent = numbered.withColumn(_BLOCK, F.explode(F.sequence(block(-after), block(before))))
+        in_blocks = add_columns(lent, self._window(*self.keys, _BLOCK))
+        return result.unionByName(in_blocks.where(F.col(_BLOCK) == block(0)).drop(_ROW, _BLOCK))
 
     def _window(self, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*self.order)
@@ -149,15 +146,17 @@ class OrderedGroups:
 
         earlier = Window.partitionBy(_GROUP).orderBy(_SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        # Only a slice's first group can have begun earlier, so this is at most a row per slice.
         carried = (
             sliced.groupBy(_GROUP, _SLICE)
             .agg(how.aggregate(value).alias(_CARRY))
             .withColumn(_CARRY, how.aggregate(F.col(_CARRY)).over(earlier))
+            .where(F.col(_CARRY).isNotNull())
         )
         within_slice = how.aggregate(value).over(self._so_far(_GROUP, _SLICE))
         return (
             sliced.withColumn(name, within_slice)
-            .join(carried, [_GROUP, _SLICE])
+            .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
             .withColumn(name, how.combine(F.col(_CARRY), F.col(name)))
             .drop(_GROUP, _SLICE, _CARRY)
         )

@@ -23,7 +23,8 @@ REASON_SEPARATOR = "; "
 
 def parse_payloads(bronze: DataFrame) -> DataFrame:
     """Add the event's fields, read from `raw_value`. What cannot be read is null."""
-    return bronze.select("*", F.inline_outer(codec.parse_event(F.col("raw_value"))))
+    fields = F.inline_outer(codec.parse_event(F.col("raw_value")))
+    return bronze.select("*", fields).drop(codec.MISFIT)
 
 
 def _acceptance_rules() -> dict[str, Column]:
@@ -85,14 +86,9 @@ def quarantine_rows(checked: DataFrame, quarantined_at: datetime) -> DataFrame:
 
 def as_silver(readings: DataFrame) -> DataFrame:
     """Typed readings in the shape of Silver: the event, its lineage and two derived columns."""
-    return readings.select(
-        *EVENT_COLUMNS,
-        *POSITION,
-        "stream_key",
-        "ingested_at",
-        utc.date_of("interval_start_utc").alias("reading_date"),
-        metering.is_actual().alias("is_actual"),
-    )
+    derived = {"reading_date": utc.date_of("interval_start_utc"), "is_actual": metering.is_actual()}
+    stored = readings.selectExpr(*EVENT_COLUMNS, *POSITION, "stream_key", "ingested_at")
+    return stored.withColumns(derived)
 
 
 def arrival_order() -> Column:

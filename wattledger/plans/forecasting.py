@@ -115,13 +115,13 @@ def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_daily_retraining(spark: SparkSession, folder: str, days: int = 2) -> DataFrame:
     """Forecast each of the last days with a model fitted on what was known before it."""
-    return forecaster.backtest(_examples(spark, folder), forecaster.Forest(), days)
+    return forecaster.backtest(_examples(spark, folder), forecaster.Ridge(), days)
 
 
 def forecast_next_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Four forecasts per meter, each made from the one before, for an hour of lead time."""
     examples = _examples(spark, folder, features.TARGET, *features.INPUTS)
     splits.require_examples(examples)
-    model = forecaster.fit_forecaster(examples, forecaster.Forest())
+    model = forecaster.fit_forecaster(examples, forecaster.Ridge())
     readings = Snapshot(spark, folder).read(tables.SILVER)
     return forecaster.roll_forward(model, readings, INTERVALS_PER_HOUR)

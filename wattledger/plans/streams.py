@@ -23,6 +23,16 @@ def _replay(lake: Lakehouse, rows: DataFrame, arrival: str) -> Iterator[DataFram
     return replay(rows, arrival, f"{lake.location}/feed_by_{arrival}")
 
 
+def _replay_readings(lake: Lakehouse, snapshot: Snapshot, *columns: str) -> Iterator[DataFrame]:
+    """The stored readings as they arrived. Only the columns that a stream reads are copied."""
+    narrow = snapshot.read(tables.SILVER).select(*columns, "ingested_at")
+    return _replay(lake, narrow, "ingested_at")
+
+
+def _replay_bronze(lake: Lakehouse, snapshot: Snapshot) -> Iterator[DataFrame]:
+    return _replay(lake, snapshot.read(tables.BRONZE).drop("payload_json"), "ingested_at")
+
+
 def _progress(lake: Lakehouse) -> Progress:
     return Progress(f"{lake.location}/progress")
 
@@ -82,7 +92,7 @@ def stream_refine(spark: SparkSession, folder: str) -> DataFrame:
     """Stream Bronze into empty Silver and quarantine tables, and return Silver."""
     snapshot = Snapshot(spark, folder)
     lake = sandbox(snapshot)
-    for stream in _replay(lake, snapshot.read(tables.BRONZE), "ingested_at"):
+    for stream in _replay_bronze(lake, snapshot):
         readings.stream_refine(lake, stream, _progress(lake)).awaitTermination()
     return lake.read(tables.SILVER).select(*SILVER_SUMMARY)
 
@@ -91,7 +101,7 @@ def stream_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Stream Bronze through Silver into both Gold tables, and return the daily one."""
     snapshot = Snapshot(spark, folder)
     lake = sandbox(snapshot)
-    for stream in _replay(lake, snapshot.read(tables.BRONZE), "ingested_at"):
+    for stream in _replay_bronze(lake, snapshot):
         readings.stream_usage(lake, stream, _progress(lake)).awaitTermination()
     return lake.read(tables.DAILY_USAGE).drop("refreshed_at")
 
@@ -100,7 +110,8 @@ def stream_device_state(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings, and return each device's final state and alert counts."""
     snapshot = Snapshot(spark, folder)
     lake = sandbox(snapshot)
-    for stream in _replay(lake, snapshot.read(tables.SILVER), "ingested_at"):
+    device = ("device_id", "service_point_id", "firmware_version", "meter_status", "device_events")
+    for stream in _replay_readings(lake, snapshot, *features.READING_KEYS, *device):
         readings.stream_device_state(lake, stream, _progress(lake)).awaitTermination()
     return lake.read(tables.DEVICE_STATE)
 
@@ -109,7 +120,8 @@ def stream_feeder_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings, and return each feeder's totals per quarter hour."""
     snapshot = Snapshot(spark, folder)
     lake = sandbox(snapshot)
-    for stream in _replay(lake, snapshot.read(tables.SILVER), "ingested_at"):
+    figures = ("consumption_kwh", "demand_kw", "tamper_flag", "outage_minutes")
+    for stream in _replay_readings(lake, snapshot, "feeder_id", "interval_start_utc", *figures):
         readings.stream_feeder_load(lake, stream, _progress(lake)).awaitTermination()
     return lake.read(tables.FEEDER_LOAD).drop("reading_date", "batch_id")
 
@@ -120,11 +132,12 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     lake, silver = sandbox(snapshot), snapshot.read(tables.SILVER)
     examples = checkpoint(features.training_examples(silver))
     splits.require_examples(examples)
-    model = forecaster.fit_forecaster(examples, forecaster.Forest())
+    model = forecaster.fit_forecaster(examples, forecaster.Ridge())
     path = forecast.save_model(model, f"{lake.location}/models", DEFAULT_RUN_TIME)
 
     version = forecast.DEFAULT_VERSION
-    for stream in _replay(lake, silver, "ingested_at"):
+    columns = (*tables.RECENT_READINGS.columns, "quality_code", "meter_status")
+    for stream in _replay_readings(lake, snapshot, *columns):
         forecasts.stream_score(lake, stream, path, version, _progress(lake)).awaitTermination()
     return forecasts.current_forecasts(lake, version).select(
         "meter_id",
@@ -143,7 +156,7 @@ def stream_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     lake = sandbox(snapshot)
     feeds = zip(
         _replay(lake, snapshot.read(tables.PREDICTIONS), "scored_at"),
-        _replay(lake, snapshot.read(tables.SILVER), "ingested_at"),
+        _replay_readings(lake, snapshot, *features.READING_KEYS, "consumption_kwh", "quality_code"),
         strict=True,
     )
     for predicted, measured in feeds:

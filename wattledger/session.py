@@ -9,8 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets adaptive execution size the partitions of a cached batch too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat the same few hundred stages, which need compiling only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -1,9 +1,11 @@
 """A snapshot: one folder with a Parquet export of each table and feed, taken at one moment."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.concurrency import run_together
 from wattledger.event import ddl
 from wattledger.operators.refinement import as_silver
 from wattledger.sources import tables
@@ -38,8 +40,8 @@ class Snapshot:
 
     def load_into(self, lake: Lakehouse, specs: Iterable[TableSpec] = tuple(EXPORTS)) -> None:
         """Append exported tables to a lakehouse unchanged, nulls and repeats included."""
-        for spec in specs:
-            lake.table(spec).append(self.read(spec))
+        loads = [partial(lake.table(spec).bulk_load, self.read(spec)) for spec in specs]
+        run_together(self.spark, *loads)
 
     def messages(self) -> DataFrame:
         """What the broker still holds."""

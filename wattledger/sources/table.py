@@ -24,6 +24,7 @@ from wattledger.sources.tables import TableSpec
 
 _PENDING_PROPERTY = "wattledger.pending_overwrite"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITION, _STORED_VERSION = "_partition", "_stored_version"
 
 # Partition values as text. An unpartitioned table counts as the single partition "".
 Partitions = Collection[str]
@@ -31,8 +32,9 @@ Partitions = Collection[str]
 
 @dataclass(frozen=True)
 class Merge:
-    """The partitions that an upsert touches, and all the rows they hold afterwards."""
+    """The `changes` that an upsert makes, the `partitions` it touches and all their `rows` after."""
 
+    changes: DataFrame
     partitions: Partitions
     rows: DataFrame
 
@@ -63,9 +65,14 @@ class Table:
         """The current rows, or only those of some partitions."""
         # Streams and other applications write through sessions whose caches this one cannot see.
         self._spark.catalog.refreshTable(self.name)
-        rows = self._spark.table(self.name).select(*self.spec.columns)
+        rows = self._spark.table(self.name).selectExpr(*self.spec.columns)
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
+    def read_stream(self, max_files_per_batch: int = 1_000) -> DataFrame:
+        """The rows as a stream of bounded batches. Only for tables that are never overwritten."""
+        reader = self._spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+        return reader.table(self.name)
+
     def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that could agree with one of `rows` on `keys`.
 
@@ -84,6 +91,11 @@ class Table:
         self.recover()
         self._insert(self._clustered(rows), overwrite=False)
 
+    def bulk_load(self, rows: DataFrame) -> None:
+        """Add rows without a shuffle, for input that is already laid out in large, ordered files."""
+        self.recover()
+        self._insert(rows, overwrite=False)
+
     def append_row(self, values: dict[str, object]) -> None:
         """Add one row of literals, such as an entry in a run log."""
         row = self._spark.range(1, numPartitions=1)
@@ -93,7 +105,8 @@ class Table:
         """Add one row for each key that is not stored yet. Stored rows never change."""
         self.recover()
         keys = self.spec.keys
-        self.append(joins.unseen_rows(self.read_near(rows, keys), rows, keys))
+        unseen = joins.unseen_rows(self.read_near(rows, keys), rows, keys)
+        self._insert(self._clustered(unseen), overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Make `rows` the content of a derived table, or of the given partitions of it.
@@ -129,21 +142,27 @@ class Table:
         then still finds the partitions that moved rows are about to leave.
         """
         self.recover()
-        stored = self.read()
+        stored, keys = self.read(), self.spec.keys
         with ExitStack() as held:
-            changes = held.enter_context(staged(rows))
+            changes = held.enter_context(staged(self._conformed(rows)))
+            replaced = self._rivals(stored, changes)
             if version is not None:
-                newer = joins.newer_rows(stored, changes, self.spec.keys, version)
-                changes = held.enter_context(staged(newer))
-            receiving, losing = self._touched_partitions(stored, changes)
+                rivals = replaced.select(*keys, _PARTITION, version.alias(_STORED_VERSION))
+                rivals = held.enter_context(staged(rivals))
+                is_newer = F.coalesce(version > F.col(_STORED_VERSION), F.lit(True))
+                winners = joins.join_null_safe(changes, rivals, keys, "left").where(is_newer)
+                changes = winners.drop(_PARTITION, _STORED_VERSION)
+                replaced = winners.where(F.col(_PARTITION).isNotNull())
+
+            receiving, losing = self._touched_partitions(changes, replaced)
             touched = sorted(receiving | losing)
             kept = stored.where(self._is_in(touched))
             if losing:
-                merged = joins.upsert(kept, changes, self.spec.keys)
+                merged = joins.upsert(kept, changes, keys)
                 with self._overwriting(merged, at_risk=losing - receiving) as copy:
-                    yield Merge(touched, copy)
+                    yield Merge(changes, touched, copy)
             else:
-                yield Merge(touched, kept.unionByName(changes.select(*kept.columns)))
+                yield Merge(changes, touched, kept.unionByName(changes))
                 if receiving:
                     self.append(changes)
 
@@ -193,13 +212,16 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # Inserts match by position, and the catalog keeps the partition column last.
         order = sorted(self.spec.columns, key=lambda name: name == self.spec.partition_column)
-        rows.select(*order).write.insertInto(self.name, overwrite=overwrite)
+        rows.selectExpr(*order).write.insertInto(self.name, overwrite=overwrite)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        columns = self.spec.columns.items()
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in columns])
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """The table's columns, in tasks of even size that each write to few partitions."""
-        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
         by = [self.spec.partition_column] if self.spec.partition_column else []
-        return rows.selectExpr(*casts).hint("rebalance", *by)
+        return self._conformed(rows).hint("rebalance", *by)
 
     def _partition_text(self) -> Column:
         column = self.spec.partition_column
@@ -218,14 +240,21 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {value for (value,) in rows.select(self._partition_text()).distinct().collect()}
 
-    def _touched_partitions(self, stored: DataFrame, rows: DataFrame) -> tuple[set[str], set[str]]:
-        """The partitions that `rows` go to, and those that hold a row they replace."""
-        receiving = self._partitions_of(rows)
-        if not receiving:
-            return receiving, set()
+    def _rivals(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with `rows`, labelled with their partition."""
         if self.spec.partition_column in self.spec.keys:
-            stored = stored.where(self._is_in(receiving))
-        return receiving, self._partitions_of(joins.matching(stored, rows, self.spec.keys))
+            stored = stored.where(self._is_in(self._partitions_of(rows)))
+        rivals = joins.matching(stored, rows, self.spec.keys)
+        return rivals.withColumn(_PARTITION, self._partition_text())
+
+    def _touched_partitions(self, added: DataFrame, replaced: DataFrame) -> tuple[set, set]:
+        """The partitions that gain rows, and those that lose some."""
+        if self.spec.partition_column is None:
+            return {""}, {""}
+        gains = added.select(self._partition_text(), F.lit(True))
+        moves = gains.union(replaced.select(_PARTITION, F.lit(False))).distinct().collect()
+        receiving = {value for value, is_gain in moves if is_gain}
+        return receiving, {value for value, is_gain in moves if not is_gain}
 
     def _key_bounds(self, rows: DataFrame, keys: Sequence[str]) -> Column:
         ranged = [key for key in keys if key != self.spec.partition_column]

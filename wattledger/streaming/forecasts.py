@@ -33,13 +33,12 @@ def stream_score(
     def score(batch: DataFrame, _: int) -> None:
         history = lake.table(tables.RECENT_READINGS)
         history.recover()
-        with staged(features.scoring_history(batch)) as arrived:
-            stored = joins.matching(history.read(), arrived, ["meter_id"])
-            updated = features.scoring_history(joins.upsert(stored, arrived, ["event_id"]))
-            with history.upserting(updated):
-                rows = features.scoring_rows(updated)
-                forecasts = forecaster.forecast_next_interval(model, rows, version, datetime.now(UTC))
-                lake.table(tables.PREDICTIONS).upsert(forecasts)
+        stored = joins.matching(history.read(), batch.select("meter_id").distinct(), ["meter_id"])
+        updated = features.scoring_history(joins.upsert(stored, batch, ["event_id"]))
+        with history.upserting(updated) as merge:
+            rows = features.scoring_rows(merge.changes)
+            forecasts = forecaster.forecast_next_interval(model, rows, version, datetime.now(UTC))
+            lake.table(tables.PREDICTIONS).upsert(forecasts)
 
     return for_each_batch(features.eligible_readings(readings), score, progress)
 
