@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's or with rows that a test lists."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -63,3 +65,11 @@ def assert_same(actual, expected, ordered: bool = False) -> None:
         wanted.sort(key=_sort_key)
     for left, right in zip(got, wanted, strict=True):
         assert _same(left, right), f"{left} != {right}"
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the physical plan, with filters and schemas written out in full."""
+    result.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()

@@ -37,12 +37,15 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+_TABLES = {spec.name: spec for spec in (*tables.CORE_TABLES, *tables.OPTIONAL_TABLES)}
 _OPTIONS = {
+    "at": {"type": _zoned_time, "help": "the time to stamp on this run; now by default"},
     "snapshot": {"required": True, "help": "folder of Parquet exports"},
+    "table": {"required": True, "choices": _TABLES, "metavar": "NAME", "help": "a table's name"},
     "reads": {"required": True, "help": "Parquet data of meter reads"},
     "log": {"required": True, "help": "folder of the message log"},
     "group": {"default": ingest.BRONZE_LOADER, "help": "consumer group"},
-    "partitions": {"nargs": "+", "help": "partitions to read; all by default"},
+    "partitions": {"nargs": "+", "help": "only these partitions; all by default"},
     "drain": {"action": "store_true", "help": "repeat until no backlog is left"},
     "landed-after": {"type": _zoned_time, "help": "refine only the rows that landed after this"},
     "late-hours": {"type": int, "help": "quarantine readings that land later than this"},
@@ -90,6 +93,11 @@ def _status(lake: Lakehouse, _: Arguments) -> None:
     lake.inventory().show(truncate=False)
 
 
+def _compact(lake: Lakehouse, args: Arguments) -> None:
+    """Merge the small files of a table, or of some of its partitions."""
+    lake.table(_TABLES[args.table]).compact(args.partitions)
+
+
 def _publish(lake: Lakehouse, args: Arguments) -> None:
     """Publish meter reads as events."""
     publish.publish_readings(lake, _reads(lake, args), _log(lake, args), args.at)
@@ -163,15 +171,16 @@ _JOBS: dict[str, tuple[Callable[[Lakehouse, Arguments], None], Sequence[str]]] =
     "reset": (_reset, ("yes",)),
     "load": (_load, ("snapshot",)),
     "status": (_status, ()),
-    "publish": (_publish, ("reads", "log")),
-    "ingest": (_ingest, ("log", "group", "partitions", "drain")),
-    "refine": (_refine, ("landed-after", "late-hours")),
-    "replay": (_replay, ("reasons",)),
-    "train": (_train, ("models", "trees")),
-    "score": (_score, ("model", "version")),
+    "compact": (_compact, ("table", "partitions")),
+    "publish": (_publish, ("reads", "log", "at")),
+    "ingest": (_ingest, ("log", "group", "partitions", "drain", "at")),
+    "refine": (_refine, ("landed-after", "late-hours", "at")),
+    "replay": (_replay, ("reasons", "at")),
+    "train": (_train, ("models", "trees", "at")),
+    "score": (_score, ("model", "version", "at")),
     "report": (_report, ()),
-    "cycle": (_cycle, ("log", "group", "partitions", "model", "version")),
-    "run-due": (_run_due, ("reads", "log", "models", "trees")),
+    "cycle": (_cycle, ("log", "group", "partitions", "model", "version", "at")),
+    "run-due": (_run_due, ("reads", "log", "models", "trees", "at")),
     "stream-ingest": (_stream_ingest, ("log", "group", "partitions", "checkpoint", "every")),
     "stream-usage": (_stream_usage, ("late-hours", "checkpoint", "every")),
 }
@@ -187,9 +196,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("namespace", help="prefix of the four schemas")
         command.add_argument("--location", help="folder for new schemas; the warehouse by default")
-        command.add_argument("--at", type=_zoned_time, default=datetime.now(UTC), help="run time")
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
+        command.set_defaults(at=datetime.now(UTC))
 
     commands.add_parser("plans", help="List the plans.")
     plan = commands.add_parser("plan", help="Run a plan over a snapshot folder.")

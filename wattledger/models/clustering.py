@@ -12,7 +12,8 @@ from wattledger.scratch import checkpoint
 def cluster_shapes(shapes: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Add each shape's k-means `cluster_id`, and its `distance` from that cluster's mean shape."""
     points = checkpoint(shapes.withColumn("features", array_to_vector("shape")))
-    if points.isEmpty():
+    if not points.agg(F.min("shape") != F.max("shape")).first()[0]:
+        # k-means needs at least two different points.
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         # Shares are small numbers, so the default tolerance would stop the search early.

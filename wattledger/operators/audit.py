@@ -136,7 +136,7 @@ def layer_reconciliation(checked: DataFrame, silver: DataFrame) -> DataFrame:
         F.count("*").alias("landed"), F.count_if(is_valid()).alias("valid")
     )
     winners = refinement.newest_copies(copies.where(is_valid()))
-    stored = silver.join(winners, "event_id", "left_semi").select(
+    stored = joins.look_up(silver, winners, ["event_id"]).select(
         "event_id", F.lit(True).alias("is_stored")
     )
     kept = (
@@ -176,9 +176,7 @@ def correction_history(checked: DataFrame, silver: DataFrame) -> DataFrame:
     }
     columns = ["event_id", *POSITION, "ingested_at", "meter_id", *previous]
     landed = checkpoint(checked.where(is_valid()).select(*columns))
-    stored = silver.select(*columns).join(
-        landed.select("event_id").distinct(), "event_id", "left_semi"
-    )
+    stored = joins.look_up(silver.select(*columns), landed.dropDuplicates(["event_id"]), ["event_id"])
     versions = (
         stored.withColumn("is_landed", F.lit(False))
         .unionByName(landed.withColumn("is_landed", F.lit(True)))

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 
+# A sieve of 2^20 words lets about 1 in 20 absent keys through when it holds ten million keys.
+_SIEVE_WORDS = 2**20
+_SIEVE_HASH_SHIFTS = (34, 40, 46, 52)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark narrow `rows` for broadcast if a count shows they are few; else Spark shuffles them."""
-    is_small = rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(rows) if is_small else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -22,24 +29,45 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `other`."""
-    return join_null_safe(rows, other.select(*keys), keys, "left_semi")
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in `wanted` and a few others, found without shuffling `rows`.
 
+    This is a Bloom filter held in a table: each key sets four bits in one of a fixed number of
+    words, so what is broadcast stays the same size however many keys are wanted.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_SIEVE_WORDS))
+    # A shift uses only the low six bits of its distance.
+    distances = [F.shiftrightunsigned(digest, shift).cast("int") for shift in _SIEVE_HASH_SHIFTS]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in distances]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_be_wanted = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
 
-def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `other`."""
-    return join_null_safe(rows, other.select(*keys), keys, "left_anti")
+
+def look_up(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in `batch`, without shuffling the whole table."""
+    wanted = batch.select(*keys)
+    if _is_small(wanted):
+        return join_null_safe(stored, F.broadcast(wanted), keys, "left_semi")
+    return join_null_safe(sieve(stored, wanted, keys), wanted, keys, "left_semi")
 
 
 def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What an insert-only merge adds: one incoming row for each key that is not stored yet."""
-    return not_matching(incoming, stored, keys).dropDuplicates(list(keys))
+    """What an insert-only merge adds: one incoming row for each non-null key not yet stored."""
+    return incoming.join(stored, list(keys), "left_anti").dropDuplicates(list(keys))
+
+
+def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `other`."""
+    return join_null_safe(rows, other.select(*keys), keys, "left_anti")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose key none of them has."""
-    return not_matching(stored, incoming, keys).unionByName(incoming.selectExpr(*stored.columns))
+    return without(stored, incoming, keys).unionByName(incoming.selectExpr(*stored.columns))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

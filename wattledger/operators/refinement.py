@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattledger import event
 from wattledger.event import EVENT_COLUMNS, POSITION
 from wattledger.functions import codec, metering, utc
+from wattledger.operators.joins import look_up
 from wattledger.operators.ordered import top_per_group
 
 # What acceptance demands beyond the event's constants, and how failures are reported.
@@ -121,7 +122,7 @@ def recheck_quarantined(quarantine: DataFrame, reasons: Sequence[str]) -> DataFr
 def replay_outcomes(rechecked: DataFrame, silver: DataFrame) -> DataFrame:
     """What merging each rechecked row into `silver` does, as `outcome`."""
     winners = newest_copies(rechecked.where(is_valid()))
-    rivals = silver.join(winners, "event_id", "left_semi").select(
+    rivals = look_up(silver, winners, ["event_id"]).select(
         "event_id", arrival_order().alias("stored_order")
     )
     effect = F.when(F.col("stored_order").isNull(), "INSERTED").when(

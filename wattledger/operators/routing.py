@@ -8,6 +8,8 @@ makes routing an equi-join whatever the number of subscriptions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import broadcast_if_small
+
 
 def _matching_patterns(topic: Column) -> Column:
     """For `a.b.c`, the patterns `a.*`, `a.b.*` and `a.b.c`."""
@@ -31,7 +33,8 @@ def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
 
 def match_subscriptions(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each event row, unchanged, once per active subscription that matches. Works on streams."""
-    return _with_patterns(events).join(active_subscriptions(subscriptions), "topic_pattern")
+    listeners = broadcast_if_small(active_subscriptions(subscriptions))
+    return _with_patterns(events).join(listeners, "topic_pattern")
 
 
 def route_topics(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def delivery_counts(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     listeners = active_subscriptions(subscriptions).groupBy("topic_pattern").count()
     return (
         _with_patterns(events.select("event_uid", "topic").distinct())
-        .join(listeners, "topic_pattern", "left")
+        .join(broadcast_if_small(listeners), "topic_pattern", "left")
         .groupBy("event_uid", "topic")
         .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("recipients"))
     )

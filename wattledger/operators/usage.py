@@ -63,7 +63,7 @@ def daily_usage(intervals: DataFrame) -> DataFrame:
 
 def touched_groups(silver: DataFrame, incoming: DataFrame) -> DataFrame:
     """The daily groups that hold an incoming reading, or a stored one that it will replace."""
-    replaced = silver.join(incoming, "event_id", "left_semi")
+    replaced = joins.look_up(silver, incoming, ["event_id"])
     return incoming.select(*DAILY_KEYS).union(replaced.select(*DAILY_KEYS)).distinct()
 
 

@@ -56,10 +56,12 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each message is JSON, and of which kind, or plain text."""
-    decoded = messages.decode_messages(Snapshot(spark, folder).messages())
-    classified = messages.classify_payloads(decoded)
-    return classified.select(*POSITION, "payload_kind", "member_count", "plain_text")
+    """File each message as JSON of some kind or as plain text, and list what each one is."""
+    snapshot = Snapshot(spark, folder)
+    lake = sandbox(snapshot)
+    ingest.sort_payloads(lake, snapshot.messages())
+    filed = lake.read(tables.PAYLOADS)
+    return filed.select(*POSITION, "payload_kind", "member_count", "plain_text")
 
 
 def latest_offsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,10 +72,11 @@ class Lakehouse:
         """One row per core table, with its partition column and its number of rows."""
 
         def describe(spec: TableSpec) -> DataFrame:
-            return self.read(spec).select(
+            table = self.table(spec)
+            return table.read().select(
                 F.lit(spec.layer).alias("layer"),
                 F.lit(spec.name).alias("table_name"),
-                F.lit(spec.partition_column).cast("string").alias("partition_column"),
+                F.lit(table.partitioned_by()).cast("string").alias("partition_column"),
                 F.count("*").alias("row_count"),
             )
 

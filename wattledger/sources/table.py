@@ -22,17 +22,18 @@ from wattledger.operators import joins
 from wattledger.scratch import ScratchFolder, staged
 from wattledger.sources.tables import TableSpec
 
-_PENDING_PROPERTY = "wattledger.pending_overwrite"
+# Partition values as text. An unpartitioned table counts as the single partition `_WHOLE_TABLE`.
+Partitions = Collection[str]
+_WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITION, _STORED_VERSION = "_partition", "_stored_version"
 
-# Partition values as text. An unpartitioned table counts as the single partition "".
-Partitions = Collection[str]
+_PENDING_PROPERTY = "wattledger.pending_overwrite"
+_OLD_PARTITION, _OLD_VERSION = "_old_partition", "_old_version"
 
 
 @dataclass(frozen=True)
 class Merge:
-    """The `changes` that an upsert makes, the `partitions` it touches and all their `rows` after."""
+    """An upsert's `changes`, the `partitions` it touches, and all their `rows` afterwards."""
 
     changes: DataFrame
     partitions: Partitions
@@ -49,18 +50,28 @@ class Table:
 
     def create(self) -> None:
         """Create the table unless it exists."""
-        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)}) USING parquet"
+        clauses = [f"({ddl(self.spec.columns)})", "USING parquet"]
         if self.spec.partition_column:
             # An overwrite then replaces only the partitions that receive rows.
-            statement += " OPTIONS (partitionOverwriteMode 'dynamic')"
-            statement += f" PARTITIONED BY ({self.spec.partition_column})"
-        self._spark.sql(statement)
+            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
+            clauses.append(f"PARTITIONED BY ({self.spec.partition_column})")
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {' '.join(clauses)}")
 
     def drop(self) -> None:
         """Drop the table with its data, if it exists."""
         if self._spark.catalog.tableExists(self.name):
             self._spark.sql(f"DROP TABLE {self.name}")
 
+    def partitioned_by(self) -> str | None:
+        """The partition column as the catalog has it."""
+        ((description,),) = self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        return next(iter(json.loads(description).get("partition_columns", ())), None)
+
+    def partitions(self) -> set[str]:
+        """The partition values known to the catalog; no data is read."""
+        listed = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {unquote(row.partition.split("=", 1)[1]) for row in listed}
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
         # Streams and other applications write through sessions whose caches this one cannot see.
@@ -69,7 +80,7 @@ class Table:
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def read_stream(self, max_files_per_batch: int = 1_000) -> DataFrame:
-        """The rows as a stream of bounded batches. Only for tables that are never overwritten."""
+        """The rows as a stream of bounded batches. Rows that are rewritten come again."""
         reader = self._spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.table(self.name)
 
@@ -79,34 +90,30 @@ class Table:
         The bounds of the incoming keys become a filter that prunes partitions and Parquet row
         groups, so a batch of recent offsets or dates is not compared with all of history.
         """
-        return self.read().where(self._key_bounds(rows, keys))
-
-    def partitions(self) -> set[str]:
-        """The partition values known to the catalog; no data is read."""
-        listed = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {unquote(row.partition.split("=", 1)[1]) for row in listed}
+        bounds = self._key_bounds(rows, keys)
+        return self.read().where(F.lit(False) if bounds is None else bounds)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are."""
-        self.recover()
-        self._insert(self._clustered(rows), overwrite=False)
+        self.bulk_load(self._clustered(rows))
 
     def bulk_load(self, rows: DataFrame) -> None:
-        """Add rows without a shuffle, for input that is already laid out in large, ordered files."""
+        """Add rows without a shuffle, for input whose tasks each hold few partitions already."""
         self.recover()
         self._insert(rows, overwrite=False)
 
     def append_row(self, values: dict[str, object]) -> None:
         """Add one row of literals, such as an entry in a run log."""
         row = self._spark.range(1, numPartitions=1)
-        self.append(row.withColumns({name: F.lit(value) for name, value in values.items()}))
+        self.bulk_load(row.withColumns({name: F.lit(value) for name, value in values.items()}))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add one row for each key that is not stored yet. Stored rows never change."""
         self.recover()
-        keys = self.spec.keys
-        unseen = joins.unseen_rows(self.read_near(rows, keys), rows, keys)
-        self._insert(self._clustered(unseen), overwrite=False)
+        bounds = self._key_bounds(rows, self.spec.keys)
+        if bounds is not None:
+            unseen = joins.unseen_rows(self.read().where(bounds), rows, self.spec.keys)
+            self._insert(self._clustered(unseen), overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Make `rows` the content of a derived table, or of the given partitions of it.
@@ -118,13 +125,20 @@ class Table:
             self.drop()
             self.create()
         self.recover()
-        if self.spec.partition_column:
-            scope = self.partitions() if partitions is None else partitions
-            self._overwrite(self._clustered(rows), self._left_empty(scope, rows))
-        else:
-            # Spark empties an unpartitioned table before it computes the new rows.
-            with self._overwriting(rows, at_risk=()):
-                pass
+        if self.spec.partition_column is None:
+            # Spark would empty an unpartitioned table before it computed the new rows.
+            self._rewrite(rows)
+            return
+        existing = self.partitions()
+        at_risk = existing if partitions is None else existing.intersection(partitions)
+        self._overwrite(self._clustered(rows), self._left_empty(at_risk, rows))
+
+    def compact(self, partitions: Partitions | None = None) -> None:
+        """Merge the small files that frequent appends leave, in all or some partitions."""
+        if partitions is not None and self.spec.partition_column is None:
+            raise ValueError(f"{self.name} has no partitions to choose from.")
+        self.recover()
+        self._rewrite(self.read(partitions))
 
     def upsert(self, rows: DataFrame, version: Column | None = None) -> None:
         """Replace the stored rows that share a key with `rows`, and add the rest.
@@ -142,93 +156,151 @@ class Table:
         then still finds the partitions that moved rows are about to leave.
         """
         self.recover()
-        stored, keys = self.read(), self.spec.keys
         with ExitStack() as held:
-            changes = held.enter_context(staged(self._conformed(rows)))
-            replaced = self._rivals(stored, changes)
-            if version is not None:
-                rivals = replaced.select(*keys, _PARTITION, version.alias(_STORED_VERSION))
-                rivals = held.enter_context(staged(rivals))
-                is_newer = F.coalesce(version > F.col(_STORED_VERSION), F.lit(True))
-                winners = joins.join_null_safe(changes, rivals, keys, "left").where(is_newer)
-                changes = winners.drop(_PARTITION, _STORED_VERSION)
-                replaced = winners.where(F.col(_PARTITION).isNotNull())
-
-            receiving, losing = self._touched_partitions(changes, replaced)
-            touched = sorted(receiving | losing)
-            kept = stored.where(self._is_in(touched))
+            changes = replaced = held.enter_context(staged(self._conformed(rows)))
+            gaining = losing = {_WHOLE_TABLE}
+            if self.spec.partition_column or version is not None:
+                replaced = held.enter_context(staged(self._rivals(changes, version)))
+                if version is not None:
+                    changes, replaced = self._contest(changes, replaced, version)
+                gaining, losing = self._touched_partitions(changes, replaced)
+
+            touched = sorted(gaining | losing)
+            stored = self.read(touched)
             if losing:
-                merged = joins.upsert(kept, changes, keys)
-                with self._overwriting(merged, at_risk=losing - receiving) as copy:
+                # Few rows are replaced as a rule, so this join need not shuffle the stored ones.
+                gone = joins.broadcast_if_small(replaced.select(*self.spec.keys))
+                merged = joins.without(stored, gone, self.spec.keys).unionByName(changes)
+                with self._rewriting(merged, at_risk=losing - gaining) as copy:
                     yield Merge(changes, touched, copy)
             else:
-                yield Merge(changes, touched, kept.unionByName(changes))
-                if receiving:
-                    self.append(changes)
+                yield Merge(changes, touched, stored.unionByName(changes))
+                if gaining:
+                    self._insert(self._clustered(changes), overwrite=False)
 
     def recover(self) -> None:
         """Finish an overwrite that an earlier run began but did not complete."""
         properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         if _PENDING_PROPERTY in properties:
             pending = json.loads(properties[_PENDING_PROPERTY])
-            self._overwrite(self._read_staged(pending["path"]), pending["emptied"])
-            self._spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
+            self._overwrite(self._read_copy(pending["path"]), pending["emptied"])
+            self._alter(f"UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
+
+    def _rivals(self, rows: DataFrame, version: Column | None) -> DataFrame:
+        """The key, partition and version of each stored row that shares a key with `rows`."""
+        keys = self.spec.keys
+        scope = self._partitions_of(rows) if self.spec.partition_column in keys else None
+        versions = [] if version is None else [version.alias(_OLD_VERSION)]
+        rivals = joins.look_up(self.read(scope), rows, keys)
+        return rivals.select(*keys, self._partition_text().alias(_OLD_PARTITION), *versions)
+
+    def _contest(
+        self, rows: DataFrame, rivals: DataFrame, version: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that are new or newer than their rival, and the rivals that they beat."""
+        is_newer = F.coalesce(version > F.col(_OLD_VERSION), F.lit(True))
+        winners = joins.join_null_safe(rows, rivals, self.spec.keys, "left").where(is_newer)
+        beaten = winners.where(F.col(_OLD_PARTITION).isNotNull())
+        return winners.drop(_OLD_PARTITION, _OLD_VERSION), beaten
+
+    def _touched_partitions(
+        self, added: DataFrame, replaced: DataFrame
+    ) -> tuple[set[str], set[str]]:
+        """The partitions that gain rows, and those that lose some."""
+        gains = added.select(self._partition_text(), F.lit(True))
+        moves = gains.union(replaced.select(_OLD_PARTITION, F.lit(False))).distinct().collect()
+        gaining = {value for value, is_gain in moves if is_gain}
+        return gaining, {value for value, is_gain in moves if not is_gain}
+
+    def _key_bounds(self, rows: DataFrame, keys: Sequence[str]) -> Column | None:
+        """A condition that the keys of all `rows` meet, or None if there are no rows."""
+        ranged = [key for key in keys if key != self.spec.partition_column]
+        # Times travel as numbers, because Python would receive them in its local zone.
+        times = {key for key in ranged if self.spec.columns[key] == "timestamp"}
+
+        def extent(key: str) -> Column:
+            value = F.unix_micros(key) if key in times else F.col(key)
+            return F.array(F.min(value), F.max(value))
+
+        def within(key: str, limits: list) -> Column:
+            low, high = (F.timestamp_micros(F.lit(v)) if key in times else v for v in limits)
+            return F.col(key).between(low, high) | F.col(key).isNull()
+
+        summary = rows.agg(F.collect_set(self._partition_text()), *map(extent, ranged))
+        partitions, *extents = summary.first()
+        if not partitions:
+            return None
+        conditions = list(map(within, ranged, extents))
+        if self.spec.partition_column in keys:
+            conditions.append(self._is_in(partitions))
+        return reduce(and_, conditions)
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        with self._rewriting(rows, at_risk=()):
+            pass
 
     @contextmanager
-    def _overwriting(self, rows: DataFrame, at_risk: Partitions) -> Iterator[DataFrame]:
+    def _rewriting(self, rows: DataFrame, at_risk: Partitions) -> Iterator[DataFrame]:
         """Stage `rows`, lend the copy to a block, and then overwrite their partitions with it.
 
-        Partitions `at_risk` are dropped if the copy has no row for them.
+        Partitions `at_risk` are dropped if the copy has no row for them. Once the overwrite has
+        been noted, a failure leaves the copy in place for `recover`.
         """
         folder = ScratchFolder(self._spark, self.spec.name)
         try:
             self._clustered(rows).write.parquet(folder.path)
-            copy = self._read_staged(folder.path)
+            copy = self._read_copy(folder.path)
             note = json.dumps({"path": folder.path, "emptied": self._left_empty(at_risk, copy)})
             yield copy
         except BaseException:
             folder.remove()
             raise
-        statement = f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PENDING_PROPERTY}' = :note)"
-        self._spark.sql(statement, args={"note": note})
+        self._alter(f"SET TBLPROPERTIES ('{_PENDING_PROPERTY}' = ?)", note)
         self.recover()
         folder.remove()
 
-    def _read_staged(self, path: str) -> DataFrame:
+    def _read_copy(self, path: str) -> DataFrame:
         return self._spark.read.schema(ddl(self.spec.columns)).parquet(path)
 
+    def _left_empty(self, candidates: Partitions, rows: DataFrame) -> list[str]:
+        return sorted(set(candidates) - self._partitions_of(rows)) if candidates else []
+
     def _overwrite(self, rows: DataFrame, emptied: Partitions) -> None:
         """Replace the partitions that `rows` go to, then drop those that are left without rows."""
         self._insert(rows, overwrite=True)
-        for value in emptied:
-            self._spark.sql(
-                f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.spec.partition_column} = ?)",
-                args=[None if value == _NULL_PARTITION else value],
-            )
-
-    def _left_empty(self, candidates: Partitions, rows: DataFrame) -> list[str]:
-        return sorted(set(candidates) - self._partitions_of(rows)) if candidates else []
+        for text in emptied:
+            value = None if text == _NULL_PARTITION else text
+            self._alter(f"DROP IF EXISTS PARTITION ({self.spec.partition_column} = ?)", value)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # Inserts match by position, and the catalog keeps the partition column last.
         order = sorted(self.spec.columns, key=lambda name: name == self.spec.partition_column)
         rows.selectExpr(*order).write.insertInto(self.name, overwrite=overwrite)
 
+    def _alter(self, clause: str, *parameters: str | None) -> None:
+        self._spark.sql(f"ALTER TABLE {self.name} {clause}", args=list(parameters))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         columns = self.spec.columns.items()
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in columns])
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """The table's columns, in tasks of even size that each write to few partitions."""
+        """The table's columns, in tasks that each write to few partitions.
+
+        Adaptive execution splits a large partition over many tasks and merges small ones.
+        """
         by = [self.spec.partition_column] if self.spec.partition_column else []
         return self._conformed(rows).hint("rebalance", *by)
 
     def _partition_text(self) -> Column:
         column = self.spec.partition_column
         if column is None:
-            return F.lit("")
+            return F.lit(_WHOLE_TABLE)
         return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
 
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {value for (value,) in rows.select(self._partition_text()).distinct().collect()}
+
     def _is_in(self, partitions: Partitions) -> Column:
         column = self.spec.partition_column
         if column is None or not partitions:
@@ -236,44 +308,3 @@ class Table:
         named = [value for value in partitions if value != _NULL_PARTITION]
         is_named = F.col(column).isin([F.lit(v).cast(self.spec.columns[column]) for v in named])
         return is_named | F.col(column).isNull() if _NULL_PARTITION in partitions else is_named
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {value for (value,) in rows.select(self._partition_text()).distinct().collect()}
-
-    def _rivals(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with `rows`, labelled with their partition."""
-        if self.spec.partition_column in self.spec.keys:
-            stored = stored.where(self._is_in(self._partitions_of(rows)))
-        rivals = joins.matching(stored, rows, self.spec.keys)
-        return rivals.withColumn(_PARTITION, self._partition_text())
-
-    def _touched_partitions(self, added: DataFrame, replaced: DataFrame) -> tuple[set, set]:
-        """The partitions that gain rows, and those that lose some."""
-        if self.spec.partition_column is None:
-            return {""}, {""}
-        gains = added.select(self._partition_text(), F.lit(True))
-        moves = gains.union(replaced.select(_PARTITION, F.lit(False))).distinct().collect()
-        receiving = {value for value, is_gain in moves if is_gain}
-        return receiving, {value for value, is_gain in moves if not is_gain}
-
-    def _key_bounds(self, rows: DataFrame, keys: Sequence[str]) -> Column:
-        ranged = [key for key in keys if key != self.spec.partition_column]
-        is_time = {key: self.spec.columns[key] == "timestamp" for key in ranged}
-
-        def extent(key: str) -> Column:
-            value = F.unix_micros(key) if is_time[key] else F.col(key)
-            return F.array(F.min(value), F.max(value)).alias(key)
-
-        partitions = F.collect_set(self._partition_text()).alias("_partitions")
-        bounds = rows.agg(partitions, *map(extent, ranged)).first()
-
-        def within(key: str) -> Column:
-            limits = [F.lit(value) for value in bounds[key]]
-            if is_time[key]:
-                limits = [F.timestamp_micros(limit) for limit in limits]
-            return F.col(key).between(*limits) | F.col(key).isNull()
-
-        conditions = [within(key) for key in ranged]
-        if self.spec.partition_column in keys:
-            conditions.append(self._is_in(bounds["_partitions"]))
-        return reduce(and_, conditions)

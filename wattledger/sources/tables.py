@@ -216,6 +216,17 @@ REFUSED_READS = TableSpec("bronze", "refused_read", READ_COLUMNS | _REFUSAL, key
 REFUSED_EVENTS = TableSpec(
     "bronze", "refused_event", TOPIC_EVENT_COLUMNS | _REFUSAL, keys=("event_uid",)
 )
+PAYLOADS = TableSpec(
+    "bronze",
+    "classified_payload",
+    typed("string", "stream_partition")
+    | typed("bigint", "stream_offset")
+    | typed("string", "stream_key", "payload_kind")
+    | typed("int", "member_count")
+    | typed("variant", "json_value")
+    | typed("string", "plain_text"),
+    partition_column="payload_kind",
+)
 HANDLED_MESSAGES = TableSpec(
     "bronze",
     "handled_message",
@@ -302,6 +313,7 @@ OPTIONAL_TABLES = (
     JOB_RUNS,
     REFUSED_READS,
     REFUSED_EVENTS,
+    PAYLOADS,
     HANDLED_MESSAGES,
     KEY_TRAFFIC,
     DEVICE_STATE,

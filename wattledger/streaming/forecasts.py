@@ -33,7 +33,7 @@ def stream_score(
     def score(batch: DataFrame, _: int) -> None:
         history = lake.table(tables.RECENT_READINGS)
         history.recover()
-        stored = joins.matching(history.read(), batch.select("meter_id").distinct(), ["meter_id"])
+        stored = history.read().join(batch.select("meter_id").distinct(), "meter_id", "left_semi")
         updated = features.scoring_history(joins.upsert(stored, batch, ["event_id"]))
         with history.upserting(updated) as merge:
             rows = features.scoring_rows(merge.changes)
@@ -85,8 +85,11 @@ def stream_forecast_error(
     def pair(batch: DataFrame, _: int) -> None:
         sides = lake.table(tables.FORECAST_SIDES)
         sides.insert_missing(batch)
-        touched = joins.matching(sides.read_near(batch, _CASE), batch.select(*_CASE).distinct(), _CASE)
-        pairs = _from_side(touched, *forecast_side).join(_from_side(touched, *reading_side), _CASE)
+        known = sides.read_near(batch, _CASE)
+        pairs = joins.union_all(
+            _from_side(batch, *forecast_side).join(_from_side(known, *reading_side), _CASE),
+            _from_side(known, *forecast_side).join(_from_side(batch, *reading_side), _CASE),
+        )
         error = F.col("prediction_kwh") - F.col("consumption_kwh")
         with staged(pairs.withColumn("error_kwh", error)) as pairs:
             lake.table(tables.FORECAST_PAIRS).insert_missing(pairs)
