@@ -10,6 +10,7 @@ from wattledger.sources.snapshot import EXPORTS
 
 _ALWAYS_FILLED = ("event_id", "meter_id", "interval_start_utc", "consumption_kwh", "demand_kw")
 _DERIVED = ("reading_date", "is_actual")
+_FORECASTS = (0.0, 0.12345, 0.5)
 _METERS = ("busy", "busy", "m1", "M1", "m1 ", "zähler", "")
 _TOPICS = ("a", "a.", "a.b", "a.b", "a.b", "a.b.c", "A.b", "ab.c", ".x", "*", "a.*", "", "ä.b")
 _PATTERNS = ("a", "a.*", "a.b", "a.b.*", "*", ".*", "%.*", "a_b", "a.*.c", "a*", "ä.*", "")
@@ -107,7 +108,7 @@ def _contents(rng: random.Random) -> dict[str, list[dict]]:
         ],
         "outbound_readings": reads + reads[:10],
         "meter_predictions": [
-            make.prediction(version, meter, slot, rng.choice([0.0, 0.12345, 0.5]), make.at(slot % 3))
+            make.prediction(version, meter, slot, rng.choice(_FORECASTS), make.at(slot % 3))
             for version in ("baseline", "v10", "v9", "V9")
             for meter in sorted({*_METERS, "unknown"})
             for slot in range(-2, 163)

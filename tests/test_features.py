@@ -163,4 +163,5 @@ def test_unusual_readings_do_not_depend_on_scale(frames, scale):
         *meter("constant", [3] * 96 + [90]),
         *meter("short", [1, 2] * 47 + [1, 90]),
     ]
-    assert rows(customers.unusual_intervals(frames.silver(readings)), "event_id") == [("varied@96",)]
+    flagged = customers.unusual_intervals(frames.silver(readings))
+    assert rows(flagged, "event_id") == [("varied@96",)]

@@ -70,7 +70,8 @@ def test_event_ids_are_version_5_uuids(frames):
         "*", metering.event_id(F.col("m"), F.col("t"))
     )
     namespace = metering.EVENT_ID_NAMESPACE
-    assert rows(ids) == [(m, t, str(uuid.uuid5(namespace, f"{m}|{t.isoformat()}"))) for m, t in pairs]
+    expected = [(m, t, str(uuid.uuid5(namespace, f"{m}|{t.isoformat()}"))) for m, t in pairs]
+    assert rows(ids) == expected
 
 
 def test_base64_is_unbroken_and_reversible(frames):
@@ -109,7 +110,11 @@ def test_decimal_aggregates_match_decimal_arithmetic(frames):
     totals = (
         frames.of({"key": "int", "value": "double"}, [(k, v) for k in groups for v in groups[k]])
         .groupBy("key")
-        .agg(decimals.exact_sum(value), decimals.rounded_sum(value, 2), decimals.rounded_mean(value, 4))
+        .agg(
+            decimals.exact_sum(value),
+            decimals.rounded_sum(value, 2),
+            decimals.rounded_mean(value, 4),
+        )
     )
 
     def expected(values):

@@ -34,7 +34,13 @@ def offsets_in(lake, spec, column):
 
 @pytest.mark.parametrize(
     "settings",
-    [{"group": ""}, {"group": "a'b"}, {"partitions": ()}, {"partitions": ("x",)}, {"batch_size": 0}],
+    [
+        {"group": ""},
+        {"group": "a'b"},
+        {"partitions": ()},
+        {"partitions": ("x",)},
+        {"batch_size": 0},
+    ],
 )
 def test_consumer_settings_are_checked(settings):
     with pytest.raises(ValueError):

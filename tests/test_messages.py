@@ -124,7 +124,8 @@ def test_a_published_read_is_a_whole_event_and_the_rest_is_kept(spark, frames, l
     for _ in range(2):
         publish.publish_readings(lake, frames.of(tables.READ_COLUMNS, reads * 2), log, NOW)
 
-    first, again = rows(log.read(), "stream_offset", "stream_partition", "message_key", "message_value")
+    columns = ("stream_offset", "stream_partition", "message_key", "message_value")
+    first, again = rows(log.read(), *columns)
     assert first[0] < again[0] and first[1:] == again[1:]
     assert first[2] == b64("zähler")
     sent = json.loads(base64.b64decode(first[3], validate=True))
@@ -165,8 +166,7 @@ def test_a_hot_key_is_numbered_in_order_by_several_tasks(spark):
     key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 50).cast("string"))
     source = spark.range(600_000).select("id", key.alias("key"), F.sha1(F.bin("id")).alias("body"))
     positioned = publishing.assign_positions(source, "key", ["id"], 12, first_offset=100)
-    positioned = positioned.withColumn("task", F.spark_partition_id()).toArrow()
-    listed = positioned.select(["key", "id", "stream_partition", "stream_offset", "task"]).to_pandas()
+    listed = positioned.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert listed["stream_offset"].is_unique and listed["stream_offset"].min() == 100
     for _, own in listed.sort_values("id").groupby("key"):
         assert own["stream_partition"].nunique() == 1
@@ -176,8 +176,9 @@ def test_a_hot_key_is_numbered_in_order_by_several_tasks(spark):
 
 def test_kafka_records_convert_both_ways(frames):
     log = frames.messages([message(7, "é" * 100, "3"), message(8, None, "3", key=None)])
+    offset = F.nvl2("key", F.lit(7), F.lit(8))
     records = message_log.to_kafka_records(log).withColumns(
-        {"partition": F.lit(3), "offset": F.nvl2("key", F.lit(7), F.lit(8)), "timestamp": F.lit(NOW)}
+        {"partition": F.lit(3), "offset": offset, "timestamp": F.lit(NOW)}
     )
     assert rows(records, "key", "value") == [(None, None), (b"m1", "é".encode() * 100)]
     assert rows(message_log.from_kafka_records(records)) == rows(log)

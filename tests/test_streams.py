@@ -25,11 +25,11 @@ def progress(tmp_path):
     return Progress(str(tmp_path / "progress"))
 
 
-def test_replay_delivers_every_row_once(frames, tmp_path):
+def test_replay_delivers_every_row_once(spark, frames, tmp_path):
     times = [None, *(at(number % 5) for number in range(40))]
     source = frames.of({"time": "timestamp"}, zip(times))
     folder = str(tmp_path / "feed")
-    delivered = [rows(source.sparkSession.read.parquet(folder)) for _ in replay(source, "time", folder)]
+    delivered = [rows(spark.read.parquet(folder)) for _ in replay(source, "time", folder)]
     assert 0 < len(delivered[0]) < len(delivered[1]) < len(delivered[2])
     assert delivered[2] == rows(source)
 
@@ -142,7 +142,8 @@ def test_an_event_repeated_much_later_is_not_delivered_again(frames, lake, feed,
     events = feed(tables.TOPIC_EVENT_COLUMNS)
     for batch in ([old, old, new], [old, make.topic_event("late", "a.c")]):
         events.add(*batch)
-        messages.stream_route_topics(lake, events.stream, subscriptions, progress).awaitTermination()
+        query = messages.stream_route_topics(lake, events.stream, subscriptions, progress)
+        query.awaitTermination()
     assert rows(lake.read(tables.DELIVERIES), "event_uid", "payload", "metadata") == [
         ("late", "{}", [("origin", "late")]),
         ("new", None, [("origin", "new")]),

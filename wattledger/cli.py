@@ -162,7 +162,8 @@ def _stream_ingest(lake: Lakehouse, args: Arguments) -> None:
 
 def _stream_usage(lake: Lakehouse, args: Arguments) -> None:
     """Stream Bronze into quarantine, Silver and Gold."""
-    bronze, progress = lake.table(tables.BRONZE).read_stream(), Progress(args.checkpoint, args.every)
+    bronze = lake.table(tables.BRONZE).read_stream()
+    progress = Progress(args.checkpoint, args.every)
     stream_usage(lake, bronze, progress, args.late_hours).awaitTermination()
 
 

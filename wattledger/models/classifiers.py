@@ -31,7 +31,9 @@ def _score_later_rows(
     split = splits.split_exactly(checkpoint(labelled.select(*READING_KEYS, label, *inputs)))
     training = splits.training_side(split)
     rate, *means = training.agg(F.avg(F.col(label).cast("int")), *map(F.avg, signals)).first()
-    filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(signals, means, strict=True)]
+    filled = [
+        F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(signals, means, strict=True)
+    ]
     vector = array_to_vector(F.array(*filled))
 
     later = split.where("is_test")

@@ -6,10 +6,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.event import FIELDS, POSITION
-from wattledger.functions import codec, utc
+from wattledger.event import FIELDS, INTERVAL_MINUTES, POSITION
+from wattledger.functions import codec, metering, utc
 from wattledger.operators import joins, refinement
-from wattledger.operators.ordered import OrderedGroups
+from wattledger.operators.ordered import OrderedGroups, top_per_group
 from wattledger.operators.refinement import is_valid
 from wattledger.scratch import checkpoint
 
@@ -176,7 +176,8 @@ def correction_history(checked: DataFrame, silver: DataFrame) -> DataFrame:
     }
     columns = ["event_id", *POSITION, "ingested_at", "meter_id", *previous]
     landed = checkpoint(checked.where(is_valid()).select(*columns))
-    stored = joins.look_up(silver.select(*columns), landed.dropDuplicates(["event_id"]), ["event_id"])
+    event_ids = landed.select("event_id").distinct()
+    stored = joins.look_up(silver.select(*columns), event_ids, ["event_id"])
     versions = (
         stored.withColumn("is_landed", F.lit(False))
         .unionByName(landed.withColumn("is_landed", F.lit(True)))
@@ -200,3 +201,27 @@ def correction_history(checked: DataFrame, silver: DataFrame) -> DataFrame:
         "previous_start_utc",
         "previous_kwh",
     )
+
+
+def forecast_lineage(predictions: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each forecast with the position of the message behind the reading that it started from.
+
+    That is the meter's eligible reading one interval earlier. `lineage` is TRACED if it had landed
+    when the forecast was made, RESTATED if what Silver holds now landed afterwards, and UNTRACED
+    if Silver has no such reading.
+    """
+    case = ["meter_id", "interval_start_utc"]
+    sources = (
+        silver.where(metering.is_eligible())
+        .withColumn("interval_start_utc", utc.add_minutes("interval_start_utc", INTERVAL_MINUTES))
+        .select(*case, "event_id", *POSITION, "ingested_at")
+    )
+    lineage = (
+        F.when(F.col("event_id").isNull(), "UNTRACED")
+        .when(F.col("ingested_at") > F.col("scored_at"), "RESTATED")
+        .otherwise("TRACED")
+    )
+    one_per_case = top_per_group(sources, case, [F.desc("event_id")], 1, "rank")
+    return predictions.join(one_per_case, case, "left").select(
+        "model_version", *case, "prediction_kwh", "event_id", *POSITION, lineage.alias("lineage")
+    )

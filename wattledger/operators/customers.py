@@ -7,6 +7,7 @@ from operator import add
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from wattledger.event import TARIFF_CODES
 from wattledger.functions import metering, utc
 from wattledger.operators import joins
 from wattledger.operators.features import READING_KEYS
@@ -49,7 +50,7 @@ def segment_load_profiles(readings: DataFrame) -> DataFrame:
 def tariff_usage(readings: DataFrame) -> DataFrame:
     """Each service point's energy by the band of its hour, and how often the label disagrees."""
     band = F.col("band")
-    peak, shoulder, off_peak = (kwh_where(band == code) for code in ("PEAK", "SHOULDER", "OFF_PEAK"))
+    off_peak, shoulder, peak = (kwh_where(band == code) for code in TARIFF_CODES)
     return (
         readings.where(F.col("service_point_id").isNotNull())
         .withColumn("band", metering.tariff_band("interval_start_utc"))

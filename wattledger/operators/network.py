@@ -1,4 +1,4 @@
-"""Load, forecasts and outages on the feeders and transformers above the meters."""
+"""Load and forecasts on the feeders and transformers above the meters."""
 
 from collections.abc import Sequence
 
@@ -8,47 +8,74 @@ from pyspark.sql import functions as F
 from wattledger.event import INTERVALS_PER_HOUR
 from wattledger.functions import metering, utc
 from wattledger.functions.decimals import exact_sum
-from wattledger.operators import joins, runs, usage
+from wattledger.operators import joins, usage
 from wattledger.operators.ordered import OrderedGroups, top_per_group
 from wattledger.scratch import checkpoint
 
 ASSET_COLUMNS = {"FEEDER": "feeder_id", "TRANSFORMER": "transformer_id"}
+_ASSET_INTERVAL = ("level", "asset_id", "interval_start_utc")
 
 
-def network_peaks(intervals: DataFrame, levels: Sequence[str] = tuple(ASSET_COLUMNS)) -> DataFrame:
-    """Per asset in `interval_usage`, the earliest interval at which its total load was highest."""
+def _per_asset(rows: DataFrame, levels: Sequence[str], *columns: str) -> DataFrame:
+    """Each row once for every asset of `levels` that it names."""
     assets = [
         F.struct(F.lit(level).alias("level"), F.col(ASSET_COLUMNS[level]).alias("asset_id"))
         for level in levels
     ]
-    loads = (
-        intervals.select(F.inline(F.array(*assets)), "interval_start_utc", "meter_id", "demand_kw")
-        .where(F.col("asset_id").isNotNull())
-        .groupBy("level", "asset_id", "interval_start_utc")
-        .agg(exact_sum(F.col("demand_kw")).alias("kw"), F.count_distinct("meter_id").alias("meters"))
+    listed = rows.select(F.inline(F.array(*assets)), "interval_start_utc", *columns)
+    return listed.where(F.col("asset_id").isNotNull())
+
+
+def _peaks(readings: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Per asset, the earliest interval with its highest load, with `peak_kw` and `mean_kw`."""
+    # The levels share one roll-up of the meters, so only its fewer rows are listed per asset.
+    branches = (
+        usage.interval_usage(readings)
+        .groupBy(*[ASSET_COLUMNS[level] for level in levels], "interval_start_utc")
+        .agg(exact_sum(F.col("demand_kw")).alias("kw"))
     )
+    loads = _per_asset(branches, levels, "kw")
+    if len(levels) > 1:
+        loads = loads.groupBy(*_ASSET_INTERVAL).agg(exact_sum(F.col("kw")).alias("kw"))
     highest_then_earliest = F.struct("kw", -F.unix_micros("interval_start_utc"))
-    return loads.groupBy("level", "asset_id").agg(
-        F.max_by("interval_start_utc", highest_then_earliest).alias("peak_interval"),
-        F.max("kw").alias("peak_kw"),
-        F.max_by("meters", highest_then_earliest).alias("meters"),
-        F.avg("kw").alias("mean_kw"),
+    return checkpoint(
+        loads.groupBy("level", "asset_id").agg(
+            F.max_by("interval_start_utc", highest_then_earliest).alias("interval_start_utc"),
+            F.max("kw").alias("peak_kw"),
+            F.avg("kw").alias("mean_kw"),
+        )
+    )
+
+
+def network_peaks(readings: DataFrame) -> DataFrame:
+    """When each feeder and transformer carried its highest total load, and for how many meters.
+
+    A load is the summed demand of the asset's rows of `interval_usage`. Meters are counted in a
+    second pass, at the peaks alone, which spares a distinct count for every interval.
+    """
+    levels = list(ASSET_COLUMNS)
+    peaks = _peaks(readings, levels)
+    meters = (
+        joins.look_up(_per_asset(readings, levels, "meter_id"), peaks, _ASSET_INTERVAL)
+        .groupBy("level", "asset_id")
+        .agg(F.count_distinct("meter_id").alias("meters"))
+    )
+    return peaks.join(meters, ["level", "asset_id"]).select(
+        "level",
+        "asset_id",
+        F.col("interval_start_utc").alias("peak_interval"),
+        "peak_kw",
+        "meters",
+        "mean_kw",
     )
 
 
 def peak_contributors(readings: DataFrame, count: int = 5) -> DataFrame:
     """The meters that drew most during each feeder's peak, and their share of it."""
-    peaks = checkpoint(
-        network_peaks(usage.interval_usage(readings), ["FEEDER"]).select(
-            F.col("asset_id").alias("feeder_id"),
-            F.col("peak_interval").alias("interval_start_utc"),
-            "peak_kw",
-        )
-    )
-    peaks = joins.broadcast_if_small(peaks)
+    peaks = _peaks(readings, ["FEEDER"]).withColumnRenamed("asset_id", "feeder_id")
     peak = ["feeder_id", "interval_start_utc"]
     demands = (
-        usage.interval_usage(readings.join(peaks, peak, "left_semi"))
+        usage.interval_usage(joins.look_up(readings, peaks, peak))
         .groupBy(*peak, "meter_id")
         .agg(exact_sum(F.col("demand_kw")).alias("demand_kw"))
     )
@@ -105,37 +132,3 @@ def feeder_forecast(predictions: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("meters"), F.sum("prediction_kwh").alias("forecast_kwh"))
         .withColumn("forecast_kw", F.col("forecast_kwh") * INTERVALS_PER_HOUR)
     )
-
-
-def outage_episodes(readings: DataFrame) -> DataFrame:
-    """One row per transformer and unbroken stretch of slots in which a meter reported an outage."""
-    outages = readings.where(metering.is_outage() & F.col("transformer_id").isNotNull())
-    # Every slot of an episode holds an outage reading, so listing the slots adds no rows.
-    episode_slots = runs.slot_runs(outages, "transformer_id").withColumn(
-        "slot", F.explode(F.sequence("first_slot", "last_slot"))
-    )
-    episode = ["transformer_id", "first_slot", "last_slot"]
-    return (
-        outages.withColumn("slot", utc.slot_of("interval_start_utc"))
-        .join(episode_slots, ["transformer_id", "slot"])
-        .groupBy(*episode, "meter_id")
-        .agg(
-            F.bool_or(F.col("meter_status") == "FAULT").alias("has_fault"),
-            F.sum("outage_minutes").alias("minutes"),
-        )
-        .groupBy(*episode)
-        .agg(
-            F.count("*").alias("meters"),
-            F.count_if("has_fault").alias("fault_meters"),
-            F.sum("minutes").alias("reported_minutes"),
-        )
-        .select(
-            "transformer_id",
-            utc.slot_start(F.col("first_slot")).alias("started_at"),
-            utc.slot_start(F.col("last_slot") + 1).alias("ended_at"),
-            "meters",
-            "fault_meters",
-            "reported_minutes",
-            (F.col("last_slot") == runs.latest_slot(readings)).alias("is_ongoing"),
-        )
-    )

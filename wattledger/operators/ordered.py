@@ -20,7 +20,7 @@ DEFAULT_MIN_HOT_ROWS = 20_000
 _BUCKETS_PER_TASK = 32
 _MAX_BUCKETS = 65_536
 _HOT_BUCKET_FACTOR = 16
-_SLICES_PER_TASK = 4
+_SLICES_PER_THRESHOLD = 4
 
 _GROUP, _SLICE, _CARRY, _ROW, _BLOCK = "_group", "_slice", "_carry", "_row", "_block"
 
@@ -71,8 +71,8 @@ class OrderedGroups:
         sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
         threshold = max(min_hot_rows, _HOT_BUCKET_FACTOR * sum(sizes.values()) // buckets)
         hot = {bucket: size for bucket, size in sizes.items() if size > threshold}
-        slices = tasks * _SLICES_PER_TASK
-        slice_rows = sum(hot.values()) // slices + 1
+        slice_rows = threshold // _SLICES_PER_THRESHOLD + 1
+        slices = sum(hot.values()) // slice_rows + 1
         return cls(tuple(keys), tuple(order), buckets, tuple(sorted(hot)), slices, slice_rows)
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
@@ -112,7 +112,7 @@ class OrderedGroups:
 
         numbered = self._running_in_slices(hot, _ROW, F.lit(1), _SUM)
         lent = numbered.withColumn(_BLOCK, F.explode(F.sequence(block(-after), block(before))))
-        in_blocks = add_columns(lent, self._window(*self.keys, _BLOCK))
+        in_blocks = add_columns(self._spread(lent, _BLOCK), self._window(*self.keys, _BLOCK))
         return result.unionByName(in_blocks.where(F.col(_BLOCK) == block(0)).drop(_ROW, _BLOCK))
 
     def _window(self, *partition: str) -> WindowSpec:
@@ -121,6 +121,10 @@ class OrderedGroups:
     def _so_far(self, *partition: str) -> WindowSpec:
         return self._window(*partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    def _spread(self, rows: DataFrame, piece: str) -> DataFrame:
+        """A fixed number of tasks keeps adaptive execution from merging the pieces again."""
+        return rows.repartition(self.slices, *self.keys, piece)
+
     def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         if not self.hot_buckets:
             return rows, None
@@ -153,9 +157,10 @@ class OrderedGroups:
             .withColumn(_CARRY, how.aggregate(F.col(_CARRY)).over(earlier))
             .where(F.col(_CARRY).isNotNull())
         )
-        within_slice = how.aggregate(value).over(self._so_far(_GROUP, _SLICE))
+        within_slice = how.aggregate(value).over(self._so_far(*self.keys, _SLICE))
         return (
-            sliced.withColumn(name, within_slice)
+            self._spread(sliced, _SLICE)
+            .withColumn(name, within_slice)
             .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
             .withColumn(name, how.combine(F.col(_CARRY), F.col(name)))
             .drop(_GROUP, _SLICE, _CARRY)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.models import classifiers, clustering
-from wattledger.operators import customers, network, sketches, usage
+from wattledger.operators import customers, dimensions, network, sketches, supply
 from wattledger.sources import tables
 from wattledger.sources.snapshot import Snapshot
 
@@ -14,7 +14,7 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def network_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """When each feeder and each transformer carried its highest total load."""
-    return network.network_peaks(usage.interval_usage(_readings(spark, folder)))
+    return network.network_peaks(_readings(spark, folder))
 
 
 def peak_contributors(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,27 @@ def feeder_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each unbroken stretch of outage readings on a transformer."""
-    return network.outage_episodes(_readings(spark, folder))
+    return supply.outage_episodes(_readings(spark, folder))
+
+
+def reliability_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how long each feeder's meters lost supply each day."""
+    return supply.reliability_indices(_readings(spark, folder))
+
+
+def voltage_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transformer's daily voltage range, with its sags and swells."""
+    return supply.voltage_quality(_readings(spark, folder))
+
+
+def device_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each device changed its meter, site or firmware."""
+    return dimensions.device_history(_readings(spark, folder))
+
+
+def event_codes_by_firmware(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate of each device and measurement code by firmware, to spot a bad rollout."""
+    return dimensions.event_codes_by_firmware(_readings(spark, folder))
 
 
 def segment_load_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,66 @@ FROM outages
 GROUP BY transformer_id, episode
 """
 
+RELIABILITY_INDICES = f"""
+WITH slots AS MATERIALIZED (
+    SELECT feeder_id, {sql.date("interval_start_utc")} AS reading_date, meter_id,
+        {sql.slot("interval_start_utc")} AS slot, greatest(max(outage_minutes), 0) AS minutes
+    FROM interval_readings
+    WHERE feeder_id IS NOT NULL
+    GROUP BY ALL
+),
+continued AS (
+    SELECT feeder_id, meter_id, slot + 1 AS slot, true AS was_out FROM slots WHERE minutes > 0
+)
+SELECT feeder_id, reading_date, count(DISTINCT meter_id) AS meters,
+    count(*) FILTER (minutes > 0 AND was_out IS NULL) AS interruptions,
+    CAST(sum(minutes) AS BIGINT) AS lost_minutes, lost_minutes / meters AS saidi,
+    interruptions / meters AS saifi, lost_minutes / nullif(interruptions, 0) AS caidi
+FROM slots LEFT JOIN continued USING (feeder_id, meter_id, slot)
+GROUP BY feeder_id, reading_date
+"""
+
+VOLTAGE_QUALITY = f"""
+SELECT transformer_id, {sql.date("interval_start_utc")} AS reading_date, count(*) AS readings,
+    min(voltage_v) AS min_voltage_v, avg(voltage_v) AS mean_voltage_v,
+    max(voltage_v) AS max_voltage_v, count(*) FILTER (voltage_v < 218.5) AS sags,
+    count(*) FILTER (voltage_v > 241.5) AS swells,
+    count(*) FILTER (voltage_v BETWEEN 218.5 AND 241.5) / count(*) AS share_in_band
+FROM interval_readings
+WHERE transformer_id IS NOT NULL AND NOT isnan(voltage_v) AND coalesce(outage_minutes, 0) <= 0
+GROUP BY ALL
+"""
+
+DEVICE_HISTORY = """
+WITH changes AS (
+    SELECT *, [meter_id, service_point_id, firmware_version] AS state
+    FROM interval_readings
+    WHERE device_id || service_point_id || firmware_version IS NOT NULL
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY device_id ORDER BY interval_start_utc, event_id)
+)
+SELECT device_id, meter_id, service_point_id, firmware_version, interval_start_utc AS valid_from,
+    lead(interval_start_utc) OVER (PARTITION BY device_id ORDER BY interval_start_utc, event_id)
+        AS valid_to,
+    event_id AS first_event_id
+FROM changes
+"""
+
+EVENT_CODES_BY_FIRMWARE = """
+WITH described AS (
+    SELECT *, count(*) OVER (PARTITION BY firmware_version) AS exposure
+    FROM interval_readings WHERE firmware_version IS NOT NULL
+)
+SELECT firmware_version, kind, code, count(DISTINCT event_id) AS readings,
+    count(DISTINCT meter_id) AS meters, 1000 * readings / max(exposure) AS per_thousand
+FROM (
+    SELECT *, 'DEVICE' AS kind, unnest(device_events) AS code FROM described
+    UNION ALL SELECT *, 'MEASUREMENT', unnest(measurement_events) FROM described
+)
+WHERE code IS NOT NULL
+GROUP BY firmware_version, kind, code
+"""
+
 SEGMENT_LOAD_PROFILES = f"""
 SELECT customer_segment, CAST(isodow({_START}) > 5 AS INTEGER) AS is_weekend,
     CAST(hour({_START}) * 4 + minute({_START}) // 15 AS INTEGER) AS slot_of_day,

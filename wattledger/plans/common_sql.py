@@ -105,7 +105,7 @@ EVENT_FIELDS = ", ".join(EVENT_COLUMNS)
 
 
 def checked(source: str) -> str:
-    """The rows of `source` with the fields of their `raw_value`, and the failed rules as `reason`."""
+    """The rows of `source` with their parsed fields, and the failed rules as `reason`."""
     fields = ",\n".join(_field(name, sql_type) for name, sql_type in EVENT_COLUMNS.items())
     return f"""
 SELECT *, concat_ws('; ',

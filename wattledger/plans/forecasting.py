@@ -103,7 +103,8 @@ def merge_predictions(
 def forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     """The error and bias of the stored forecasts by model version and day."""
     snapshot = Snapshot(spark, folder)
-    return evaluation.forecast_error(snapshot.read(tables.PREDICTIONS), snapshot.read(tables.SILVER))
+    predictions, readings = snapshot.read(tables.PREDICTIONS), snapshot.read(tables.SILVER)
+    return evaluation.forecast_error(predictions, readings)
 
 
 def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:

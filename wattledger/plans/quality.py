@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.jobs.ingest import BRONZE_LOADER
-from wattledger.operators import audit, evaluation, monitoring, offsets, refinement
+from wattledger.operators import audit, estimation, evaluation, monitoring, offsets, refinement
 from wattledger.sources import tables
 from wattledger.sources.snapshot import Snapshot
 
@@ -43,6 +43,12 @@ def correction_history(spark: SparkSession, folder: str) -> DataFrame:
     return audit.correction_history(_checked(snapshot), snapshot.read(tables.SILVER))
 
 
+def forecast_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The message behind each stored forecast, and whether it has been restated since."""
+    snapshot = Snapshot(spark, folder)
+    return audit.forecast_lineage(snapshot.read(tables.PREDICTIONS), snapshot.read(tables.SILVER))
+
+
 def meter_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter's freshness, completeness and longest usable run."""
     return monitoring.meter_completeness(Snapshot(spark, folder).read(tables.SILVER))
@@ -54,6 +60,11 @@ def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.reading_gaps(snapshot.read(tables.SILVER), snapshot.outbound_reads())
 
 
+def estimate_missing_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Interpolated energy for every interval of a gap of up to two hours."""
+    return estimation.estimate_missing_intervals(Snapshot(spark, folder).read(tables.SILVER))
+
+
 def ingest_health(spark: SparkSession, folder: str, group: str = BRONZE_LOADER) -> DataFrame:
     """Quarantine rate and consumer lag per partition."""
     return _health(Snapshot(spark, folder), group).drop("committed_at")

@@ -112,6 +112,19 @@ WHERE consumption_kwh <> previous_kwh OR demand_kw <> previous_kw
     OR interval_start_utc <> previous_start_utc
 """
 
+FORECAST_LINEAGE = f"""
+SELECT model_version, p.meter_id, p.interval_start_utc, prediction_kwh, event_id, stream_partition,
+    stream_offset,
+    CASE WHEN ingested_at <= scored_at THEN 'TRACED' WHEN ingested_at > scored_at THEN 'RESTATED'
+        ELSE 'UNTRACED' END AS lineage
+FROM meter_predictions p
+LEFT JOIN ({sql.ELIGIBLE_READINGS}) r ON r.meter_id = p.meter_id
+    AND r.interval_start_utc + INTERVAL 15 MINUTES = p.interval_start_utc
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY model_version, p.meter_id, p.interval_start_utc ORDER BY event_id DESC
+)
+"""
+
 _SLOT = sql.slot("interval_start_utc")
 
 METER_COMPLETENESS = f"""
@@ -157,6 +170,26 @@ FROM missing LEFT JOIN waiting USING (meter_id, slot)
 GROUP BY meter_id, gap
 """
 
+ESTIMATE_MISSING_INTERVALS = f"""
+WITH seen AS MATERIALIZED (
+    SELECT meter_id, {_SLOT} AS slot, avg(consumption_kwh) FILTER (quality_code = 'ACTUAL') AS kwh
+    FROM interval_readings GROUP BY ALL
+),
+missing AS (
+    SELECT meter_id, unnest(generate_series(min(slot), max(slot))) AS slot
+    FROM seen GROUP BY meter_id
+    EXCEPT SELECT meter_id, slot FROM seen
+)
+SELECT m.meter_id, to_timestamp(m.slot * 900) AS interval_start_utc,
+    {sql.tariff_band("interval_start_utc")} AS tariff_code,
+    (a.kwh * (b.slot - m.slot) + b.kwh * (m.slot - a.slot)) / (b.slot - a.slot) AS estimated_kwh,
+    b.slot - a.slot - 1 AS gap_slots
+FROM missing m
+ASOF JOIN seen a ON a.meter_id = m.meter_id AND m.slot > a.slot
+ASOF JOIN seen b ON b.meter_id = m.meter_id AND m.slot < b.slot
+WHERE gap_slots <= 8 AND estimated_kwh IS NOT NULL
+"""
+
 _HEALTH = f"""
 WITH resume AS ({sql.LOADER_RESUME_POINTS}),
 landed AS (

@@ -160,5 +160,6 @@ def stream_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
         strict=True,
     )
     for predicted, measured in feeds:
-        forecasts.stream_forecast_error(lake, predicted, measured, _progress(lake)).awaitTermination()
+        query = forecasts.stream_forecast_error(lake, predicted, measured, _progress(lake))
+        query.awaitTermination()
     return lake.read(tables.FORECAST_PAIRS).drop("reading_date")

@@ -51,8 +51,8 @@ class MessageLog:
     def read_stream(self, max_files_per_batch: int = 1_000) -> DataFrame:
         """The messages as a stream of bounded batches."""
         # Spark puts a partition column last, also in batches of a stream that began without files.
-        columns = dict(sorted(self._columns.items(), key=lambda item: item[0] == "stream_partition"))
-        reader = self._spark.readStream.schema(ddl(columns))
+        columns = sorted(self._columns.items(), key=lambda item: item[0] == "stream_partition")
+        reader = self._spark.readStream.schema(ddl(dict(columns)))
         return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(self.path)
 
     def next_offset(self) -> int:

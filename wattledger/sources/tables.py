@@ -205,7 +205,9 @@ DASHBOARD_PREDICTIONS = TableSpec(
 MODEL_RUNS = TableSpec(
     "ml",
     "model_run",
-    typed("string", "model_path") | typed("timestamp", "trained_at") | typed("double", "mae", "rmse"),
+    typed("string", "model_path")
+    | typed("timestamp", "trained_at")
+    | typed("double", "mae", "rmse"),
 )
 JOB_RUNS = TableSpec(
     "gold",
