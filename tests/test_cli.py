@@ -1,6 +1,6 @@
 import pytest
 
-from tests.builders import NOW, at, meter_read, write_parquet
+from tests.builders import NOW, at, meter_read, reading, write_parquet
 from tests.compare import rows
 from wattledger import cli
 from wattledger.sources import tables
@@ -57,3 +57,12 @@ def test_plans_can_be_listed_and_run(spark, sample_folder, tmp_path, capsys):
     assert "top_forecasts: The 100 largest forecasts" in capsys.readouterr().out
     cli.main(["plan", "top_forecasts", sample_folder, "--output", str(tmp_path / "top")], spark)
     assert spark.read.parquet(str(tmp_path / "top")).count() == 100
+
+
+def test_a_plan_reads_an_export_at_the_given_time(spark, frames, command, lake, tmp_path):
+    lake.table(tables.SILVER).append(frames.silver([reading(slot=0), reading(slot=1)]))
+    snapshot, trend = str(tmp_path / "snapshot"), str(tmp_path / "trend")
+    command("export", "--snapshot", snapshot)
+    options = ["--at", at(97).isoformat(), "--output", trend]
+    cli.main(["plan", "usage_trend", snapshot, *options], spark)
+    assert rows(spark.read.parquet(trend)) == [(at(1), 1.0, 4.0)]

@@ -156,10 +156,12 @@ def test_recent_readings_prune_partitions(frames, lake):
     assert lake.read_latest_date(tables.SILVER).count() == 2
 
 
-def test_only_counted_rows_are_broadcast(spark):
+def test_only_rows_that_measure_small_are_broadcast(spark):
     few, many = (spark.range(joins.MAX_BROADCAST_ROWS + extra) for extra in (0, 1))
     assert joins.broadcast_if_small(few) is not few
     assert joins.broadcast_if_small(many) is many
+    bulky = spark.range(2).select(F.repeat(F.bin("id"), joins.MAX_BROADCAST_BYTES // 2))
+    assert joins.broadcast_if_small(bulky) is bulky
 
 
 def test_a_large_batch_is_looked_up_exactly_through_a_sieve(spark):

@@ -3,6 +3,8 @@
 import math
 from datetime import timedelta
 
+import pytest
+
 from tests.builders import MINUTE, NOW, at, body, landed, reading
 from tests.compare import physical_plan, rows
 from wattledger.operators import audit, dimensions, refinement, usage
@@ -46,7 +48,8 @@ def test_a_member_of_the_wrong_kind_spoils_only_its_own_field(frames):
         assert (row[field], row["meter_id"], row["feeder_id"]) == (expected, "m1", "f1"), sent
 
 
-def test_each_rule_and_its_limits(frames):
+@pytest.mark.parametrize("fields", [refinement.ALL_FIELDS, ()], ids=["whole event", "verdict only"])
+def test_each_rule_and_its_limits(frames, fields):
     optional = ("schema_version", "event_type", "interval_minutes", "interval_end_utc")
     cases = {
         body(): "",
@@ -64,6 +67,7 @@ def test_each_rule_and_its_limits(frames):
         f"[{body()}]": MISSING,
         body()[:-1]: MISSING,
         body()[:-1] + ', "firmware_version": {"cut":}}': MISSING,
+        body()[:-1] + ', "firmware_version": "bad \\q escape"}': MISSING,
         body(consumption_kwh="x"): MISSING,
         body(meter_id=None, Meter_Id="m1"): MISSING,
         body(schema_version="2.0 "): "UNSUPPORTED_SCHEMA_VERSION",
@@ -79,7 +83,7 @@ def test_each_rule_and_its_limits(frames):
             "INVALID_INTERVAL_MINUTES; INVALID_INTERVAL_BOUNDARY"
         ),
     }
-    checked = in_offset_order(refinement.validate_readings(frames.bodies(cases)))
+    checked = in_offset_order(refinement.validate_readings(frames.bodies(cases), fields))
     assert {row["raw_value"]: row["validation_reason"] for row in checked} == cases
 
 

@@ -15,6 +15,7 @@ from wattledger.jobs import forecast, ingest, operation, publish, refine, report
 from wattledger.models.forecaster import BoostedTrees
 from wattledger.operators.refinement import LATE_ARRIVAL
 from wattledger.plans.catalog import all_plans
+from wattledger.plans.sandbox import DEFAULT_RUN_TIME
 from wattledger.session import build_session
 from wattledger.sources import tables
 from wattledger.sources.lakehouse import Lakehouse
@@ -88,6 +89,11 @@ def _load(lake: Lakehouse, args: Arguments) -> None:
     Snapshot(lake.spark, args.snapshot).load_into(lake)
 
 
+def _export(lake: Lakehouse, args: Arguments) -> None:
+    """Write the stored tables to a new snapshot."""
+    Snapshot(lake.spark, args.snapshot).export_from(lake)
+
+
 def _status(lake: Lakehouse, _: Arguments) -> None:
     """Show the size of each table."""
     lake.inventory().show(truncate=False)
@@ -171,6 +177,7 @@ _JOBS: dict[str, tuple[Callable[[Lakehouse, Arguments], None], Sequence[str]]] =
     "create": (_create, ()),
     "reset": (_reset, ("yes",)),
     "load": (_load, ("snapshot",)),
+    "export": (_export, ("snapshot",)),
     "status": (_status, ()),
     "compact": (_compact, ("table", "partitions")),
     "publish": (_publish, ("reads", "log", "at")),
@@ -206,11 +213,14 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=all_plans(), metavar="NAME")
     plan.add_argument("snapshot", help="folder of Parquet exports")
     plan.add_argument("--output", help="write the result to this new folder instead of showing it")
+    plan.add_argument("--at", type=_zoned_time, default=DEFAULT_RUN_TIME, help="the plan's clock")
     return parser
 
 
 def _run_plan(spark: SparkSession, args: Arguments) -> None:
-    result = all_plans()[args.name](spark, args.snapshot)
+    plan = all_plans()[args.name]
+    clock = {"run_at": args.at} if "run_at" in inspect.signature(plan).parameters else {}
+    result = plan(spark, args.snapshot, **clock)
     if args.output:
         result.write.parquet(args.output)
     else:

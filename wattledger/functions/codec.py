@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
-from wattledger.event import EVENT_COLUMNS, ddl
+from wattledger.event import ddl
 
 # The extra field in which from_json notes that some of the text did not fit the schema.
 MISFIT = "_misfit"
@@ -70,8 +70,8 @@ def read_members(text: Column, columns: dict[str, str], time_format: str = _ANY_
     return F.from_json(text, ddl(columns | {MISFIT: "string"}), options)
 
 
-def parse_event(text: Column) -> Column:
-    """A one-element list with the event in `text`, which is null unless that is a JSON object.
+def parse_object(text: Column, columns: dict[str, str]) -> Column:
+    """A list of one struct with the named members, all null unless `text` is a JSON object.
 
     A member of the wrong kind becomes null on its own. The result is meant for `inline`: Catalyst
     cannot push a filter through a generator, so a body is parsed once however many conditions
@@ -79,10 +79,10 @@ def parse_event(text: Column) -> Column:
     """
     # Only the rare body that does not fit is read again. It may spell a time unusually, or it
     # may be broken, in which case from_json can still return the part before the break.
-    second_look = F.when(F.json_object_keys(text).isNotNull(), read_members(text, EVENT_COLUMNS))
+    second_look = F.when(F.json_object_keys(text).isNotNull(), read_members(text, columns))
     return F.transform(
-        F.array(read_members(text, EVENT_COLUMNS, _USUAL_TIME)),
-        lambda event: F.when(event[MISFIT].isNull(), event).otherwise(second_look),
+        F.array(read_members(text, columns, _USUAL_TIME)),
+        lambda members: F.when(members[MISFIT].isNull(), members).otherwise(second_look),
     )
 
 

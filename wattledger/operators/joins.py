@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 * 1024**2
 
 # A sieve of 2^20 words lets about 1 in 20 absent keys through when it holds ten million keys.
 _SIEVE_WORDS = 2**20
@@ -14,11 +15,13 @@ _SIEVE_HASH_SHIFTS = (34, 40, 46, 52)
 
 
 def _is_small(rows: DataFrame) -> bool:
-    return rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow `rows` for broadcast if a count shows they are few; else Spark shuffles them."""
+    """Mark `rows` for broadcast if they measure few and small; otherwise Spark shuffles them."""
     return F.broadcast(rows) if _is_small(rows) else rows
 
 

@@ -9,6 +9,7 @@ from wattledger.event import INTERVAL_MINUTES, POSITION
 from wattledger.functions import metering, utc
 from wattledger.operators import joins, offsets, publishing, refinement, runs
 from wattledger.operators.features import READINGS_TO_TRAIN
+from wattledger.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -107,26 +108,30 @@ def operations_alerts(
 
 def meter_completeness(readings: DataFrame) -> DataFrame:
     """Per meter: how fresh and how complete its history is, and whether it suffices to train."""
-    length = F.col("last_slot") - F.col("first_slot") + 1
-    observed = (
-        runs.slot_runs(readings, "meter_id")
-        .groupBy("meter_id")
-        .agg(
-            F.min("first_slot").alias("first"),
-            F.max("last_slot").alias("last"),
-            F.sum(length).alias("observed_slots"),
+    slot = utc.slot_of("interval_start_utc")
+    words = checkpoint(
+        readings.groupBy("meter_id", runs.word_start()).agg(
+            F.min(slot).alias("first"),
+            F.max(slot).alias("last"),
+            F.bit_count(runs.slot_bits()).alias("observed_slots"),
+            runs.slot_bits(metering.is_eligible()).alias("usable"),
         )
     )
+    observed = words.groupBy("meter_id").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("observed_slots").alias("observed_slots"),
+    )
     usable = (
-        runs.slot_runs(readings.where(metering.is_eligible()), "meter_id")
+        runs.runs_in_words(words, "meter_id", "usable")
         .groupBy("meter_id")
-        .agg(F.max(length).alias("longest_run"))
+        .agg(F.max(F.col("last_slot") - F.col("first_slot") + 1).alias("longest_run"))
     )
     expected = F.col("latest") - F.col("first") + 1
     return (
         observed.join(usable, "meter_id", "left")
         .fillna(0, ["longest_run"])
-        .withColumn("latest", runs.latest_slot(readings))
+        .withColumn("latest", words.agg(F.max("last")).scalar())
         .select(
             "meter_id",
             utc.slot_start(F.col("first")).alias("first_slot"),

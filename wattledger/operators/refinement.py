@@ -21,11 +21,23 @@ LATE_AFTER_HOURS = 48
 LATE_ARRIVAL = "LATE_ARRIVAL"
 REASON_SEPARATOR = "; "
 
+ALL_FIELDS = tuple(EVENT_COLUMNS)
+RULE_FIELDS = (
+    *ESSENTIAL_FIELDS,
+    "schema_version",
+    "event_type",
+    "interval_end_utc",
+    "interval_minutes",
+    "power_factor",
+    "quality_code",
+)
 
-def parse_payloads(bronze: DataFrame) -> DataFrame:
-    """Add the event's fields, read from `raw_value`. What cannot be read is null."""
-    fields = F.inline_outer(codec.parse_event(F.col("raw_value")))
-    return bronze.select("*", fields).drop(codec.MISFIT)
+
+def parse_payloads(bronze: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """Add the event's `fields`, read from `raw_value`. What cannot be read is null."""
+    columns = {name: sql_type for name, sql_type in EVENT_COLUMNS.items() if name in fields}
+    parsed = F.inline_outer(codec.parse_object(F.col("raw_value"), columns))
+    return bronze.select("*", parsed).drop(codec.MISFIT)
 
 
 def _acceptance_rules() -> dict[str, Column]:
@@ -46,14 +58,15 @@ def _acceptance_rules() -> dict[str, Column]:
     }
 
 
-def validate_readings(bronze: DataFrame) -> DataFrame:
+def validate_readings(bronze: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """Parse each row and add `validation_reason`: the codes of all failed rules, or ''.
 
-    A rule about a null field is not failed; only the essential fields have to be present.
+    A rule about a null field is not failed; only the essential fields have to be present. A
+    caller that needs little more than the verdict saves parsing by asking for fewer `fields`.
     """
     failures = [F.when(~holds, code) for code, holds in _acceptance_rules().items()]
     reason = F.array_join(F.array(*failures), REASON_SEPARATOR)
-    return parse_payloads(bronze).withColumn("validation_reason", reason)
+    return parse_payloads(bronze, (*fields, *RULE_FIELDS)).withColumn("validation_reason", reason)
 
 
 def is_valid() -> Column:

@@ -1,4 +1,9 @@
-"""Unbroken runs of quarter hours."""
+"""Sets of quarter hours as bitmaps, and the unbroken runs within them.
+
+A *word* is a bigint whose bits stand for 64 consecutive slots. Readings are folded into words by
+an ordinary aggregate, so what is left of a key afterwards is bounded by the calendar, however many
+readings it has.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,26 +13,30 @@ from wattledger.functions import utc
 _WORD_SLOTS = 64
 
 
+def _place_in_word() -> Column:
+    return F.pmod(utc.slot_of("interval_start_utc"), F.lit(_WORD_SLOTS)).cast("int")
+
+
+def word_start() -> Column:
+    """The grouping key `word_start`: the first slot of the word that holds a reading."""
+    return (utc.slot_of("interval_start_utc") - _place_in_word()).alias("word_start")
+
+
+def slot_bits(condition: Column | None = None) -> Column:
+    """An aggregate: the word that marks each slot with a reading, or with one that qualifies."""
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_word())
+    return F.bit_or(mark if condition is None else F.when(condition, mark))
+
+
 def _slots_marked_in(bits: Column) -> Column:
     places = F.sequence(F.lit(0), F.lit(_WORD_SLOTS - 1))
     marked = F.filter(places, lambda place: F.getbit(bits, place) == 1)
     return F.transform(marked, lambda place: F.col("word_start") + place)
 
 
-def slot_runs(readings: DataFrame, key: str) -> DataFrame:
-    """Each maximal run of consecutive slots with a reading: `key`, `first_slot`, `last_slot`.
-
-    Readings are folded into one 64-bit word per key and 16 hours before any shuffle. What reaches
-    the window is therefore bounded by the calendar, however many readings a key has.
-    """
-    slot = utc.slot_of("interval_start_utc")
-    place = F.pmod(slot, F.lit(_WORD_SLOTS)).cast("int")
-    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    words = readings.groupBy(key, (slot - place).alias("word_start")).agg(
-        F.bit_or(mark).alias("bits")
-    )
-
-    bits = F.col("bits")
+def runs_in_words(words: DataFrame, key: str, column: str) -> DataFrame:
+    """Each maximal run of the slots marked in `column`: `key`, `first_slot` and `last_slot`."""
+    bits = F.col(column)
     firsts = _slots_marked_in(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
     lasts = _slots_marked_in(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
     pieces = words.select(key, F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
@@ -41,6 +50,12 @@ def slot_runs(readings: DataFrame, key: str) -> DataFrame:
     )
 
 
+def slot_runs(readings: DataFrame, key: str) -> DataFrame:
+    """Each maximal run of consecutive slots with a reading: `key`, `first_slot`, `last_slot`."""
+    words = readings.groupBy(key, word_start()).agg(slot_bits().alias("bits"))
+    return runs_in_words(words, key, "bits")
+
+
 def latest_slot(readings: DataFrame) -> Column:
     """The newest slot of the whole table, as a scalar subquery."""
     return readings.agg(utc.slot_of(F.max("interval_start_utc"))).scalar()

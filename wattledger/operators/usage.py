@@ -4,19 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.event import INTERVAL_MINUTES
-from wattledger.functions import metering
-from wattledger.operators import joins
+from wattledger.functions import metering, utc
+from wattledger.operators import joins, runs
 
 SITE_KEYS = ("service_point_id", "region_code", "feeder_id", "transformer_id")
 DAILY_KEYS = ("reading_date", *SITE_KEYS)
-INTERVAL_KEYS = (
-    "reading_date",
-    "interval_start_utc",
-    "meter_id",
-    *SITE_KEYS,
-    "customer_segment",
-    "tariff_code",
-)
+_METER_KEYS = ("meter_id", *SITE_KEYS, "customer_segment", "tariff_code")
 
 
 def kwh_where(condition: Column) -> Column:
@@ -24,12 +17,8 @@ def kwh_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("consumption_kwh"))), F.lit(0.0))
 
 
-def interval_usage(readings: DataFrame) -> DataFrame:
-    """Usage per meter and interval, with network context and counts of quality signals.
-
-    Two events for one meter and interval both count; `reading_count` shows where that happened.
-    """
-    return readings.groupBy(*INTERVAL_KEYS).agg(
+def _usage_figures() -> list[Column]:
+    return [
         F.sum("consumption_kwh").alias("consumption_kwh"),
         F.max("demand_kw").alias("demand_kw"),
         F.avg("voltage_v").alias("avg_voltage_v"),
@@ -39,28 +28,54 @@ def interval_usage(readings: DataFrame) -> DataFrame:
         F.count_if(metering.is_suspect()).alias("suspect_reading_count"),
         F.count_if("tamper_flag").alias("tamper_reading_count"),
         F.count_if(metering.is_outage()).alias("outage_reading_count"),
-    )
+    ]
 
 
-def daily_usage(intervals: DataFrame) -> DataFrame:
-    """Roll `interval_usage` up to service points and UTC days.
-
-    `peak_kwh` is the energy labelled with the peak tariff, not a maximum. An interval with any
-    outage counts as lost in full, so `outage_minutes` is a multiple of 15.
-    """
+def _by_day(parts: DataFrame, intervals_in_part: Column) -> DataFrame:
     tariff = F.col("tariff_code")
-    return intervals.groupBy(*DAILY_KEYS).agg(
+    return parts.groupBy(*DAILY_KEYS).agg(
         F.sum("consumption_kwh").alias("total_kwh"),
         kwh_where(tariff == "PEAK").alias("peak_kwh"),
         kwh_where(tariff == "OFF_PEAK").alias("off_peak_kwh"),
         F.max("demand_kw").alias("max_demand_kw"),
-        F.count("*").alias("interval_count"),
+        F.sum(intervals_in_part).alias("interval_count"),
         F.sum("actual_reading_count").alias("actual_interval_count"),
         F.sum("tamper_reading_count").alias("tamper_interval_count"),
         (F.sum("outage_reading_count") * INTERVAL_MINUTES).alias("outage_minutes"),
     )
 
 
+def interval_usage(readings: DataFrame) -> DataFrame:
+    """Usage per meter and interval, with network context and counts of quality signals.
+
+    Two events for one meter and interval both count; `reading_count` shows where that happened.
+    """
+    keys = ["reading_date", "interval_start_utc", *_METER_KEYS]
+    return readings.groupBy(*keys).agg(*_usage_figures())
+
+
+def daily_usage(intervals: DataFrame) -> DataFrame:
+    """Roll `interval_usage` up to service points and UTC days.
+
+    `peak_kwh` is the energy labelled with the peak tariff, not a maximum. An interval with any
+    outage counts as lost in full, so `outage_minutes` is a multiple of 15.
+    """
+    return _by_day(intervals, F.lit(1))
+
+
+def daily_usage_of_readings(readings: DataFrame) -> DataFrame:
+    """The rows of `daily_usage`, for when the interval rows themselves are not wanted.
+
+    Distinct intervals are counted as bits, so the readings shrink many times over in the first
+    aggregate instead of being shuffled twice. Starts off the grid get words of their own.
+    """
+    start = "interval_start_utc"
+    off_grid = F.unix_micros(start) - F.unix_micros(utc.floor_to_interval(start))
+    keys = ["reading_date", runs.word_start(), off_grid.alias("off_grid"), *_METER_KEYS]
+    words = readings.groupBy(*keys).agg(*_usage_figures(), runs.slot_bits().alias("bits"))
+    return _by_day(words, F.bit_count("bits"))
+
+
 def touched_groups(silver: DataFrame, incoming: DataFrame) -> DataFrame:
     """The daily groups that hold an incoming reading, or a stored one that it will replace."""
     replaced = joins.look_up(silver, incoming, ["event_id"])

@@ -12,7 +12,7 @@ DEFAULT_THRESHOLDS = monitoring.AlertThresholds()
 
 
 def _checked(snapshot: Snapshot) -> DataFrame:
-    return refinement.validate_readings(snapshot.read(tables.BRONZE))
+    return refinement.validate_readings(snapshot.read(tables.BRONZE), refinement.RULE_FIELDS)
 
 
 def _health(snapshot: Snapshot, group: str) -> DataFrame:

@@ -36,6 +36,10 @@ def _checked(snapshot: Snapshot) -> DataFrame:
     return refinement.validate_readings(snapshot.read(tables.BRONZE))
 
 
+def _verdicts(snapshot: Snapshot) -> DataFrame:
+    return refinement.validate_readings(snapshot.read(tables.BRONZE), refinement.RULE_FIELDS)
+
+
 def parse_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed body as typed event fields."""
     parsed = refinement.parse_payloads(Snapshot(spark, folder).read(tables.BRONZE))
@@ -44,7 +48,7 @@ def parse_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The acceptance rules that each landed message fails."""
-    return _checked(Snapshot(spark, folder)).select(*POSITION, "validation_reason")
+    return _verdicts(Snapshot(spark, folder)).select(*POSITION, "validation_reason")
 
 
 def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +62,7 @@ def merge_quarantine(
     """Add the newly failed messages to the quarantine table, and return it."""
     snapshot = Snapshot(spark, folder)
     quarantine = sandbox(snapshot, load=[tables.QUARANTINE]).table(tables.QUARANTINE)
-    quarantine.insert_missing(checkpoint(refinement.quarantine_rows(_checked(snapshot), run_at)))
+    quarantine.insert_missing(checkpoint(refinement.quarantine_rows(_verdicts(snapshot), run_at)))
     return quarantine.read()
 
 
@@ -111,7 +115,7 @@ def daily_usage(spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN
     """Build the Gold table of energy per service point and day, and return it."""
     snapshot = Snapshot(spark, folder)
     gold = sandbox(snapshot).table(tables.DAILY_USAGE)
-    days = usage.daily_usage(usage.interval_usage(snapshot.read(tables.SILVER)))
+    days = usage.daily_usage_of_readings(snapshot.read(tables.SILVER))
     gold.replace(refine.stamped(days, run_at))
     return gold.read().drop("refreshed_at")
 

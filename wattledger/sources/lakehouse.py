@@ -10,6 +10,7 @@ from wattledger.operators.joins import union_all
 from wattledger.sources.table import Table
 from wattledger.sources.tables import CORE_TABLES, LAYERS, OPTIONAL_TABLES, TableSpec
 
+# A name that is safe to put into SQL without quoting.
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
@@ -61,12 +62,8 @@ class Lakehouse:
         return self._mounts[spec] if spec in self._mounts else self.table(spec).read()
 
     def read_latest_date(self, spec: TableSpec) -> DataFrame:
-        """At least the newest day of a table partitioned by date, found without a scan."""
-        if spec in self._mounts:
-            return self._mounts[spec]
-        table = self.table(spec)
-        # A year beyond 9999 is written with more characters.
-        return table.read(sorted(table.partitions(), key=lambda date: (len(date), date))[-1:])
+        """Rows that include the newest day of a table partitioned by date."""
+        return self._mounts[spec] if spec in self._mounts else self.table(spec).read_latest_date()
 
     def inventory(self) -> DataFrame:
         """One row per core table, with its partition column and its number of rows."""

@@ -18,7 +18,10 @@ DEFAULT_PARTITIONS = 12
 
 
 class MessageLog:
-    """An append-only folder of messages, split by partition, for one publisher at a time.
+    """An append-only folder of messages, split by partition.
+
+    The files of an append do not appear all at once, so a publish must not overlap another one,
+    or a consumer that resumes by offset. A streaming consumer tracks files and may run any time.
 
     `headers` names further columns that travel with each message, such as the id of its source.
     """

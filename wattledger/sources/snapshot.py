@@ -43,6 +43,11 @@ class Snapshot:
         loads = [partial(lake.table(spec).bulk_load, self.read(spec)) for spec in specs]
         run_together(self.spark, *loads)
 
+    def export_from(self, lake: Lakehouse) -> None:
+        """Write a lakehouse's stored tables as this snapshot. An existing export is an error."""
+        for spec, name in EXPORTS.items():
+            lake.read(spec).drop("reading_date", "is_actual").write.parquet(self._path(name))
+
     def messages(self) -> DataFrame:
         """What the broker still holds."""
         return self._read("stream_messages", MESSAGE_COLUMNS)
@@ -60,4 +65,7 @@ class Snapshot:
         return self._read("topic_subscriptions", tables.SUBSCRIPTION_COLUMNS)
 
     def _read(self, name: str, columns: dict[str, str]) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self._folder}/{name}.parquet")
+        return self.spark.read.schema(ddl(columns)).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"

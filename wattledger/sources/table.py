@@ -79,6 +79,13 @@ class Table:
         rows = self._spark.table(self.name).selectExpr(*self.spec.columns)
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
+    def read_latest_date(self) -> DataFrame:
+        """The newest day of a table partitioned by date, found without a scan."""
+        dates = self.partitions() - {_NULL_PARTITION}
+        # A producer's mistake can give a year a sign or a fifth digit, so text order will not do.
+        in_order = sorted(dates, key=lambda date: [int(part) for part in date.rsplit("-", 2)])
+        return self.read(in_order[-1:])
+
     def read_stream(self, max_files_per_batch: int = 1_000) -> DataFrame:
         """The rows as a stream of bounded batches. Rows that are rewritten come again."""
         reader = self._spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
@@ -145,6 +152,10 @@ class Table:
 
         With `version`, a stored row is replaced only by a row whose version is greater.
         """
+        self.recover()
+        if self.spec.partition_column and not self.partitions():
+            self.append(rows)
+            return
         with self.upserting(rows, version):
             pass
 
