@@ -4,6 +4,7 @@ from tests.builders import NOW, at, meter_read, reading, write_parquet
 from tests.compare import rows
 from wattledger import cli
 from wattledger.sources import tables
+from wattledger.sources.snapshot import Snapshot
 
 
 @pytest.fixture
@@ -66,3 +67,10 @@ def test_a_plan_reads_an_export_at_the_given_time(spark, frames, command, lake,
     options = ["--at", at(97).isoformat(), "--output", trend]
     cli.main(["plan", "usage_trend", snapshot, *options], spark)
     assert rows(spark.read.parquet(trend)) == [(at(1), 1.0, 4.0)]
+
+
+def test_loading_twice_doubles_nothing(spark, command, lake, sample_folder):
+    for _ in range(2):
+        command("load", "--snapshot", sample_folder)
+    exported = Snapshot(spark, sample_folder).read(tables.CHECKPOINTS)
+    assert rows(lake.read(tables.CHECKPOINTS)) == rows(exported)

@@ -11,7 +11,7 @@ from tests import builders as make
 from tests.builders import NOW, at, b64, commit, message, meter_read, subscription, topic_event
 from tests.compare import rows
 from wattledger.event import EVENT_COLUMNS
-from wattledger.jobs import publish
+from wattledger.jobs import ingest, publish
 from wattledger.operators import messages, offsets, publishing, routing
 from wattledger.operators.publishing import MAX_BODY_BYTES
 from wattledger.sources import message_log, tables
@@ -41,7 +41,7 @@ def test_no_message_blocks_decoding(frames):
     ]
 
 
-def test_json_and_text_are_told_apart_and_delivered_separately(frames):
+def test_json_and_text_are_told_apart_and_delivered_separately(frames, lake):
     cases = [
         (' {"order":7,"note":null}\n', "OBJECT", 2),
         ("[[1,2],null]", "ARRAY", 2),
@@ -58,7 +58,8 @@ def test_json_and_text_are_told_apart_and_delivered_separately(frames):
     listed = rows(classified.select("stream_offset", "raw_value", "payload_kind", "member_count"))
     assert [row[1:] for row in listed] == cases
 
-    as_json, as_text = messages.split_payloads(classified)
+    for _ in range(2):
+        as_json, as_text = ingest.sort_payloads(lake, log)
     orders = as_json.select(F.try_variant_get("json_value", "$.order", "int"))
     assert rows(orders) == [(None,)] * 6 + [(7,)]
     assert rows(as_text, "plain_text") == sorted((t,) for t, kind, _ in cases if kind == "TEXT")

@@ -20,7 +20,7 @@ from wattledger.session import build_session
 from wattledger.sources import tables
 from wattledger.sources.lakehouse import Lakehouse
 from wattledger.sources.message_log import MessageLog
-from wattledger.sources.snapshot import Snapshot
+from wattledger.sources.snapshot import EXPORTS, Snapshot
 from wattledger.streaming.batches import Progress
 from wattledger.streaming.messages import stream_ingest
 from wattledger.streaming.readings import stream_usage
@@ -85,8 +85,10 @@ def _reset(lake: Lakehouse, _: Arguments) -> None:
 
 
 def _load(lake: Lakehouse, args: Arguments) -> None:
-    """Append the tables exported in a snapshot."""
-    Snapshot(lake.spark, args.snapshot).load_into(lake)
+    """Fill the tables that are still empty from a snapshot."""
+    empty = [spec for spec in EXPORTS if lake.read(spec).isEmpty()]
+    Snapshot(lake.spark, args.snapshot).load_into(lake, empty)
+    print(f"Loaded: {', '.join(spec.name for spec in empty) or 'nothing'}")
 
 
 def _export(lake: Lakehouse, args: Arguments) -> None:

@@ -30,6 +30,7 @@ def _has_declared_type() -> Column:
     member, kind, declared = F.col("member"), F.col("kind"), _rule("sql_type", "string")
     text, codes = member.try_cast("string"), member.try_cast("array<string>")
     is_time = text.rlike(_ZONED_TIME) & text.try_cast("timestamp").isNotNull()
+    # Sorting puts a null element first.
     has_no_null = (F.size(codes) == 0) | F.get(F.sort_array(codes), 0).isNotNull()
     return (
         F.when(declared == "string", kind == "STRING")
@@ -65,6 +66,7 @@ def contract_audit(bronze: DataFrame) -> DataFrame:
     body = codec.read_members(F.col("raw_value"), dict.fromkeys(names, "variant"))
     is_object = F.col("body").isNotNull() & F.col("body")[codec.MISFIT].isNull()
     members = F.when(is_object, F.array(*[f"body.{name}" for name in names]))
+    # Each object becomes a row per field, at its `place`; the body itself takes the last place.
     findings = (
         bronze.select(body.alias("body"))
         .select(is_object.alias("is_object"), F.posexplode_outer(members).alias("place", "member"))

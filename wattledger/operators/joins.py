@@ -26,7 +26,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on `keys` in which null equals null, as it does in a grouping."""
+    """An inner, left, semi or anti join on `keys` in which null equals null, as in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
@@ -9,7 +10,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python line of every column expression triples the time to build a plan.
+    # Recording the Python line of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs repeat the same few hundred stages, which need compiling only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -21,4 +22,9 @@ SETTINGS = {
 def build_session(app_name: str, overrides: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed and upkeep, never results."""
     settings = SETTINGS | (overrides or {})
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        # A stateful stream commits every partition in every batch, and 200 swamp one machine.
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
