@@ -1,11 +1,18 @@
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from tests import builders
+from tests.odd_snapshot import write_snapshot
 from wattledger.operators.ordered import MIN_HOT_ROWS_SETTING
+from wattledger.plans.catalog import all_plans
 from wattledger.session import build_session
 from wattledger.sources.lakehouse import Lakehouse
 
@@ -52,9 +59,60 @@ def lake(new_lake):
     return new_lake()
 
 
-@pytest.fixture
-def split_hot_groups(spark):
-    """Make even tiny groups count as hot, so that tests take the sliced path."""
+@contextmanager
+def _tiny_groups_count_as_hot(spark):
     spark.conf.set(MIN_HOT_ROWS_SETTING, "1")
     yield
     spark.conf.unset(MIN_HOT_ROWS_SETTING)
+
+
+@pytest.fixture
+def split_hot_groups(spark):
+    """Make a test take the sliced path of the ordered operators."""
+    with _tiny_groups_count_as_hot(spark):
+        yield
+
+
+class Outcome(NamedTuple):
+    frame: DataFrame
+    rows: pa.Table
+
+
+class PlanRuns:
+    """The outcome, on one snapshot, of each plan that a selected test has as its parameter `name`.
+
+    On data this small a plan mostly waits between jobs, so they are all run up front and side by
+    side. A plan's error is raised in the test that asks for its outcome.
+    """
+
+    def __init__(self, spark, folder, request):
+        def run(plan):
+            frame = plan(spark, folder)
+            return Outcome(frame, frame.toArrow())
+
+        users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        wanted = {test.callspec.params["name"] for test in users}
+        self.folder = folder
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            self._runs = {
+                name: pool.submit(run, plan) for name, plan in all_plans().items() if name in wanted
+            }
+
+    def __getitem__(self, name) -> Outcome:
+        return self._runs[name].result()
+
+
+@pytest.fixture(scope="session")
+def on_sample(spark, sample_folder, request):
+    return PlanRuns(spark, sample_folder, request)
+
+
+@pytest.fixture(scope="session")
+def on_odd_rows(spark, tmp_path_factory, request):
+    with _tiny_groups_count_as_hot(spark):
+        return PlanRuns(spark, write_snapshot(tmp_path_factory.mktemp("odd"), seed=7), request)
+
+
+@pytest.fixture(scope="session")
+def on_empty_tables(spark, tmp_path_factory, request):
+    return PlanRuns(spark, write_snapshot(tmp_path_factory.mktemp("empty"), seed=None), request)

@@ -78,6 +78,14 @@ def _positions(rng: random.Random, count: int) -> list[dict]:
     return [place(number) for number in rng.sample(range(900), count)]
 
 
+def _stale_dimension() -> list[dict]:
+    """Rows for either dimension, with repeated, null and retired ids."""
+    filled = dict.fromkeys(("meter_id", "latest_meter_id", "last_event_id"), "stale")
+    times = dict.fromkeys(("first_seen_at", "last_seen_at", "updated_at"), make.at(-500))
+    ids = [("device-m1", "site-m1"), ("retired", "retired"), (None, None)]
+    return [filled | times | {"device_id": d, "service_point_id": site} for d, site in ids * 2]
+
+
 def _contents(rng: random.Random) -> dict[str, list[dict]]:
     messages = [make.message(text=_body(rng), **place) for place in _positions(rng, 200)]
     for row in messages[:8]:
@@ -114,8 +122,8 @@ def _contents(rng: random.Random) -> dict[str, list[dict]]:
             for slot in range(-2, 163)
             if rng.random() < 0.3
         ],
-        "meter_devices": [],
-        "service_points": [],
+        "meter_devices": _stale_dimension(),
+        "service_points": _stale_dimension(),
         "topic_events": events + events[:100],
         "topic_subscriptions": [
             make.subscription(rng.choice("xyX"), pattern, rng.choice([True, True, False, None]))

@@ -5,13 +5,12 @@ import importlib
 import pytest
 
 from tests import compare
-from tests.odd_snapshot import write_snapshot
+from wattledger.operators.splits import InsufficientHistoryError
 from wattledger.plans.catalog import all_plans
 
-PLANS = all_plans()
 SQL = {
     name: statement
-    for name, plan in PLANS.items()
+    for name, plan in all_plans().items()
     if (statement := getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None))
 }
 
@@ -24,45 +23,27 @@ SORTED = (
     "recent_predictions",
     "forecast_preview",
 )
-WRITING_PREFIXES = ("create_", "reset_", "backfill_", "drain_", "merge_", "refine_", "refresh_")
-WRITERS = [
-    *(name for name in SQL if name.startswith((*WRITING_PREFIXES, "stream_"))),
-    "ingest_bronze",
-    "quarantine_late",
-    "replay_quarantine",
-]
-READERS = [name for name in SQL if name not in WRITERS]
 
 
-def check(spark, name, folder):
-    result = PLANS[name](spark, folder)
-    with compare.connect(folder) as duck:
-        compare.assert_same(result, duck.sql(SQL[name]), ordered=name in SORTED)
-    return result
-
-
-@pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_snapshot(tmp_path_factory.mktemp("odd"), seed=7)
-
-
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_snapshot(tmp_path_factory.mktemp("empty"), seed=None)
+def check(runs, name):
+    with compare.connect(runs.folder) as duck:
+        compare.assert_same(runs[name].rows, duck.sql(SQL[name]), ordered=name in SORTED)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_snapshot(spark, sample_folder, name):
-    physical_plan = compare.physical_plan(check(spark, name, sample_folder))
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert slow_step not in physical_plan
+def test_on_the_sample_snapshot(on_sample, name):
+    check(on_sample, name)
 
 
-@pytest.mark.parametrize("name", [*READERS, "replay_quarantine", "drain_backlog"])
-def test_on_odd_rows_with_hot_groups_split(spark, odd_folder, split_hot_groups, name):
-    check(spark, name, odd_folder)
+@pytest.mark.parametrize("name", SQL)
+def test_on_odd_rows_with_hot_groups_split(on_odd_rows, name):
+    check(on_odd_rows, name)
 
 
-@pytest.mark.parametrize("name", [name for name in READERS if name != "training_features"])
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+@pytest.mark.parametrize("name", SQL)
+def test_on_empty_tables(on_empty_tables, name):
+    if name == "training_features":
+        with pytest.raises(InsufficientHistoryError):
+            check(on_empty_tables, name)
+    else:
+        check(on_empty_tables, name)

@@ -99,10 +99,11 @@ def quarantine_rows(checked: DataFrame, quarantined_at: datetime) -> DataFrame:
 
 
 def as_silver(readings: DataFrame) -> DataFrame:
-    """Typed readings in the shape of Silver: the event, its lineage and two derived columns."""
+    """Typed readings in the shape of Silver: their event fields, lineage and derived columns."""
+    present = set(readings.columns)
+    fields = [name for name in EVENT_COLUMNS if name in present]
     derived = {"reading_date": utc.date_of("interval_start_utc"), "is_actual": metering.is_actual()}
-    stored = readings.selectExpr(*EVENT_COLUMNS, *POSITION, "stream_key", "ingested_at")
-    return stored.withColumns(derived)
+    return readings.selectExpr(*fields, *POSITION, "stream_key", "ingested_at").withColumns(derived)
 
 
 def arrival_order() -> Column:

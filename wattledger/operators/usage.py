@@ -11,6 +11,19 @@ SITE_KEYS = ("service_point_id", "region_code", "feeder_id", "transformer_id")
 DAILY_KEYS = ("reading_date", *SITE_KEYS)
 _METER_KEYS = ("meter_id", *SITE_KEYS, "customer_segment", "tariff_code")
 
+# The event fields that the roll-ups read.
+USAGE_FIELDS = (
+    *_METER_KEYS,
+    "interval_start_utc",
+    "consumption_kwh",
+    "demand_kw",
+    "voltage_v",
+    "power_factor",
+    "quality_code",
+    "outage_minutes",
+    "tamper_flag",
+)
+
 
 def kwh_where(condition: Column) -> Column:
     """The summed consumption of the rows that meet `condition`, 0 if none does."""

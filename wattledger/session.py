@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON compresses so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python line of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs repeat the same few hundred stages, which need compiling only once.
