@@ -25,7 +25,12 @@ def log(command, tmp_path):
 
 
 def test_from_reads_to_indicators_and_back_to_nothing(command, lake, log, tmp_path, capsys):
+    command("alerts", "--log", log)
+    assert "CONSUMER_STALLED" in capsys.readouterr().out
     command("ingest", "--log", log, "--drain")
+    command("alerts", "--log", log)
+    assert "CONSUMER_STALLED" not in capsys.readouterr().out
+
     command("refine")
     command("train", "--models", tmp_path / "models", "--trees", 2)
     command("score", "--model", capsys.readouterr().out.strip(), "--version", "first")
@@ -35,6 +40,8 @@ def test_from_reads_to_indicators_and_back_to_nothing(command, lake, log, tmp_pa
     assert indicators["Latest interval energy kWh"] == "2.00"
     assert indicators["Last forecast interval"] == "2025-03-09 06:00:00"
     assert rows(lake.read(tables.DASHBOARD_PREDICTIONS), "model_version") == [("first",)]
+    command("dashboard", "--at", at(120).isoformat())
+    assert "|RESIDENTIAL|1|2.0|4.0|" in capsys.readouterr().out.replace(" ", "")
 
     with pytest.raises(SystemExit):
         command("reset")

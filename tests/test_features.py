@@ -39,6 +39,16 @@ def test_training_needs_98_readings_and_scoring_97(frames):
     ]
 
 
+def test_old_readings_are_fetched_only_for_meters_that_need_them(frames):
+    counts = {"steady": 193, "short": 192, "silent": 96}
+    readings = [r for meter, count in counts.items() for r in history(meter, count)]
+    silver = frames.silver([*readings, reading("silent", -5_000)])
+    needed = features.needed_for_scoring(silver, since=at(100))
+    fetched = dict(rows(needed.groupBy("meter_id").count()))
+    assert fetched == {"steady": 97, "short": 192, "silent": 97}
+    assert_same(*(features.scoring_rows(features.eligible_readings(r)) for r in (needed, silver)))
+
+
 def test_incomplete_readings_are_neighbours_but_ineligible_ones_are_not(frames):
     readings = history("m1", 101)
     readings[96]["voltage_v"] = math.nan

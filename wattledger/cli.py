@@ -27,6 +27,8 @@ from wattledger.streaming.readings import stream_usage
 
 Arguments = argparse.Namespace
 
+_SCREEN_ROWS = 200
+
 
 def _zoned_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -147,6 +149,19 @@ def _report(lake: Lakehouse, _: Arguments) -> None:
     reporting.refresh_dashboard_tables(lake)
 
 
+def _dashboard(lake: Lakehouse, args: Arguments) -> None:
+    """Show the fleet, the last 24 hours, the segments and the newest forecasts."""
+    for title, panel in reporting.live_panels(lake, args.at).items():
+        print(title)
+        panel.show(_SCREEN_ROWS, truncate=False)
+
+
+def _alerts(lake: Lakehouse, args: Arguments) -> None:
+    """Show consumer lag, stalls, high quarantine rates and model drift."""
+    raised = reporting.alerts(lake, _log(lake, args).read(), args.group, args.at)
+    raised.orderBy("alert", "subject").show(_SCREEN_ROWS, truncate=False)
+
+
 def _cycle(lake: Lakehouse, args: Arguments) -> None:
     """Ingest, refine, score and refresh the indicators."""
     messages = _log(lake, args).read()
@@ -189,6 +204,8 @@ _JOBS: dict[str, tuple[Callable[[Lakehouse, Arguments], None], Sequence[str]]] =
     "train": (_train, ("models", "trees", "at")),
     "score": (_score, ("model", "version", "at")),
     "report": (_report, ()),
+    "dashboard": (_dashboard, ("at",)),
+    "alerts": (_alerts, ("log", "group", "at")),
     "cycle": (_cycle, ("log", "group", "partitions", "model", "version", "at")),
     "run-due": (_run_due, ("reads", "log", "models", "trees", "at")),
     "stream-ingest": (_stream_ingest, ("log", "group", "partitions", "checkpoint", "every")),

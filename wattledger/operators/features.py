@@ -4,6 +4,7 @@ Distances count a meter's eligible readings, not time, so a gap in the readings
 """
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import reduce
 from operator import add
 
@@ -11,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.functions import metering, utc
+from wattledger.operators.joins import look_up
 from wattledger.operators.ordered import OrderedGroups, top_per_group
+from wattledger.scratch import checkpoint
 
 # Lags of one interval, one hour and one day, and the length of the rolling mean.
 LAGS = (1, 4, 96)
@@ -87,6 +90,20 @@ def training_examples(readings: DataFrame) -> DataFrame:
     )
 
 
+def needed_for_scoring(readings: DataFrame, since: datetime) -> DataFrame:
+    """The readings from the date of `since`, and older ones of the meters that are short of them.
+
+    Scoring these gives exactly what scoring all readings gives, whatever `since` is. Most meters
+    report steadily, so of years of history little more than a count per meter is shuffled.
+    """
+    usable = readings.where(metering.is_eligible())
+    is_recent = F.col("reading_date") >= utc.date_of(utc.instant(since))
+    counts = usable.groupBy("meter_id").agg(F.count_if(is_recent).alias("recent"))
+    short = checkpoint(counts.where(F.col("recent") < READINGS_TO_SCORE))
+    older = look_up(usable.where(~is_recent), short, ["meter_id"])
+    return usable.where(is_recent).unionByName(older)
+
+
 def _newest_first() -> list[Column]:
     return [F.desc(name) for name in _TIME_ORDER]
 

@@ -22,6 +22,9 @@ class AlertThresholds:
     error_growth: float = 1.25
 
 
+DEFAULT_THRESHOLDS = AlertThresholds()
+
+
 def ingest_health(
     messages: DataFrame, resume: DataFrame, checked: DataFrame, quarantine: DataFrame
 ) -> DataFrame:

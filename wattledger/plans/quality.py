@@ -8,8 +8,6 @@ from wattledger.operators import audit, estimation, evaluation, monitoring, offs
 from wattledger.sources import tables
 from wattledger.sources.snapshot import Snapshot
 
-DEFAULT_THRESHOLDS = monitoring.AlertThresholds()
-
 
 def _checked(snapshot: Snapshot) -> DataFrame:
     return refinement.validate_readings(snapshot.read(tables.BRONZE), refinement.RULE_FIELDS)
@@ -74,7 +72,7 @@ def operations_alerts(
     spark: SparkSession,
     folder: str,
     group: str = BRONZE_LOADER,
-    thresholds: monitoring.AlertThresholds = DEFAULT_THRESHOLDS,
+    thresholds: monitoring.AlertThresholds = monitoring.DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Lagging or stalled partitions, high quarantine rates and drifting model versions.
 

@@ -61,7 +61,8 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each layer, and the fleet at the latest interval."""
-    return dashboards.latest_snapshot(*map(Snapshot(spark, folder).read, _LAYERS))
+    bronze, silver, predictions = map(Snapshot(spark, folder).read, _LAYERS)
+    return dashboards.latest_snapshot(dashboards.layer_counts(bronze, silver, predictions), silver)
 
 
 def usage_trend(spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_TIME) -> DataFrame:
