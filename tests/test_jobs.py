@@ -69,6 +69,15 @@ def test_nothing_is_committed_if_bronze_was_not_written(frames, lake, monkeypatc
     assert lake.read(tables.CHECKPOINTS).isEmpty()
 
 
+def test_offsets_saved_for_another_log_are_reported(frames, lake, caplog):
+    lake.table(tables.CHECKPOINTS).append(frames.table(tables.CHECKPOINTS, [commit(500)]))
+    ingest.ingest(lake, frames.messages([message(500, "already read")]), SMALL_RUNS, NOW)
+    assert "ahead of this log" not in caplog.text
+    ingest.drain(lake, frames.messages([message(1, "of a new log")]), SMALL_RUNS, NOW)
+    assert "ahead of this log" in caplog.text
+    assert offsets_in(lake, tables.CHECKPOINTS, "last_offset") == [500]
+
+
 def test_draining_takes_several_runs_even_after_a_commit_from_the_future(frames, lake):
     future = commit(0, time=NOW + 60 * MINUTE)
     lake.table(tables.CHECKPOINTS).append(frames.table(tables.CHECKPOINTS, [future]))

@@ -171,7 +171,12 @@ def _cycle(lake: Lakehouse, args: Arguments) -> None:
 def _run_due(lake: Lakehouse, args: Arguments) -> None:
     """Run whichever jobs are due; call this every few minutes."""
     site = operation.Operation(
-        lake, _reads(lake, args), _log(lake, args), args.models, learner=BoostedTrees(args.trees)
+        lake,
+        _reads(lake, args),
+        _log(lake, args),
+        args.models,
+        consumer=ingest.Consumer(args.group),
+        learner=BoostedTrees(args.trees),
     )
     for job, outcome in site.run_due(args.at).items():
         print(f"{job}: {outcome}")
@@ -207,7 +212,7 @@ _JOBS: dict[str, tuple[Callable[[Lakehouse, Arguments], None], Sequence[str]]] =
     "dashboard": (_dashboard, ("at",)),
     "alerts": (_alerts, ("log", "group", "at")),
     "cycle": (_cycle, ("log", "group", "partitions", "model", "version", "at")),
-    "run-due": (_run_due, ("reads", "log", "models", "trees", "at")),
+    "run-due": (_run_due, ("reads", "log", "group", "models", "trees", "at")),
     "stream-ingest": (_stream_ingest, ("log", "group", "partitions", "checkpoint", "every")),
     "stream-usage": (_stream_usage, ("late-hours", "checkpoint", "every")),
 }
