@@ -64,8 +64,8 @@ def test_all_of_unicode_is_split_as_tiktoken_splits_it(vocabulary, by_tiktoken):
     assert ids_of(vocabulary, texts) == list(map(by_tiktoken, texts))
 
 
-def test_a_full_cache_starts_afresh(vocabulary, by_tiktoken, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHE_BYTES", 100)
+def test_a_full_cache_makes_room(vocabulary, by_tiktoken, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_WORDS", 20)
     for seed in range(3):
         assert ids_of(vocabulary, [prose(80, seed)]) == [by_tiktoken(prose(80, seed))]
 

@@ -1,7 +1,10 @@
 """Byte-level BPE encoding and decoding with the tokenizers library, over Arrow batches."""
 
 import base64
+import codecs
 import json
+import string
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -16,11 +19,14 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wattledger.llm import arrays
 
-# Each Python worker remembers the ids of this many bytes of distinct words.
-_CACHE_BYTES = 8 * 1024**2
-_WORDS_PER_CALL = 2_000
+# Each Python worker remembers the ids of this many words, if they are no longer than this.
+_CACHED_WORDS = 400_000
+_CACHED_WORD_BYTES = 32
 
-_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_IS_ASCII_SPACE, _IS_ASCII_LETTER, _IS_ASCII_PUNCTUATION = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.whitespace, string.ascii_letters, string.punctuation)
+)
 # The bytes with which the UTF-8 of any white space starts.
 _MAY_START_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -90,54 +96,56 @@ class Vocabulary:
 
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, as a ragged array."""
-        return _word_cache(self.definition).encode(texts, self.token_lengths())
+        data, text_offsets = arrays.to_bytes(texts)
+        cuts = _word_offsets(data, text_offsets)
+        words = pc.dictionary_encode(arrays.from_bytes(data, cuts))
+        word_ids = _word_cache(self.definition).ids_of(words.dictionary)
+        id_bytes, word_offsets = arrays.to_bytes(word_ids.take(words.indices))
+        ids = id_bytes.view(np.int32)
+        return ids, word_offsets[np.searchsorted(cuts, text_offsets)] // ids.itemsize
 
 
-class _WordCache:
-    """Sends each distinct word through the tokenizer once, and assembles texts from the results.
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Places where texts can be cut without changing their ids.
 
     The split pattern always starts a new match at the last white space before a visible character,
-    so a text may be cut there without changing its ids.
+    and at punctuation that follows a letter.
     """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = _IS_ASCII_SPACE.take(data[:-1]) & ~_MAY_START_SPACE.take(data[1:])
+    is_cut[1:-1] |= _IS_ASCII_LETTER.take(data[:-1]) & _IS_ASCII_PUNCTUATION.take(data[1:])
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.large_binary())
-
-    def _tokenize(self, words: pa.Array, token_lengths: np.ndarray) -> pa.Array:
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        offsets = np.searchsorted(arrays.offsets_of(token_lengths[ids]), arrays.to_bytes(words)[1])
-        return arrays.from_bytes(ids, offsets * ids.itemsize)
-
-    def encode(self, texts: pa.Array, token_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes - 8 * len(self._words) > _CACHE_BYTES:
-            self._forget()
-        data, text_offsets = arrays.to_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_ASCII_SPACE.take(data[:-1]) & ~_MAY_START_SPACE.take(data[1:])
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        # The known words come first, so they keep their numbers and the new ones follow.
-        known = len(self._words)
-        found = pc.dictionary_encode(pa.concat_arrays([self._words, arrays.from_bytes(data, cuts)]))
-        new_ids = [
-            self._tokenize(found.dictionary[start : start + _WORDS_PER_CALL], token_lengths)
-            for start in range(known, len(found.dictionary), _WORDS_PER_CALL)
-        ]
-        self._words, self._ids = found.dictionary, pa.concat_arrays([self._ids, *new_ids])
 
-        id_bytes, word_offsets = arrays.to_bytes(self._ids.take(found.indices[known:]))
-        ids = id_bytes.view(np.int32)
-        return ids, word_offsets[np.searchsorted(cuts, text_offsets)] // ids.itemsize
+class _WordCache(dict):
+    """The packed ids of words, which go through the tokenizer only when they are new."""
+
+    def __init__(self, definition: str) -> None:
+        tokenizer = Tokenizer.from_str(definition)
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merge = tokenizer.model.tokenize
+        self._characters = "".join(map(chr, byte_table().values()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.removeprefix(" ").isalpha():
+            # This is one match of the split pattern, and splitting would cost more than merging.
+            tokens = self._merge(codecs.charmap_decode(word, "strict", self._characters)[0])
+        else:
+            tokens = [token for piece, _ in self._split(text) for token in self._merge(piece)]
+        ids = array("i", [token.id for token in tokens]).tobytes()
+        if len(word) <= _CACHED_WORD_BYTES:
+            self[word] = ids
+        return ids
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        if len(self) > _CACHED_WORDS:
+            # Common words turn up early, so the newest ones are the least worth keeping.
+            while len(self) > _CACHED_WORDS * 3 // 4:
+                self.popitem()
+        found = map(self.__getitem__, words.to_numpy(zero_copy_only=False))
+        return pa.array(list(found), pa.large_binary())
 
 
 _word_cache = lru_cache(maxsize=2)(_WordCache)
