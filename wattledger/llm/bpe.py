@@ -87,7 +87,9 @@ class Vocabulary:
         }
         added = tokenizer.get_added_tokens_decoder()
         tokens |= {number: token.content.encode() for number, token in added.items()}
-        by_id = [tokens.get(number) for number in range(max(tokens) + 1)]
+        # The entry after the last id stands for all unknown ones.
+        unknown = "\N{REPLACEMENT CHARACTER}".encode()
+        by_id = [tokens.get(number, unknown) for number in range(max(tokens) + 2)]
         return cls(definition, pa.array(by_id, pa.large_binary()))
 
     def token_lengths(self) -> np.ndarray:
@@ -104,6 +106,15 @@ class Vocabulary:
         ids = id_bytes.view(np.int32)
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)] // ids.itemsize
 
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """The bytes of some lists of ids."""
+        unknown = len(self.token_bytes) - 1
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, token_offsets = arrays.to_bytes(self.token_bytes.take(ids))
+        offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        return arrays.from_bytes(data, token_offsets[offsets]).cast(pa.binary())
+
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places where texts can be cut without changing their ids.
@@ -161,40 +172,39 @@ def _character_spans(
     return begun[bounds[:-1] + 1] - 1 - before_text, begun[bounds[1:]] - before_text
 
 
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
+def encode(text: Column | str, vocabulary: Vocabulary, round_trip: bool = False) -> Column:
     """A struct of the whole text's token `ids`, and the `starts` and `ends` of each in code points.
 
     Tokens that each hold a part of one character all span that character. Special tokens are
     neither added nor recognised. A null or empty text gives empty lists, and bytes that are not
     UTF-8 are read as U+FFFD.
+
+    With `round_trip`, the struct also has the ids' `decoded` bytes. That saves the second Python
+    worker which each task would need for `decode_bytes`.
     """
+    names = ["ids", "starts", "ends", "decoded"]
+    schema = "ids array<int>, starts array<int>, ends array<int>"
 
-    @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>")
+    @F.arrow_udf(f"{schema}, decoded binary" if round_trip else schema)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token_lengths = vocabulary.token_lengths()
-        for texts in arrays.slices(batches):
+        for texts in arrays.slices(batches, arrays.SLICE_SIZE // 2):
             ids, offsets = vocabulary.encode_batch(texts)
-            columns = (ids, *_character_spans(texts, token_lengths[ids], offsets))
-            lists = [arrays.to_lists(values, offsets) for values in columns]
-            yield pa.StructArray.from_arrays(lists, ["ids", "starts", "ends"])
+            spans = _character_spans(texts, token_lengths[ids], offsets)
+            fields = [arrays.to_lists(values, offsets) for values in (ids, *spans)]
+            if round_trip:
+                fields.append(vocabulary.decode_batch(fields[0]))
+            yield pa.StructArray.from_arrays(fields, names[: len(fields)])
 
     return encode_texts(F.make_valid_utf8(text))
 
 
 def decode_bytes(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that a list of ids stands for; a null or unknown id gives U+FFFD."""
-    unknown = len(vocabulary.token_bytes)
-    token_bytes = pa.concat_arrays([vocabulary.token_bytes, pa.nulls(1, pa.large_binary())])
-    token_bytes = token_bytes.fill_null("\N{REPLACEMENT CHARACTER}".encode())
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in arrays.slices(batches, arrays.SLICE_SIZE // 4):
-            flat = lists.flatten().fill_null(unknown).to_numpy()
-            flat = np.where((flat < 0) | (flat > unknown), unknown, flat)
-            data, token_offsets = arrays.to_bytes(token_bytes.take(flat))
-            offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            yield arrays.from_bytes(data, token_offsets[offsets]).cast(pa.binary())
+        return map(vocabulary.decode_batch, arrays.slices(batches, arrays.SLICE_SIZE // 4))
 
     return decode_ids(ids)
 

@@ -86,13 +86,13 @@ def token_round_trip(
     """Every document's token count, with digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.from_ranks(_vocabulary_path(MULTILINGUAL_RANKS, tokenizer_folder))
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", bpe.encode("text", vocabulary).alias("tokens"))
+    encoded = docs.select("doc_id", bpe.encode("text", vocabulary, round_trip=True).alias("tokens"))
     ids = F.col("tokens.ids")
     return encoded.select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_bytes(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
