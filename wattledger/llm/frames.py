@@ -45,6 +45,13 @@ def row_key(identifier: Column | str, content: Column | str) -> Column:
     )
 
 
+def sample_by_hash(rows: DataFrame, size: int, out_of: int, seed: int = 0) -> DataFrame:
+    """At most `size` distinct rows of about `out_of`, thinned where they lie and then ranked."""
+    digest = F.xxhash64(*rows.columns, F.lit(seed))
+    highest = min(2 * size * 2**64 // max(out_of, 1), 2**64 - 1) - 2**63
+    return rows.where(digest <= highest).distinct().orderBy(digest).limit(size)
+
+
 @contextmanager
 def workspace() -> Iterator[Stage]:
     """A function that computes a frame once into the shared folder, until the block ends."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm import arrays
+from wattledger.llm.frames import sample_by_hash
 from wattledger.llm.html_blocks import Block, parse_blocks
 from wattledger.llm.html_examples import CONTENT, Example, label_by_markup, made_up_example
 from wattledger.llm.lstm import Batch, BiLstm
@@ -121,13 +122,9 @@ def train_labeller(
     words fill `made_up_pages` random layouts, which are enough even if the table is empty.
     """
     html = F.col(html_column)
-    small = pages.where(F.octet_length(html) <= max_page_bytes).select(
-        F.make_valid_utf8(html).alias("html")
-    )
-    sample = small.orderBy(F.xxhash64("html", F.lit(seed))).take(max_sample_pages)
-    parsed = [
-        label_by_markup(parse_blocks(page)) for page in dict.fromkeys(row.html for row in sample)
-    ]
+    small = pages.where(F.octet_length(html) <= max_page_bytes).select(F.make_valid_utf8(html))
+    sample = sample_by_hash(small.toDF("html"), max_sample_pages, pages.count(), seed)
+    parsed = [label_by_markup(parse_blocks(page)) for (page,) in sample.collect()]
     examples = [example for example in parsed if CONTENT in example.labels]
 
     words = [word for page in parsed for block in page.blocks for word in block.text.split()]
