@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm import arrays
-from wattledger.llm.frames import workspace
+from wattledger.llm.frames import sample_by_hash, workspace
 
 BUCKETS = 2**14
 MAX_LABELLED = 100_000
@@ -155,13 +155,13 @@ def _label_sample(labels: DataFrame, id_column: str, label_column: str, size: in
     known = labels.select(id_column, F.col(label_column).cast("boolean")).toDF("id", "is_good")
     verdicts = known.dropna().groupBy("id").agg(F.bool_and("is_good").alias("is_good"))
     is_target = F.col("is_good") & (F.pmod(F.hash("id"), _HELD_OUT_ONE_IN) > 0)
-    return verdicts.orderBy(F.xxhash64("id")).limit(size).withColumn("is_target", is_target)
+    return sample_by_hash(verdicts, size, verdicts.count()).withColumn("is_target", is_target)
 
 
 def _count_good(weighed: DataFrame) -> int:
     """How many rows weigh as much as good ones do, judged on labels outside the target model."""
-    held_out = weighed.where("NOT is_target").select("log_weight", "is_good").dropna().toArrow()
-    weights, is_good = (column.to_numpy() for column in held_out.columns)
+    held_out = weighed.where("NOT is_target").groupBy("id", "is_good").max("log_weight").dropna()
+    _, is_good, weights = (column.to_numpy() for column in held_out.toArrow().columns)
     cutoff = best_cutoff(weights, is_good, cost_of_losing_good=_HELD_OUT_ONE_IN)
     return weighed.where(F.col("log_weight") >= cutoff).count()
 
@@ -200,7 +200,7 @@ def resample_by_quality(
                 "sample_key", key
             )
 
-        weighed = stage(with_keys(texts, "id", "text").drop("id", "text"))
+        weighed = stage(with_keys(texts, "id", "text").drop("text"))
         least_key = kth_largest(weighed, "sample_key", _count_good(weighed) if k is None else k)
 
     kept = F.coalesce(F.col("sample_key") >= least_key, F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.frames import let, or_empty
+from wattledger.llm.frames import let, or_empty, sample_by_hash
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.scratch import checkpoint
 
@@ -190,9 +190,9 @@ def train_url_model(
     if blocked in (0, total):
         return UrlModel(statistics, f"{rate}D")
 
-    shuffled = labelled.distinct().orderBy(F.xxhash64("url"))
     allowed_sample, blocked_sample = (
-        shuffled.where(F.col("label") == value).limit(max_training_urls // 2) for value in (0, 1)
+        sample_by_hash(labelled.where(F.col("label") == value), max_training_urls // 2, count)
+        for value, count in enumerate([total - blocked, blocked])
     )
     examples = _with_features(allowed_sample.union(blocked_sample), statistics)
     examples = checkpoint(examples.select("label", array_to_vector("features").alias("features")))
