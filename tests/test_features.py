@@ -76,6 +76,8 @@ def test_a_saved_model_scores_as_the_fitted_one_despite_odd_categories(frames, l
     misspelt = [r | {"tariff_code": f"t{n % 40}"} for n, r in enumerate(history("m1", 200))]
     examples = features.training_examples(frames.silver(misspelt))
     model = forecaster.fit_forecaster(examples, forecaster.BoostedTrees(trees=2))
+    inputs = model.transform(examples).schema["features"].metadata["ml_attr"]["attrs"]
+    assert [len(category["vals"]) for category in inputs["nominal"]] == [41, 2]
     path = forecast.save_model(model, str(tmp_path), NOW)
     assert "/20250310T080000Z-" in path
 
@@ -95,6 +97,15 @@ def test_a_saved_model_scores_as_the_fitted_one_despite_odd_categories(frames, l
     assert forecasted == [("v0", -1.0), ("v1", fitted)]
 
 
+def test_ridge_learns_from_every_row_even_with_infinite_inputs(frames):
+    readings = history("m1", 120)
+    readings[100]["voltage_v"] = math.inf
+    examples = features.training_examples(frames.silver(readings))
+    fitted = forecaster.fit_forecaster(examples, forecaster.Ridge()).stages[-1]
+    assert fitted.summary.numInstances == examples.count() == 23
+    assert all(map(math.isfinite, fitted.coefficients))
+
+
 def test_forecasts_are_finite_and_never_negative(frames):
     values = [-1.0, 2.5, math.inf, math.nan]
     silver = frames.silver(reading(slot=n, demand_kw=kwh) for n, kwh in enumerate(values))
