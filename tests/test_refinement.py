@@ -5,9 +5,11 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import MINUTE, NOW, at, body, landed, reading
+from tests.builders import MINUTE, NOW, at, body, landed, meter_read, reading
 from tests.compare import physical_plan, rows
-from wattledger.operators import audit, dimensions, refinement, usage
+from wattledger.operators import audit, dimensions, publishing, refinement, usage
+from wattledger.operators.messages import decode_messages
+from wattledger.sources import tables
 
 BLANK = "INVALID_JSON_OR_SCHEMA; MISSING_REQUIRED_FIELD"
 MISSING = "MISSING_REQUIRED_FIELD"
@@ -42,12 +44,39 @@ def test_a_member_of_the_wrong_kind_spoils_only_its_own_field(frames):
         ("event_ts_utc", "2025-02-30T00:00:00Z", None),
         ("event_ts_utc", "12:00:00", None),
         ("event_ts_utc", "", None),
+        ("event_ts_utc", 10_000_000_000_000, None),
+        ("event_ts_utc", "20250309T160000Z", at(160)),
+        ("event_ts_utc", "20250309T1700+01", at(160)),
+        ("event_ts_utc", "2025-03-0916:00", None),
+        ("event_ts_utc", "2025-03-09T16:00+25:00", None),
+        ("demand_kw", "Infinity", None),
+        ("demand_kw", "NaN", None),
+        ("demand_kw", -math.inf, -math.inf),
     ]
     parsed = refinement.parse_payloads(frames.bodies(body(**{f: v}) for f, v, _ in cases))
     for (field, sent, expected), row in zip(cases, in_offset_order(parsed), strict=True):
         assert (row[field], row["meter_id"], row["feeder_id"]) == (expected, "m1", "f1"), sent
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(frames):
+    text = body(feeder_id='say "1.50" \\ -2.50').replace('"1.0"', "1.10").replace('"2.0"', "2.00")
+    checked = refinement.validate_readings(frames.bodies([text]))
+    assert rows(
+        checked, "firmware_version", "schema_version", "feeder_id", "validation_reason"
+    ) == [
+        ("1.10", "2.00", 'say "1.50" \\ -2.50', "UNSUPPORTED_SCHEMA_VERSION")
+    ]
+
+
+def test_published_values_that_are_not_finite_survive_the_round_trip(frames):
+    sent = meter_read(1, voltage_v=math.nan, current_a=math.inf, firmware_version="NaN")
+    events = publishing.reading_events(frames.of(tables.READ_COLUMNS, [sent]))
+    landed_text = decode_messages(publishing.encode_messages(events, "meter_id", "event"))
+    parsed = refinement.parse_payloads(landed_text.select("raw_value")).first()
+    assert math.isnan(parsed.voltage_v)
+    assert (parsed.current_a, parsed.firmware_version) == (math.inf, "NaN")
+
+
 @pytest.mark.parametrize("fields", [refinement.ALL_FIELDS, ()], ids=["whole event", "verdict only"])
 def test_each_rule_and_its_limits(frames, fields):
     optional = ("schema_version", "event_type", "interval_minutes", "interval_end_utc")

@@ -1,8 +1,11 @@
 """The wire format: UTF-8 text or compact JSON, carried as unbroken base64."""
 
+import math
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import BinaryType, DataType, DoubleType, StringType, StructType
 
 from wattledger.event import ddl
 
@@ -15,10 +18,18 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
-# ISO 8601 as producers normally write it, and in all the forms that are accepted. Spark's default
-# parser is not used because it would take a bare "12:00" and give it today's date.
+# ISO 8601 as producers normally write it, and the parts of its extended and basic forms. Spark's
+# default parser is not used because it would take a bare "12:00" and give it today's date.
 _USUAL_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-_ANY_TIME = "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]"
+_ANY_TIME = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d{1,6})\d*)?)?)?"
+    r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?)?\z"
+)
+# A time from 2000 to 2099, in epoch seconds. Any other may stem from a number that overflowed.
+_USUAL_SECONDS = (946_684_800, 4_102_444_799)
+# The next number of a JSON text that is not inside a string, and what comes before it.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*)'
 
 
 def to_base64(value: Column) -> Column:
@@ -47,6 +58,12 @@ def message_body(value: Column, data_type: DataType) -> Column:
         body = value
     elif isinstance(data_type, StructType):
         body = F.to_json(value, _WRITE_OPTIONS)
+        numbers = [field.name for field in data_type if field.dataType == DoubleType()]
+        if numbers:
+            # to_json quotes NaN and infinities, and a reader would take them for text.
+            quoted = f'("(?:{"|".join(map(re.escape, numbers))})":)"(NaN|-?Infinity)"'
+            is_odd = F.array_max(F.array(*[F.abs(value[name]) for name in numbers])) >= math.inf
+            body = F.when(is_odd, F.regexp_replace(body, quoted, "$1$2")).otherwise(body)
     else:
         # to_json takes no bare scalar, so the value is written in a list and cut out of it.
         listed = F.to_json(F.array(value), _WRITE_OPTIONS)
@@ -59,30 +76,77 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
 
 
-def read_members(text: Column, columns: dict[str, str], time_format: str = _ANY_TIME) -> Column:
-    """A struct of the named members of a JSON object, plus `MISFIT`."""
+def _from_json(text: str, columns: dict[str, str]) -> str:
     options = {
         "timeZone": "UTC",
-        "timestampFormat": time_format,
+        "timestampFormat": _USUAL_TIME.replace("'", r"\'"),
         "enableDateTimeParsingFallback": "false",
         "columnNameOfCorruptRecord": MISFIT,
     }
-    return F.from_json(text, ddl(columns | {MISFIT: "string"}), options)
-
-
-def parse_object(text: Column, columns: dict[str, str]) -> Column:
-    """A list of one struct with the named members, all null unless `text` is a JSON object.
+    listed = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    return f"from_json({text}, '{ddl(columns | {MISFIT: 'string'})}', map({listed}))"
+
+
+def read_members(text: str, columns: dict[str, str]) -> Column:
+    """A struct of the named members of the JSON object in the column `text`, plus `MISFIT`."""
+    return F.expr(_from_json(text, columns))
+
+
+def _may_be_misread(name: str, sql_type: str, text: str) -> str:
+    """SQL for whether from_json may have been too generous with a member of the struct `first`."""
+    value = f"first.{name}"
+    if sql_type == "double":
+        return f"abs({value}) >= double('inf')"
+    if sql_type == "timestamp":
+        return f"unix_seconds({value}) NOT BETWEEN {_USUAL_SECONDS[0]} AND {_USUAL_SECONDS[1]}"
+    if sql_type == "string":
+        # from_json respells a fraction that stands where text should, always with a point.
+        is_quoted = " OR ".join(f"contains({text}, '\"{name}\":{gap}\"')" for gap in ("", " "))
+        return f"contains({value}, '.') AND NOT ({is_quoted})"
+    return "false"
+
+
+def _reread(name: str, sql_type: str, text: str) -> str:
+    """SQL for a member, given its `first` reading and its `spelled` text."""
+    value, spelled = f"first.{name}", f"spelled.{name}"
+    if sql_type == "double":
+        is_bare = rf"""{text} RLIKE r'"{name}"\s*:\s*[^"\s]'"""
+        return f"IF(abs({value}) < double('inf') OR {is_bare}, {value}, NULL)"
+    if sql_type == "string":
+        return f"IF(left({value}, 1) IN ('{{', '['), {value}, {spelled})"
+    if sql_type != "timestamp":
+        return value
+    parts = f"regexp_replace({spelled}, r'{_ANY_TIME}', '$1 $2 $3 0$4 0$5 0$6.$7 $8')"
+    numbers = ", ".join(f"int(part[{place}])" for place in range(5))
+    time = f"try_make_timestamp({numbers}, part[5]::DECIMAL(8, 6), IF(part[6] = '', 'Z', part[6]))"
+    return f"""CASE
+        WHEN {value} IS NOT NULL AND {spelled} RLIKE '^-?[0-9]+$'
+            THEN timestamp_micros(try_multiply(try_cast({spelled} AS BIGINT), 1000000))
+        WHEN {spelled} RLIKE r'{_ANY_TIME}'
+            THEN transform(array(split({parts}, ' ')), part -> {time})[0]
+        ELSE {value} END"""
+
+
+def parse_object(text: str, columns: dict[str, str]) -> Column:
+    """A list of one struct with the named members, all null unless the column holds an object.
 
     A member of the wrong kind becomes null on its own. The result is meant for `inline`: Catalyst
     cannot push a filter through a generator, so a body is parsed once however many conditions
     later read its fields.
     """
-    # Only the rare body that does not fit is read again. It may spell a time unusually, or it
-    # may be broken, in which case from_json can still return the part before the break.
-    second_look = F.when(F.json_object_keys(text).isNotNull(), read_members(text, columns))
-    return F.transform(
-        F.array(read_members(text, columns, _USUAL_TIME)),
-        lambda members: F.when(members[MISFIT].isNull(), members).otherwise(second_look),
+    doubts = " OR ".join(f"({_may_be_misread(*member, text)})" for member in columns.items())
+    members = ", ".join(f"'{name}', {_reread(name, kind, text)}" for name, kind in columns.items())
+    # Only the rare body in doubt is read again, with its numbers quoted so that they keep their
+    # spelling. Any value fits a string, so a misfit in that reading means that the body is broken.
+    quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
+    spelled = _from_json(quoted, dict.fromkeys(columns, "string"))
+    second_look = f"""transform(array({spelled}), spelled -> IF(
+        spelled.{MISFIT} IS NULL
+            AND (first.{MISFIT} IS NULL OR json_object_keys({text}) IS NOT NULL),
+        named_struct({members}, '{MISFIT}', first.{MISFIT}), NULL))[0]"""
+    return F.expr(
+        f"""transform(array({_from_json(text, columns)}),
+            first -> IF(first.{MISFIT} IS NOT NULL OR {doubts}, {second_look}, first))"""
     )
 
 

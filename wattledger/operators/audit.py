@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattledger.event import FIELDS, INTERVAL_MINUTES, POSITION
 from wattledger.functions import codec, metering, utc
-from wattledger.operators import joins, refinement
+from wattledger.operators import joins, refinement, usage
 from wattledger.operators.ordered import OrderedGroups, top_per_group
 from wattledger.operators.refinement import is_valid
 from wattledger.scratch import checkpoint
@@ -63,7 +63,7 @@ def contract_audit(bronze: DataFrame) -> DataFrame:
     """
     names = [field.name for field in FIELDS]
     # Any JSON value fits a variant, so a misfit here means that the body itself is unusable.
-    body = codec.read_members(F.col("raw_value"), dict.fromkeys(names, "variant"))
+    body = codec.read_members("raw_value", dict.fromkeys(names, "variant"))
     is_object = F.col("body").isNotNull() & F.col("body")[codec.MISFIT].isNull()
     members = F.when(is_object, F.array(*[f"body.{name}" for name in names]))
     # Each object becomes a row per field, at its `place`; the body itself takes the last place.
@@ -214,7 +214,8 @@ def forecast_lineage(predictions: DataFrame, silver: DataFrame) -> DataFrame:
     """
     case = ["meter_id", "interval_start_utc"]
     sources = (
-        silver.where(metering.is_eligible())
+        usage.readings_during(silver, predictions, INTERVAL_MINUTES)
+        .where(metering.is_eligible())
         .withColumn("interval_start_utc", utc.add_minutes("interval_start_utc", INTERVAL_MINUTES))
         .select(*case, "event_id", *POSITION, "ingested_at")
     )

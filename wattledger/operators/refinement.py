@@ -36,7 +36,7 @@ RULE_FIELDS = (
 def parse_payloads(bronze: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """Add the event's `fields`, read from `raw_value`. What cannot be read is null."""
     columns = {name: sql_type for name, sql_type in EVENT_COLUMNS.items() if name in fields}
-    parsed = F.inline_outer(codec.parse_object(F.col("raw_value"), columns))
+    parsed = F.inline_outer(codec.parse_object("raw_value", columns))
     return bronze.select("*", parsed).drop(codec.MISFIT)
 
 

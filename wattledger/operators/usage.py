@@ -30,6 +30,19 @@ def kwh_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("consumption_kwh"))), F.lit(0.0))
 
 
+def readings_during(readings: DataFrame, others: DataFrame, minutes_before: int = 0) -> DataFrame:
+    """The readings in the span of the interval starts of `others`, begun `minutes_before` earlier.
+
+    The span is measured first and applied as literals, so it prunes dates and Parquet row groups.
+    """
+    micros = F.unix_micros("interval_start_utc")
+    span = others.agg(F.min(micros), F.max(micros)).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
+    first = utc.add_minutes(first, -minutes_before)
+    is_on_date = F.col("reading_date").between(utc.date_of(first), utc.date_of(last))
+    return readings.where(is_on_date & F.col("interval_start_utc").between(first, last))
+
+
 def _usage_figures() -> list[Column]:
     return [
         F.sum("consumption_kwh").alias("consumption_kwh"),
