@@ -134,7 +134,11 @@ def _contents(rng: random.Random) -> dict[str, list[dict]]:
 
 def write_snapshot(folder: Path, seed: int | None) -> str:
     """Write a snapshot drawn from `seed`, or one whose tables are all empty."""
-    contents = {} if seed is None else _contents(random.Random(seed))
+    return write_tables(folder, {} if seed is None else _contents(random.Random(seed)))
+
+
+def write_tables(folder: Path, contents: dict[str, list[dict]]) -> str:
+    """Write a snapshot with these rows; the tables not named are empty."""
     for name, columns in ({name: spec.columns for spec, name in EXPORTS.items()} | FEEDS).items():
         exported = {column: kind for column, kind in columns.items() if column not in _DERIVED}
         make.write_parquet(folder / f"{name}.parquet", exported, contents.get(name, []))
