@@ -45,6 +45,11 @@ def rows(result, *columns: str) -> list[tuple]:
     return sorted(listed, key=lambda row: [(value is not None, value) for value in row])
 
 
+def files(table, partitions=None) -> set[str]:
+    """The files that hold a table's rows."""
+    return {name for (name,) in rows(table.read(partitions).selectExpr("input_file_name()"))}
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

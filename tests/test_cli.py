@@ -27,6 +27,8 @@ def log(command, tmp_path):
 def test_from_reads_to_indicators_and_back_to_nothing(command, lake, log, tmp_path, capsys):
     command("alerts", "--log", log)
     assert "CONSUMER_STALLED" in capsys.readouterr().out
+    command("alerts", "--log", log, "--output", tmp_path / "alerts")
+    assert ("CONSUMER_STALLED",) in rows(lake.spark.read.parquet(str(tmp_path / "alerts")), "alert")
     command("ingest", "--log", log, "--drain")
     command("alerts", "--log", log)
     assert "CONSUMER_STALLED" not in capsys.readouterr().out
@@ -43,6 +45,11 @@ def test_from_reads_to_indicators_and_back_to_nothing(command, lake, log, tmp_pa
     command("dashboard", "--at", at(120).isoformat())
     assert "|RESIDENTIAL|1|2.0|4.0|" in capsys.readouterr().out.replace(" ", "")
 
+    command("promote", "--models", tmp_path / "models", "--trees", 1, "--version", "second")
+    command("pin", "--version", "second")
+    command("models")
+    assert "|true|true|" in capsys.readouterr().out.replace(" ", "")
+
     with pytest.raises(SystemExit):
         command("reset")
     command("reset", "--yes")

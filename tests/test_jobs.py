@@ -1,13 +1,15 @@
 """Ingest, refinement and scheduled operation, with reruns and stops along the way."""
 
+import itertools
 from datetime import timedelta
 
 import pytest
 
 from tests.builders import MINUTE, NOW, at, body, commit, held, landed, message, meter_read, reading
-from tests.compare import assert_same, rows
-from wattledger.jobs import ingest, operation, publish, refine
-from wattledger.operators import usage
+from tests.compare import assert_same, files, physical_plan, rows
+from wattledger.jobs import forecast, ingest, operation, publish, refine, registry
+from wattledger.models.forecaster import BoostedTrees
+from wattledger.operators import dimensions, offsets, usage
 from wattledger.sources import tables
 from wattledger.sources.message_log import MessageLog
 from wattledger.sources.table import Table
@@ -17,15 +19,18 @@ SMALL_RUNS = ingest.Consumer(batch_size=2, batches_per_run=2)
 
 def stop_before_writing(monkeypatch, spec):
     """Make the next write to one table fail, as if the job had been killed there."""
-    insert = Table._insert
 
-    def stopping(table, *arguments, **options):
-        if table.spec == spec:
-            monkeypatch.undo()
-            raise InterruptedError
-        insert(table, *arguments, **options)
+    def stopping(write):
+        def stop_or_write(table, *arguments):
+            if table.spec == spec:
+                monkeypatch.undo()
+                raise InterruptedError
+            return write(table, *arguments)
 
-    monkeypatch.setattr(Table, "_insert", stopping)
+        return stop_or_write
+
+    for step in ("_insert", "_note"):
+        monkeypatch.setattr(Table, step, stopping(getattr(Table, step)))
 
 
 def offsets_in(lake, spec, column):
@@ -62,6 +67,16 @@ def test_a_run_is_capped_and_a_stop_before_the_commit_doubles_nothing(frames, la
     assert offsets_in(lake, tables.CHECKPOINTS, "last_offset") == [8, 10, 99]
 
 
+def test_saved_offsets_reach_the_scan_of_the_log(frames):
+    log = frames.messages(
+        message(n, "text", partition) for n in (5, 50, 500) for partition in "012"
+    )
+    saved = frames.table(tables.CHECKPOINTS, [commit(5, "0"), commit(50, "1")])
+    recent = offsets.near_or_beyond(log, offsets.resume_points(saved, "bronze_loader"))
+    assert all(f"GreaterThan(stream_offset,{bound})" in physical_plan(recent) for bound in (5, 50))
+    assert rows(recent.groupBy("stream_partition").count()) == [("0", 2), ("1", 1), ("2", 3)]
+
+
 def test_nothing_is_committed_if_bronze_was_not_written(frames, lake, monkeypatch):
     stop_before_writing(monkeypatch, tables.BRONZE)
     with pytest.raises(InterruptedError):
@@ -100,7 +115,7 @@ def used_lake(frames, lake):
     """Stored readings on three days, and a landed correction that empties the first of them."""
     stored = [reading(slot=-1, device_events=["A"]), reading(slot=5), reading("m2", 96)]
     lake.table(tables.SILVER).append(frames.silver(stored))
-    refine.refresh_gold(lake, lake.read(tables.SILVER), at(100))
+    refine.rebuild_summaries(lake, at(100))
     correction = body(slot=0, event_id="m1@-1", consumption_kwh=7, device_events=["B"])
     lake.table(tables.BRONZE).append(frames.bodies([correction, "not an event"]))
     return lake
@@ -116,7 +131,17 @@ def assert_refined(lake):
     assert rows(lake.read(tables.QUARANTINE), "raw_value", "quarantined_at") == [
         ("not an event", NOW)
     ]
-    assert rows(lake.read(tables.DEVICE_EVENTS), "device_event_type") == [("B",)]
+    assert rows(lake.read(tables.DEVICE_EVENTS), "device_event_type") == [("A",), ("B",)]
+    assert_summaries_equal_a_rebuild(lake)
+
+
+def assert_summaries_equal_a_rebuild(lake):
+    silver = lake.read(tables.SILVER)
+    for spec, build in [
+        (tables.DEVICES, dimensions.device_dimension),
+        (tables.SERVICE_POINTS, dimensions.service_point_dimension),
+    ]:
+        assert_same(lake.read(spec).drop("updated_at"), build(silver, NOW).drop("updated_at"))
     intervals = usage.interval_usage(silver)
     assert_same(lake.read(tables.INTERVAL_USAGE).drop("refreshed_at"), intervals)
     assert_same(lake.read(tables.DAILY_USAGE).drop("refreshed_at"), usage.daily_usage(intervals))
@@ -135,6 +160,7 @@ def test_refinement_recovers_from_a_stop(used_lake, monkeypatch, spec):
 
 @pytest.mark.parametrize("spec", [tables.SILVER, tables.DAILY_USAGE], ids=lambda spec: spec.name)
 def test_an_increment_recovers_and_leaves_other_dates_alone(used_lake, monkeypatch, spec):
+    refine.record_device_events(used_lake, used_lake.read(tables.SILVER))
     bronze = used_lake.read(tables.BRONZE)
     stop_before_writing(monkeypatch, spec)
     with pytest.raises(InterruptedError):
@@ -147,6 +173,21 @@ def test_an_increment_recovers_and_leaves_other_dates_alone(used_lake, monkeypat
     ]
 
 
+def test_new_readings_are_appended_to_gold_and_corrections_reach_the_dimensions(frames, lake):
+    def refine_bodies(*texts, offsets=itertools.count()):
+        refine.refine_increment(lake, frames.bronze(map(landed, offsets, texts)), NOW)
+
+    refine_bodies(body(slot=1), body("m2", 1, event_id="z"))
+    before = {spec: files(lake.table(spec)) for spec in (tables.SILVER, tables.INTERVAL_USAGE)}
+    refine_bodies(body(slot=0), body(slot=2, firmware_version="2.0"))
+    assert all(stored < files(lake.table(spec)) for spec, stored in before.items())
+
+    refine_bodies(body("m2", 1, event_id="a second event", firmware_version="9"))
+    assert_summaries_equal_a_rebuild(lake)
+    refine_bodies(body(slot=2, firmware_version=None))
+    assert_summaries_equal_a_rebuild(lake)
+
+
 def test_a_start_in_epoch_milliseconds_can_be_stored_and_corrected(frames, lake):
     mistaken = body(interval_start_utc=int(at(0).timestamp()) * 1_000, interval_end_utc=None)
     for offset, text in enumerate([mistaken, body()]):
@@ -175,26 +216,101 @@ def test_replay_does_not_undo_a_later_correction(frames, lake):
     assert lake.read(tables.QUARANTINE).count() == 5
 
 
-def test_operation_keeps_its_cadences_through_a_stop(spark, frames, lake, monkeypatch, tmp_path):
-    reads = [meter_read(1), meter_read(2, time=NOW + 15 * MINUTE)]
+@pytest.fixture
+def operate(spark, frames, lake, tmp_path):
+    """Run the jobs that are due some minutes after `NOW`, in a new `Operation` each time."""
     log = MessageLog(spark, str(tmp_path / "log"), headers=publish.READING_HEADERS)
+    folders = str(tmp_path / "models"), str(tmp_path / "refined")
+
+    def run_due(minutes, reads, **settings):
+        site = operation.Operation(
+            lake, frames.of(tables.READ_COLUMNS, reads), log, *folders, **settings
+        )
+        return site.run_due(NOW + timedelta(minutes=minutes))
+
+    return run_due
+
+
+def test_operation_drains_refines_and_reports_everything_through_a_stop(
+    frames, lake, operate, monkeypatch
+):
+    reads = [meter_read(n, time=NOW - 15 * n * MINUTE) for n in (-1, 0, 1, 2, 3, 200)]
 
     def run_due(minutes):
-        waiting = frames.of(tables.READ_COLUMNS, reads)
-        site = operation.Operation(lake, waiting, log, str(tmp_path / "models"))
-        outcomes = site.run_due(NOW + timedelta(minutes=minutes))
+        outcomes = operate(minutes, reads, consumer=SMALL_RUNS, late_after_hours=48)
         assert all(outcomes.pop(job).startswith("postponed") for job in ("train", "score"))
-        return outcomes
+        return list(outcomes.values())
 
     stop_before_writing(monkeypatch, tables.JOB_RUNS)
     with pytest.raises(InterruptedError):
         run_due(0)
-    assert run_due(0) == {
-        "publish": "0 messages",
-        "ingest": "1 messages",
-        "refine": "all dates",
-        "dimensions": "1 devices",
-    }
-    assert run_due(1) == {}
-    assert run_due(15) == {"publish": "1 messages", "ingest": "1 messages", "refine": "1 dates"}
-    assert rows(lake.read(tables.DAILY_USAGE), "total_kwh", "interval_count") == [(2.0, 2)]
+    assert run_due(0) == ["0 messages", "5 messages", "1 dates", "refreshed"]
+    assert run_due(1) == []
+    stamped_earlier = landed(1, body("m2", 200), partition="other", time=NOW - MINUTE)
+    lake.table(tables.BRONZE).append(frames.bronze([stamped_earlier]))
+    assert run_due(15) == ["1 messages", "1 messages", "1 dates", "refreshed"]
+
+    assert rows(lake.read(tables.DAILY_USAGE), "total_kwh", "interval_count") == [
+        (1.0, 1), (5.0, 5)
+    ]
+    assert rows(lake.read(tables.QUARANTINE), "validation_reason") == [("LATE_ARRIVAL",)]
+    assert dict(rows(lake.read(tables.LAYER_KPIS), "kpi", "value"))["Validated readings"] == "6"
+    assert rows(lake.read(tables.DASHBOARD_SEGMENTS)) == [("RESIDENTIAL", 1, 1.0, 4.0)]
+    assert rows(lake.read(tables.DASHBOARD_CATEGORIES), "events") == [(7,)]
+    assert all(
+        text == copy for text, copy in rows(lake.read(tables.BRONZE), "raw_value", "payload_json")
+    )
+    assert_summaries_equal_a_rebuild(lake)
+    scheduled = files(lake.table(tables.SILVER))
+    refine.refine(lake, NOW, late_after_hours=48)
+    assert files(lake.table(tables.SILVER)) == scheduled
+
+
+def test_only_a_better_model_is_approved_unless_one_is_pinned(frames, lake, operate, tmp_path):
+    def series(meter, slots):
+        return [reading(meter, slot, consumption_kwh=float(slot % 4)) for slot in slots]
+
+    def approved():
+        return rows(lake.read(tables.MODEL_REGISTRY).where("is_approved"), "model_version")
+
+    silver, predictions = lake.table(tables.SILVER), lake.table(tables.PREDICTIONS)
+    silver.append(frames.silver(series("m1", range(140)) + series("silent", range(100))))
+    stump, tree = (
+        forecast.train(lake, str(tmp_path), NOW, BoostedTrees(1, depth)) for depth in (1, 3)
+    )
+    assert lake.read(tables.FEATURES).toArrow().shape == (46, 17)
+    for version, run, winner in [("v1", stump, "v1"), ("v2", tree, "v2"), ("v3", tree, "v2")]:
+        registry.register(lake, run, version, NOW)
+        assert approved() == [(winner,)]
+    with pytest.raises(ValueError, match="not registered"):
+        registry.pin(lake, "v9")
+
+    registry.pin(lake, "v1")
+    assert operate(0, [], learner=BoostedTrees(1, 3))["score"] == "2 meters as v1"
+    registry.unpin(lake)
+    assert approved() == [("v1",)]
+
+    before = files(predictions)
+    silver.append(frames.silver(series("m1", [140])))
+    registry.score_approved(lake, NOW + MINUTE, only_changes=True)
+    assert before < files(predictions)
+    assert rows(predictions.read(), "meter_id", "scored_at") == [
+        ("m1", NOW), ("m1", NOW + MINUTE), ("silent", NOW)
+    ]
+
+
+def test_a_cycle_stopped_in_each_stage_ends_as_an_unbroken_one(frames, lake, monkeypatch, tmp_path):
+    lake.table(tables.SILVER).append(frames.silver(reading(slot=slot) for slot in range(110)))
+    model_path = forecast.train(lake, str(tmp_path), NOW, BoostedTrees(1, 1)).model_path
+    log = frames.messages([message(1, body(slot=110)), message(2, "not an event")])
+
+    for spec in (tables.CHECKPOINTS, tables.SILVER, tables.PREDICTIONS, tables.LAYER_KPIS):
+        stop_before_writing(monkeypatch, spec)
+        with pytest.raises(InterruptedError):
+            operation.run_cycle(lake, log, ingest.Consumer(), model_path, "v1", NOW)
+    operation.run_cycle(lake, log, ingest.Consumer(), model_path, "v1", NOW)
+
+    indicators = dict(rows(lake.read(tables.LAYER_KPIS), "kpi", "value"))
+    counts = [indicators[name] for name in ("Events received", "Validated readings", "Predictions")]
+    assert counts == ["2", "111", "1"]
+    assert rows(lake.read(tables.PREDICTIONS)) == [("v1", "m1", at(111), 1.0, NOW)]

@@ -1,5 +1,6 @@
 """The catalog, merges on Parquet, and surviving a stop in the middle of a write."""
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,16 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOW, at, commit, landed, prediction, reading
-from tests.compare import physical_plan, rows
+from tests.compare import files, physical_plan, rows
 from wattledger import scratch
 from wattledger.operators import dashboards, dimensions, joins
 from wattledger.sources import tables
 from wattledger.sources.lakehouse import Lakehouse
 from wattledger.sources.table import Table
-
-
-def files(table, partitions=None):
-    return {name for (name,) in rows(table.read(partitions).select(F.input_file_name()))}
+from wattledger.streaming.batches import HandlerJob, Progress
 
 
 @pytest.mark.parametrize("namespace", ["", "1st", "a.b", "a b", "a;DROP TABLE b", "a\n", "zähler"])
@@ -54,14 +52,16 @@ def test_a_mounted_table_cannot_be_written(spark, frames):
 
 def test_insert_missing_keeps_stored_rows_and_reads_only_nearby_ones(frames, lake):
     bronze = lake.table(tables.BRONZE)
-    bronze.append(frames.bronze([landed(9, "first"), landed(9, "other", partition="1")]))
-    batch = frames.bronze([landed(9, "again"), landed(10, "new"), landed(10, "new")])
+    far = [landed(50, "other"), landed(99, "other", partition="1")]
+    bronze.append(frames.bronze([landed(99, "first"), *far]))
+    new = [landed(100, "new"), landed(100, "new"), landed(7_000, "new", partition="1")]
+    batch = frames.bronze([landed(99, "again"), *new])
     for _ in range(2):
         bronze.insert_missing(batch)
-    assert rows(bronze.read(), "raw_value") == [("first",), ("new",), ("other",)]
+    assert rows(bronze.read(), "raw_value") == [("first",), *[("new",)] * 2, *[("other",)] * 2]
     nearby = bronze.read_near(batch, bronze.spec.keys)
-    assert "GreaterThanOrEqual(stream_offset,10)" in physical_plan(nearby)
-    assert rows(nearby, "raw_value") == [("first",), ("new",)]
+    assert "GreaterThanOrEqual(stream_offset,100)" in physical_plan(nearby)
+    assert rows(nearby, "raw_value") == [("first",), ("new",), ("new",)]
 
 
 def test_upsert_moves_rows_and_rewrites_only_touched_dates(frames, lake):
@@ -79,6 +79,24 @@ def test_upsert_moves_rows_and_rewrites_only_touched_dates(frames, lake):
     assert files(silver, ["2025-03-09"]) == untouched
 
 
+def test_a_corrected_day_is_written_once_and_a_repeated_merge_writes_nothing(frames, lake):
+    silver = lake.table(tables.SILVER)
+    silver.append(frames.silver([reading(slot=0), reading(slot=96)]))
+    (outdated,), growing = files(silver, ["2025-03-08"]), files(silver, ["2025-03-09"])
+    batch = frames.silver(
+        [reading(slot=0, voltage_v=math.nan, device_events=None), reading(slot=97)]
+    )
+    with silver.upserting(batch) as merge:
+        written = set(merge.rows.inputFiles())
+    assert files(silver, ["2025-03-08"]) <= written - {outdated}
+    assert not Path(outdated.removeprefix("file://")).exists()
+    assert growing < files(silver, ["2025-03-09"])
+
+    before = files(silver)
+    silver.upsert(batch)
+    assert files(silver) == before
+
+
 def test_new_keys_are_appended_and_older_versions_ignored(frames, lake):
     silver = lake.table(tables.SILVER)
     silver.upsert(frames.silver([reading(ingested_at=NOW)]))
@@ -90,11 +108,12 @@ def test_new_keys_are_appended_and_older_versions_ignored(frames, lake):
 
 
 def test_any_label_can_be_a_partition(frames, lake):
-    labels = ["007", "V1", "a/b=c%", "it's", "v1", "β 2"]
+    labels = ["", "${env:HOME}", "007", "V1", "a/b=c%", "it's \\n", "v1", "β 2"]
     table = lake.table(tables.PREDICTIONS)
-    for kwh in (1.0, 2.0):
-        table.upsert(frames.table(table.spec, [prediction(v, "m1", 0, kwh) for v in labels]))
-    assert rows(table.read(), "model_version", "prediction_kwh") == [(v, 2.0) for v in labels]
+    for slot, kwh in [(0, 1.0), (0, 2.0), (1, 3.0)]:
+        table.upsert(frames.table(table.spec, [prediction(v, v, slot, kwh) for v in labels]))
+    stored = rows(table.read(), "model_version", "meter_id", "prediction_kwh")
+    assert stored == [(v, v, kwh) for v in labels for kwh in (2.0, 3.0)]
     table.replace(frames.table(table.spec, [prediction("v1", "m1", 0, 3.0)]))
     assert table.partitions() == {"v1"}
 
@@ -106,21 +125,25 @@ def test_replacing_a_table_replaces_an_outdated_schema(spark, frames, lake):
     assert spark.table(table.name).columns == ["layer", "kpi", "value"]
 
 
+@pytest.mark.parametrize("step", ["_note", "_clear", "_adopt"])
 @pytest.mark.parametrize("spec", [tables.SILVER, tables.DEVICES], ids=lambda spec: spec.name)
-def test_a_stop_that_empties_the_table_loses_no_row(spark, frames, lake, monkeypatch, spec):
+def test_a_stop_after_any_step_of_a_switch_loses_no_row(frames, lake, monkeypatch, spec, step):
     def content(*meters, firmware):
         silver = frames.silver(reading(meter, firmware_version=firmware) for meter in meters)
         return silver if spec == tables.SILVER else dimensions.device_dimension(silver, NOW)
 
-    def lose_old_files_and_stop(table, *_):
-        spark.sql(f"TRUNCATE TABLE {table.name}")
+    def take_step_and_stop(*arguments, take_step=getattr(Table, step)):
+        take_step(*arguments)
         raise InterruptedError
 
     table = lake.table(spec)
     table.append(content("kept", "updated", firmware="old"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_overwrite", lose_old_files_and_stop)
+        patch.setattr(Table, step, take_step_and_stop)
         table.upsert(content("updated", firmware="new"))
+    assert rows(lake.read(spec), "meter_id", "firmware_version") == [
+        ("kept", "old"), ("updated", "new")
+    ]
 
     lake.table(spec).upsert(content("added", firmware="new"))
     stored = rows(lake.read(spec), "meter_id", "firmware_version")
@@ -182,3 +205,18 @@ def test_compaction_keeps_the_rows_in_fewer_files(frames, lake):
         log.compact([])
     log.compact()
     assert (rows(log.read()), len(files(log))) == (before, 1)
+
+
+def test_compaction_spares_compact_partitions_and_a_stream_follows_it(frames, lake, tmp_path):
+    bronze, seen = lake.table(tables.BRONZE), set()
+    bronze.append(frames.bronze([landed(1, "alone", partition="1")]))
+    for offset in range(4):
+        bronze.append(frames.bronze([landed(offset, None, partition="a+b/c")]))
+    alone, size = files(bronze, ["1"]), bronze.file_sizes(["a+b/c"]).first().bytes
+    bronze.compact(file_bytes=size // 2 + 1)
+    assert (files(bronze, ["1"]), len(files(bronze, ["a+b/c"])) <= 2) == (alone, True)
+
+    bronze.append(frames.bronze([landed(4, "later", partition="a+b/c")]))
+    progress = Progress(str(tmp_path / "progress"))
+    HandlerJob(bronze.read_stream(), lambda batch, _: seen.update(rows(batch)), progress).run()
+    assert (seen, len(seen)) == (set(rows(bronze.read())), 6)

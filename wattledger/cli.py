@@ -7,11 +7,9 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattledger.event import ddl
-from wattledger.functions import utc
-from wattledger.jobs import forecast, ingest, operation, publish, refine, reporting
+from wattledger.jobs import forecast, ingest, operation, publish, refine, registry, reporting
 from wattledger.models.forecaster import BoostedTrees
 from wattledger.operators.refinement import LATE_ARRIVAL
 from wattledger.plans.catalog import all_plans
@@ -21,6 +19,7 @@ from wattledger.sources import tables
 from wattledger.sources.lakehouse import Lakehouse
 from wattledger.sources.message_log import MessageLog
 from wattledger.sources.snapshot import EXPORTS, Snapshot
+from wattledger.sources.table import TARGET_FILE_BYTES
 from wattledger.streaming.batches import Progress
 from wattledger.streaming.messages import stream_ingest
 from wattledger.streaming.readings import stream_usage
@@ -59,6 +58,8 @@ _OPTIONS = {
     "version": {"default": forecast.DEFAULT_VERSION, "help": "label for the forecasts"},
     "checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of draining"},
+    "file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size to merge files to"},
+    "output": {"help": "write all rows to this new folder instead of showing the first ones"},
     "yes": {"action": "store_true", "required": True, "help": "confirm that all data may be lost"},
 }
 
@@ -75,6 +76,13 @@ def _consumer(args: Arguments) -> ingest.Consumer:
     return ingest.Consumer(args.group, args.partitions and tuple(args.partitions))
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_SCREEN_ROWS, truncate=False)
+
+
 def _create(lake: Lakehouse, _: Arguments) -> None:
     """Create the schemas and tables that are absent."""
     lake.create()
@@ -105,7 +113,7 @@ def _status(lake: Lakehouse, _: Arguments) -> None:
 
 def _compact(lake: Lakehouse, args: Arguments) -> None:
     """Merge the small files of a table, or of some of its partitions."""
-    lake.table(_TABLES[args.table]).compact(args.partitions)
+    lake.table(_TABLES[args.table]).compact(args.partitions, args.file_bytes)
 
 
 def _publish(lake: Lakehouse, args: Arguments) -> None:
@@ -123,9 +131,8 @@ def _refine(lake: Lakehouse, args: Arguments) -> None:
     """Refine Bronze into quarantine, Silver and Gold."""
     if args.landed_after is None:
         refine.refine(lake, args.at, args.late_hours)
-        return
-    landed = lake.read(tables.BRONZE).where(F.col("ingested_at") > utc.instant(args.landed_after))
-    refine.refine_increment(lake, landed, args.at, args.late_hours)
+    else:
+        refine.refine_landed_after(lake, args.landed_after, args.at, args.late_hours)
 
 
 def _replay(lake: Lakehouse, args: Arguments) -> None:
@@ -143,6 +150,27 @@ def _score(lake: Lakehouse, args: Arguments) -> None:
     forecast.score(lake, args.model, args.version, args.at)
 
 
+def _promote(lake: Lakehouse, args: Arguments) -> None:
+    """Train and register a model, approving it only if it beats the approved one."""
+    run = forecast.train(lake, args.models, args.at, BoostedTrees(args.trees))
+    registry.register(lake, run, args.version, args.at)
+
+
+def _models(lake: Lakehouse, args: Arguments) -> None:
+    """Show the registered models, newest first."""
+    _deliver(lake.read(tables.MODEL_REGISTRY).orderBy("trained_at", ascending=False), args)
+
+
+def _pin(lake: Lakehouse, args: Arguments) -> None:
+    """Score with one registered version from now on, whatever is trained later."""
+    registry.pin(lake, args.version)
+
+
+def _unpin(lake: Lakehouse, _: Arguments) -> None:
+    """Let better models be approved again."""
+    registry.unpin(lake)
+
+
 def _report(lake: Lakehouse, _: Arguments) -> None:
     """Refresh the indicator and dashboard tables."""
     reporting.refresh_layer_kpis(lake)
@@ -159,13 +187,15 @@ def _dashboard(lake: Lakehouse, args: Arguments) -> None:
 def _alerts(lake: Lakehouse, args: Arguments) -> None:
     """Show consumer lag, stalls, high quarantine rates and model drift."""
     raised = reporting.alerts(lake, _log(lake, args).read(), args.group, args.at)
-    raised.orderBy("alert", "subject").show(_SCREEN_ROWS, truncate=False)
+    _deliver(raised.orderBy("alert", "subject"), args)
 
 
 def _cycle(lake: Lakehouse, args: Arguments) -> None:
     """Ingest, refine, score and refresh the indicators."""
     messages = _log(lake, args).read()
-    operation.run_cycle(lake, messages, _consumer(args), args.model, args.version, args.at)
+    operation.run_cycle(
+        lake, messages, _consumer(args), args.model, args.version, args.at, args.late_hours
+    )
 
 
 def _run_due(lake: Lakehouse, args: Arguments) -> None:
@@ -175,8 +205,10 @@ def _run_due(lake: Lakehouse, args: Arguments) -> None:
         _reads(lake, args),
         _log(lake, args),
         args.models,
+        args.checkpoint,
         consumer=ingest.Consumer(args.group),
         learner=BoostedTrees(args.trees),
+        late_after_hours=args.late_hours,
     )
     for job, outcome in site.run_due(args.at).items():
         print(f"{job}: {outcome}")
@@ -201,18 +233,24 @@ _JOBS: dict[str, tuple[Callable[[Lakehouse, Arguments], None], Sequence[str]]] =
     "load": (_load, ("snapshot",)),
     "export": (_export, ("snapshot",)),
     "status": (_status, ()),
-    "compact": (_compact, ("table", "partitions")),
+    "compact": (_compact, ("table", "partitions", "file-bytes")),
     "publish": (_publish, ("reads", "log", "at")),
     "ingest": (_ingest, ("log", "group", "partitions", "drain", "at")),
     "refine": (_refine, ("landed-after", "late-hours", "at")),
     "replay": (_replay, ("reasons", "at")),
     "train": (_train, ("models", "trees", "at")),
     "score": (_score, ("model", "version", "at")),
+    "promote": (_promote, ("models", "version", "trees", "at")),
+    "models": (_models, ("output",)),
+    "pin": (_pin, ("version",)),
+    "unpin": (_unpin, ()),
     "report": (_report, ()),
     "dashboard": (_dashboard, ("at",)),
-    "alerts": (_alerts, ("log", "group", "at")),
-    "cycle": (_cycle, ("log", "group", "partitions", "model", "version", "at")),
-    "run-due": (_run_due, ("reads", "log", "group", "models", "trees", "at")),
+    "alerts": (_alerts, ("log", "group", "output", "at")),
+    "cycle": (_cycle, ("log", "group", "partitions", "model", "version", "late-hours", "at")),
+    "run-due": (
+        _run_due, ("reads", "log", "group", "models", "checkpoint", "trees", "late-hours", "at")
+    ),
     "stream-ingest": (_stream_ingest, ("log", "group", "partitions", "checkpoint", "every")),
     "stream-usage": (_stream_usage, ("late-hours", "checkpoint", "every")),
 }

@@ -1,18 +1,19 @@
 """Refine Bronze into quarantine, Silver, the dimensions and Gold."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattledger.concurrency import run_together
 from wattledger.functions import utc
-from wattledger.operators import dimensions, refinement, usage
+from wattledger.operators import dimensions, joins, refinement, usage
 from wattledger.scratch import checkpoint, staged
 from wattledger.sources import tables
 from wattledger.sources.lakehouse import Lakehouse
-from wattledger.sources.table import Merge, Partitions
+from wattledger.sources.table import Merge, Partitions, Table
 
 
 def refine(lake: Lakehouse, run_at: datetime, late_after_hours: int | None = None) -> None:
@@ -20,38 +21,94 @@ def refine(lake: Lakehouse, run_at: datetime, late_after_hours: int | None = Non
 
     Bronze is the authority here: an event's newest valid copy replaces the stored reading.
     """
+    silver = lake.table(tables.SILVER)
     with accepted_readings(lake, lake.read(tables.BRONZE), run_at, late_after_hours) as readings:
-        lake.table(tables.SILVER).upsert(readings)
-    silver = lake.read(tables.SILVER)
+        # The device events of stored readings come first, or a correction would take them away.
+        record_device_events(lake, silver.read())
+        run_together(
+            lake.spark,
+            lambda: silver.upsert(readings),
+            lambda: record_device_events(lake, readings),
+        )
+    rebuild_summaries(lake, run_at)
+
+
+def rebuild_summaries(lake: Lakehouse, run_at: datetime) -> None:
+    """Rebuild both Gold tables and both dimensions from all of Silver."""
     run_together(
         lake.spark,
-        lambda: refresh_gold(lake, silver, run_at),
+        lambda: refresh_gold(lake, lake.read(tables.SILVER), run_at),
         lambda: refresh_devices(lake, run_at),
         lambda: refresh_service_points(lake, run_at),
-        lambda: record_device_events(lake, silver),
     )
 
 
+def refine_landed_after(
+    lake: Lakehouse, boundary: datetime, run_at: datetime, late_after_hours: int | None = None
+) -> Partitions:
+    """Continue a refinement that covered Bronze up to `boundary`, to the outcome of `refine`.
+
+    A row is stamped before it is written, so choose a boundary before any ingest still under way.
+    """
+    landed = lake.read(tables.BRONZE).where(F.col("ingested_at") > utc.instant(boundary))
+    return refine_increment(lake, landed, run_at, late_after_hours, is_newest=True)
+
+
 def refine_increment(
-    lake: Lakehouse, landed: DataFrame, run_at: datetime, late_after_hours: int | None = None
+    lake: Lakehouse,
+    landed: DataFrame,
+    run_at: datetime,
+    late_after_hours: int | None = None,
+    is_newest: bool = False,
 ) -> Partitions:
-    """Refine newly landed rows, rewriting only the dates they touch, and return those dates.
+    """Refine some landed rows into all tables that were current before; returns the dates touched.
 
-    The rows compete with the stored readings, so an increment may be repeated or come out of
-    order. The two dimensions summarise all of history and are refreshed on their own cadence.
+    The rows compete with the stored readings, so an increment may be repeated or come out of order.
+    One that `is_newest` holds everything landed since, and replaces them outright.
     """
+    version = None if is_newest else refinement.arrival_order()
+    devices, sites = lake.table(tables.DEVICES), lake.table(tables.SERVICE_POINTS)
     with (
         accepted_readings(lake, landed, run_at, late_after_hours) as readings,
-        lake.table(tables.SILVER).upserting(readings, refinement.arrival_order()) as merge,
+        lake.table(tables.SILVER).upserting(readings, version) as merge,
     ):
-        run_together(
-            lake.spark,
-            lambda: _restate_gold(lake, merge, run_at),
-            lambda: record_device_events(lake, merge.changes),
-        )
+        if merge.partitions:
+            run_together(
+                lake.spark,
+                lambda: _restate_gold(lake, merge, run_at),
+                lambda: record_device_events(lake, merge.changes),
+                lambda: _update_dimension(devices, dimensions.device_dimension, merge, run_at),
+                lambda: _update_dimension(sites, dimensions.service_point_dimension, merge, run_at),
+            )
     return merge.partitions
 
 
+def _readings_alongside(merge: Merge, changes: DataFrame, key: str) -> DataFrame:
+    """All readings, after a merge, that share their `key` and start with one of its `changes`."""
+    is_on_touched_date = F.col("reading_date").cast("string").isin(list(merge.partitions))
+    nearby = usage.readings_during(merge.rows.where(is_on_touched_date), changes)
+    return joins.look_up(nearby, changes, [key, "interval_start_utc"])
+
+
+def _update_dimension(
+    table: Table, build: Callable[[DataFrame, datetime], DataFrame], merge: Merge, run_at: datetime
+) -> None:
+    """Fold a merge into a dimension. History is read only for keys that a reading has left."""
+    (key,) = table.spec.keys
+    table.recover()
+    touched = checkpoint(_readings_alongside(merge, merge.changes, key))
+    readings = dimensions.with_summarised_history(touched, table.read(), key)
+    if merge.rewritten:
+        moved = joins.without(
+            merge.replaced, merge.changes, ["event_id", key, "interval_start_utc"]
+        )
+        left = checkpoint(moved.select(key).dropna().distinct())
+        if not left.isEmpty():
+            history = joins.look_up(merge.rows, left, [key])
+            readings = joins.union_all(joins.without(readings, left, [key]), history)
+    table.upsert(build(readings, run_at))
+
+
 @contextmanager
 def accepted_readings(
     lake: Lakehouse, landed: DataFrame, run_at: datetime, late_after_hours: int | None = None
@@ -78,8 +135,19 @@ def upsert_silver_and_gold(
 
 
 def _restate_gold(lake: Lakehouse, merge: Merge, run_at: datetime) -> None:
-    if merge.partitions:
-        refresh_gold(lake, merge.rows, run_at, merge.partitions)
+    """Rebuild the dates that lose readings. On the others, only the new intervals are written."""
+    if not merge.partitions:
+        return
+    intervals = lake.table(tables.INTERVAL_USAGE)
+    growing = intervals.partitions().intersection(merge.partitions).difference(merge.rewritten)
+    if rebuilt := set(merge.partitions) - growing:
+        readings = merge.rows.where(intervals.is_in(rebuilt))
+        intervals.replace(stamped(usage.interval_usage(readings), run_at), rebuilt)
+    if growing:
+        added = merge.changes.where(intervals.is_in(growing))
+        readings = _readings_alongside(merge, added, "meter_id")
+        intervals.upsert(stamped(usage.interval_usage(readings), run_at))
+    _refresh_daily_usage(lake, run_at, merge.partitions)
 
 
 def refresh_devices(lake: Lakehouse, run_at: datetime) -> None:
@@ -108,9 +176,14 @@ def refresh_gold(
     lake: Lakehouse, readings: DataFrame, run_at: datetime, dates: Partitions | None = None
 ) -> None:
     """Replace both usage tables, or only their `dates`, given all the readings in that scope."""
-    intervals = lake.table(tables.INTERVAL_USAGE)
-    intervals.replace(stamped(usage.interval_usage(readings), run_at), dates)
-    days = usage.daily_usage(intervals.read(dates))
+    lake.table(tables.INTERVAL_USAGE).replace(
+        stamped(usage.interval_usage(readings), run_at), dates
+    )
+    _refresh_daily_usage(lake, run_at, dates)
+
+
+def _refresh_daily_usage(lake: Lakehouse, run_at: datetime, dates: Partitions | None) -> None:
+    days = usage.daily_usage(lake.table(tables.INTERVAL_USAGE).read(dates))
     lake.table(tables.DAILY_USAGE).replace(stamped(days, run_at), dates)
 
 

@@ -4,7 +4,7 @@ Distances count a meter's eligible readings, not time, so a gap in the readings
 """
 
 from collections.abc import Callable, Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import add
 
@@ -21,6 +21,8 @@ LAGS = (1, 4, 96)
 ROLLING_READINGS = 4
 READINGS_TO_SCORE = max(LAGS) + 1
 READINGS_TO_TRAIN = READINGS_TO_SCORE + 1
+# A meter that reports steadily has all the readings that scoring needs within this time.
+USUAL_HISTORY = timedelta(days=2)
 
 # The model's inputs, in the order of its feature vector.
 HISTORY_INPUTS = ("lag_1_kwh", "lag_4_kwh", "lag_96_kwh", "rolling_4_kwh")

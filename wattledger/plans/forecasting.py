@@ -1,18 +1,20 @@
 """Plans for building features, training, scoring and judging the forecasts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.event import INTERVALS_PER_HOUR
-from wattledger.jobs import forecast
+from wattledger.functions import utc
+from wattledger.jobs import forecast, registry
 from wattledger.models import forecaster
 from wattledger.operators import evaluation, features, splits
 from wattledger.plans.sandbox import DEFAULT_RUN_TIME, sandbox
 from wattledger.scratch import checkpoint
 from wattledger.sources import tables
+from wattledger.sources.lakehouse import Lakehouse
 from wattledger.sources.snapshot import Snapshot
 
 
@@ -22,15 +24,22 @@ def _examples(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return checkpoint(examples.select(*columns) if columns else examples)
 
 
+def _scoring_readings(spark: SparkSession, folder: str, run_at: datetime) -> DataFrame:
+    readings = Snapshot(spark, folder).read(tables.SILVER)
+    return features.needed_for_scoring(readings, run_at - features.USUAL_HISTORY)
+
+
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feature table, and return its rows with their event ids."""
     lake = sandbox(Snapshot(spark, folder), mount=[tables.SILVER])
     return forecast.refresh_features(lake).select(*features.TRAINING_COLUMNS)
 
 
-def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
+def scoring_features(
+    spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Each meter's newest usable reading, with the inputs that a forecast needs."""
-    eligible = features.eligible_readings(Snapshot(spark, folder).read(tables.SILVER))
+    eligible = features.eligible_readings(_scoring_readings(spark, folder, run_at))
     return features.scoring_rows(eligible).select(
         "meter_id", "event_id", "interval_start_utc", *features.INPUTS, "is_scorable"
     )
@@ -91,6 +100,33 @@ def score_next_interval(
     return run.forecasts.select(*tables.PREDICTIONS.columns)
 
 
+def promote_model(
+    spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Let today's model challenge yesterday's, score with the winner, and return both tests."""
+    lake = sandbox(Snapshot(spark, folder), load=[tables.PREDICTIONS], mount=[tables.SILVER])
+    models, yesterday = f"{lake.location}/models", run_at - timedelta(days=1)
+    known = lake.read(tables.SILVER).where(F.col("ingested_at") < utc.instant(yesterday))
+    lake_yesterday = Lakehouse(spark, lake.namespace, lake.location, {tables.SILVER: known})
+
+    registry.register(
+        lake, forecast.train(lake_yesterday, models, yesterday), "candidate-v1", yesterday
+    )
+    tested = registry.register(lake, forecast.train(lake, models, run_at), "candidate-v2", run_at)
+    registry.score_approved(lake, run_at)
+    return tested.join(lake.read(tables.MODEL_REGISTRY), "model_version").select(
+        "model_version",
+        "event_id",
+        "meter_id",
+        features.TARGET,
+        "prediction_kwh",
+        "train_rows",
+        "mae",
+        "rmse",
+        "is_approved",
+    )
+
+
 def merge_predictions(
     spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -119,10 +155,12 @@ def backtest_daily_retraining(spark: SparkSession, folder: str, days: int = 2) -
     return forecaster.backtest(_examples(spark, folder), forecaster.Ridge(), days)
 
 
-def forecast_next_hour(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_next_hour(
+    spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Four forecasts per meter, each made from the one before, for an hour of lead time."""
     examples = _examples(spark, folder, features.TARGET, *features.INPUTS)
     splits.require_examples(examples)
     model = forecaster.fit_forecaster(examples, forecaster.Ridge())
-    readings = Snapshot(spark, folder).read(tables.SILVER)
+    readings = _scoring_readings(spark, folder, run_at)
     return forecaster.roll_forward(model, readings, INTERVALS_PER_HOUR)

@@ -1,19 +1,24 @@
 """Plans for each step from Bronze to Gold, and for all of them together."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.event import EVENT_COLUMNS, POSITION
+from wattledger.functions import utc
 from wattledger.jobs import refine
 from wattledger.operators import refinement, usage
 from wattledger.plans.sandbox import DEFAULT_RUN_TIME, sandbox
 from wattledger.scratch import checkpoint
 from wattledger.sources import tables
+from wattledger.sources.lakehouse import Lakehouse
 from wattledger.sources.snapshot import Snapshot
 
+DEFAULT_BOUNDARY = datetime(2025, 3, 10, 0, 5, tzinfo=UTC)
+_REFINED_TABLES = (tables.QUARANTINE, tables.SILVER, tables.DEVICES, tables.SERVICE_POINTS)
+
 # The columns by which a Silver row is usually inspected.
 SILVER_SUMMARY = (
     "event_id",
@@ -124,12 +129,35 @@ def refine_silver_gold(
     spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Run the whole refinement over the stored tables, and return the daily Gold table."""
-    stored = [tables.QUARANTINE, tables.SILVER, tables.DEVICES, tables.SERVICE_POINTS]
-    lake = sandbox(Snapshot(spark, folder), load=stored, mount=[tables.BRONZE])
+    lake = sandbox(Snapshot(spark, folder), load=_REFINED_TABLES, mount=[tables.BRONZE])
     refine.refine(lake, run_at)
     return lake.read(tables.DAILY_USAGE)
 
 
+def refine_increment(
+    spark: SparkSession,
+    folder: str,
+    run_at: datetime = DEFAULT_RUN_TIME,
+    boundary: datetime = DEFAULT_BOUNDARY,
+) -> DataFrame:
+    """Refine what landed up to `boundary`, then only the rest, and return daily Gold after each."""
+    snapshot = Snapshot(spark, folder)
+    lake = sandbox(snapshot, load=_REFINED_TABLES, mount=[tables.BRONZE])
+
+    def daily_usage_after(run_no: int) -> DataFrame:
+        days = lake.read(tables.DAILY_USAGE).drop("refreshed_at")
+        seen = ("first_seen_at", "last_seen_at")
+        sites = lake.read(tables.SERVICE_POINTS).select("service_point_id", *seen)
+        joined = days.join(sites, "service_point_id", "left")
+        return joined.select(F.lit(run_no).alias("run_no"), *days.columns, *seen)
+
+    earlier = lake.read(tables.BRONZE).where(F.col("ingested_at") <= utc.instant(boundary))
+    refine.refine(Lakehouse(spark, lake.namespace, lake.location, {tables.BRONZE: earlier}), run_at)
+    first = checkpoint(daily_usage_after(1))
+    refine.refine_landed_after(lake, boundary, run_at)
+    return first.union(daily_usage_after(2))
+
+
 def refresh_touched_dates(
     spark: SparkSession, folder: str, run_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -20,14 +20,19 @@ FROM ({sql.CHECKED_BRONZE}) ANTI JOIN quarantined_readings USING (stream_partiti
 WHERE reason <> ''
 """
 
-MERGED_READINGS = f"""
-WITH landed AS MATERIALIZED ({sql.LANDED_READINGS})
+
+def _merged_readings(landed: str) -> str:
+    return f"""
+WITH landed AS MATERIALIZED ({landed})
 SELECT * FROM landed
 UNION ALL BY NAME
 SELECT *, {sql.date("interval_start_utc")} AS reading_date, quality_code = 'ACTUAL' AS is_actual
 FROM interval_readings ANTI JOIN landed USING (event_id)
 """
 
+
+MERGED_READINGS = _merged_readings(sql.LANDED_READINGS)
+
 SILVER_SUMMARY = """
 event_id, meter_id, service_point_id, interval_start_utc, consumption_kwh, demand_kw, voltage_v,
 quality_code, tariff_code, stream_partition, stream_offset, ingested_at, reading_date, is_actual
@@ -92,6 +97,28 @@ REFINE_SILVER_GOLD = f"""
 SELECT *, {sql.RUN_TIME} AS refreshed_at FROM ({sql.daily_usage(f"({MERGED_READINGS})")})
 """
 
+
+def _daily_usage_after(run_no: int, bronze: str) -> str:
+    return f"""
+WITH silver AS MATERIALIZED ({_merged_readings(sql.newest_valid_copies(bronze))})
+SELECT {run_no} AS run_no, daily.*, first_seen_at, last_seen_at
+FROM ({sql.daily_usage("silver")}) daily
+LEFT JOIN (
+    SELECT service_point_id, min(interval_start_utc) AS first_seen_at,
+        max(interval_start_utc) AS last_seen_at
+    FROM silver GROUP BY service_point_id
+) sites USING (service_point_id)
+"""
+
+
+_EARLY_BRONZE = "(FROM bronze_readings WHERE ingested_at <= TIMESTAMPTZ '2025-03-10 00:05:00+00')"
+
+REFINE_INCREMENT = f"""
+FROM ({_daily_usage_after(1, _EARLY_BRONZE)})
+UNION ALL
+FROM ({_daily_usage_after(2, "bronze_readings")})
+"""
+
 _SITE = "service_point_id, region_code, feeder_id, transformer_id"
 
 REFRESH_TOUCHED_DATES = f"""

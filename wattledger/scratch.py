@@ -31,17 +31,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 class ScratchFolder:
-    """A new, uniquely named folder inside the shared one, owned by the run that made it."""
+    """A new, uniquely named folder in `parent` or the shared one, owned by the run that made it."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self.name = f"{purpose}_{uuid.uuid4().hex}"
-        self.path = f"{shared_folder(spark).rstrip('/')}/wattledger/{self.name}"
+        self.path = f"{parent or shared_folder(spark).rstrip('/') + '/wattledger'}/{self.name}"
+        self._folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders that this run has put in it."""
+        entries = self._files.listStatus(self._folder)
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def remove(self) -> None:
         """Delete the folder and what this run put in it."""
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._files.delete(self._folder, True)
 
 
 @contextmanager

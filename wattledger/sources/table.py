@@ -1,20 +1,25 @@
 """Appending to, replacing and merging into one managed Parquet table.
 
-Parquet has no MERGE, so a merge is a join followed by an overwrite of the partitions it touches.
-Their new content is first staged in the shared folder and noted in a table property. If the
-overwrite is cut short, the next write repeats it from the staged copy, so no stored row is lost.
+Parquet has no MERGE, so a merge is a join followed by a rewrite of the partitions that lose rows.
+Their new content is written once, to a new folder, and noted in a table property. The catalog then
+drops the old files and is pointed at the new ones. While the note stands, `read` serves the new
+folder and the next write finishes the switch, so a stop leaves all old rows or all new ones.
 A table may have one writer at a time.
 """
 
 import json
+import math
+import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from itertools import chain
+from operator import and_, or_
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.event import ddl
@@ -22,22 +27,50 @@ from wattledger.operators import joins
 from wattledger.scratch import ScratchFolder, staged
 from wattledger.sources.tables import TableSpec
 
+TARGET_FILE_BYTES = 128 * 1024**2
+
 # Partition values as text. An unpartitioned table counts as the single partition `_WHOLE_TABLE`.
+# Null and empty values share `_DEFAULT_PARTITION`, which reads as empty in a text column.
 Partitions = Collection[str]
 _WHOLE_TABLE = ""
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_PENDING_PROPERTY = "wattledger.pending_overwrite"
+_PENDING_PROPERTY = "wattledger.pending_switch"
 _OLD_PARTITION, _OLD_VERSION = "_old_partition", "_old_version"
+_MAX_KEY_RANGES = 64
 
 
 @dataclass(frozen=True)
 class Merge:
-    """An upsert's `changes`, the `partitions` it touches, and all their `rows` afterwards."""
+    """An upsert's outcome: the rows that are its `changes`, and the stored ones `replaced`.
+
+    `rows` is the whole table afterwards. Of the touched `partitions`, those not `rewritten` only
+    gain new keys.
+    """
 
     changes: DataFrame
-    partitions: Partitions
+    replaced: DataFrame
     rows: DataFrame
+    partitions: Partitions
+    rewritten: Partitions
+
+
+class _Switch(NamedTuple):
+    """A rewrite under way: the `outdated` partitions, and the new `folders` under `path`."""
+
+    path: str
+    folders: dict[str, str]
+    outdated: list[str]
+    is_cleared: bool = False
+
+
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.split("=", 1)[1])
+
+
+def _quoted(text: str) -> str:
+    """A string literal. Spark binds more than a few `?` markers of a command out of order."""
+    return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"
 
 
 class Table:
@@ -45,17 +78,15 @@ class Table:
 
     def __init__(self, spark: SparkSession, name: str, spec: TableSpec) -> None:
         self._spark = spark
+        self._column = spec.partition_column
         self.name = name
         self.spec = spec
 
     def create(self) -> None:
         """Create the table unless it exists."""
-        clauses = [f"({ddl(self.spec.columns)})", "USING parquet"]
-        if self.spec.partition_column:
-            # An overwrite then replaces only the partitions that receive rows.
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({self.spec.partition_column})")
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {' '.join(clauses)}")
+        layout = f"PARTITIONED BY ({self._column})" if self._column else ""
+        definition = f"({ddl(self.spec.columns)}) USING parquet {layout}"
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
     def drop(self) -> None:
         """Drop the table with its data, if it exists."""
@@ -64,32 +95,53 @@ class Table:
 
     def partitioned_by(self) -> str | None:
         """The partition column as the catalog has it."""
-        ((description,),) = self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
-        return next(iter(json.loads(description).get("partition_columns", ())), None)
+        return next(iter(self._description().get("partition_columns", ())), None)
 
     def partitions(self) -> set[str]:
         """The partition values known to the catalog; no data is read."""
         listed = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {unquote(row.partition.split("=", 1)[1]) for row in listed}
+        known = {_partition_value(row.partition) for row in listed}
+        switch = self._pending_switch()
+        return known.difference(switch.outdated).union(switch.folders) if switch else known
+
+    def is_in(self, partitions: Partitions) -> Column:
+        """Whether a row of this table lies in one of `partitions`."""
+        if self._column is None or not partitions:
+            return F.lit(bool(partitions))
+        named = [value for value in partitions if value != _DEFAULT_PARTITION]
+        kind = self.spec.columns[self._column]
+        is_named = F.col(self._column).isin([F.lit(value).cast(kind) for value in named])
+        is_default = self._partition_text() == _DEFAULT_PARTITION
+        return is_named | is_default if _DEFAULT_PARTITION in partitions else is_named
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
-        # Streams and other applications write through sessions whose caches this one cannot see.
-        self._spark.catalog.refreshTable(self.name)
-        rows = self._spark.table(self.name).selectExpr(*self.spec.columns)
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+        rows = self._restored(self._catalog_rows())
+        if switch := self._pending_switch():
+            rows = rows.where(~self.is_in(switch.outdated)).union(self._read_copy(switch.path))
+        return rows if partitions is None else rows.where(self.is_in(partitions))
 
     def read_latest_date(self) -> DataFrame:
         """The newest day of a table partitioned by date, found without a scan."""
-        dates = self.partitions() - {_NULL_PARTITION}
+        dates = self.partitions() - {_DEFAULT_PARTITION}
         # A producer's mistake can give a year a sign or a fifth digit, so text order will not do.
         in_order = sorted(dates, key=lambda date: [int(part) for part in date.rsplit("-", 2)])
         return self.read(in_order[-1:])
 
     def read_stream(self, max_files_per_batch: int = 1_000) -> DataFrame:
-        """The rows as a stream of bounded batches. Rows that are rewritten come again."""
-        reader = self._spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.table(self.name)
+        """A partitioned table as a stream of bounded batches. Rewritten rows come again."""
+        if self._column is None:
+            raise ValueError(f"{self.name} moves when it is rewritten, so no stream can follow it.")
+        # Rewritten partitions lie a level deeper than the rest, which defeats partition discovery.
+        options = {"maxFilesPerTrigger": max_files_per_batch, "recursiveFileLookup": True}
+        reader = self._spark.readStream.schema(ddl(self.spec.columns)).options(**options)
+        value = F.regexp_extract("_metadata.file_path", f"/{self._column}=([^/]*)/[^/]*$", 1)
+        # The value was escaped once for the folder's name and once more for the file's URL.
+        for _ in range(2):
+            value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+        value = F.nullif(value, F.lit(_DEFAULT_PARTITION)).cast(self.spec.columns[self._column])
+        files = reader.parquet(self._description()["location"])
+        return self._restored(files.withColumn(self._column, value))
 
     def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that could agree with one of `rows` on `keys`.
@@ -100,6 +152,21 @@ class Table:
         bounds = self._key_bounds(rows, keys)
         return self.read().where(F.lit(False) if bounds is None else bounds)
 
+    def file_sizes(self, partitions: Partitions | None = None) -> DataFrame:
+        """The `files` with rows and their `bytes`, by `partition_value` (null if unpartitioned)."""
+        self.recover()
+        rows = self._catalog_rows().where(
+            F.lit(True) if partitions is None else self.is_in(partitions)
+        )
+        files = rows.select(self.partition_value(), "_metadata.file_path", "_metadata.file_size")
+        figures = F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+        return files.distinct().groupBy("partition_value").agg(*figures)
+
+    def partition_value(self) -> Column:
+        """A row's partition as text for a report; null if the table is unpartitioned."""
+        text = F.concat_ws("", F.col(self._column).cast("string")) if self._column else F.lit(None)
+        return text.cast("string").alias("partition_value")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are."""
         self.bulk_load(self._clustered(rows))
@@ -107,7 +174,7 @@ class Table:
     def bulk_load(self, rows: DataFrame) -> None:
         """Add rows without a shuffle, for input whose tasks each hold few partitions already."""
         self.recover()
-        self._insert(rows, overwrite=False)
+        self._insert(rows)
 
     def append_row(self, values: dict[str, object]) -> None:
         """Add one row of literals, such as an entry in a run log."""
@@ -117,10 +184,12 @@ class Table:
     def insert_missing(self, rows: DataFrame) -> None:
         """Add one row for each key that is not stored yet. Stored rows never change."""
         self.recover()
-        bounds = self._key_bounds(rows, self.spec.keys)
-        if bounds is not None:
-            unseen = joins.unseen_rows(self.read().where(bounds), rows, self.spec.keys)
-            self._insert(self._clustered(unseen), overwrite=False)
+        keys = self.spec.keys
+        if self._column and not self.partitions():
+            self._insert(self._clustered(rows.dropDuplicates(list(keys))))
+        elif (bounds := self._key_bounds(rows, keys)) is not None:
+            known = joins.sieve(self.read().where(bounds), rows, keys)
+            self._insert(self._clustered(joins.unseen_rows(known, rows, keys)))
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Make `rows` the content of a derived table, or of the given partitions of it.
@@ -132,28 +201,43 @@ class Table:
             self.drop()
             self.create()
         self.recover()
-        if self.spec.partition_column is None:
-            # Spark would empty an unpartitioned table before it computed the new rows.
-            self._rewrite(rows)
-            return
-        existing = self.partitions()
-        at_risk = existing if partitions is None else existing.intersection(partitions)
-        self._overwrite(self._clustered(rows), self._left_empty(at_risk, rows))
+        if partitions is None:
+            partitions = self.partitions() if self._column else [_WHOLE_TABLE]
+        with self._rewriting(self._clustered(rows), partitions):
+            pass
+
+    def compact(
+        self, partitions: Partitions | None = None, file_bytes: int = TARGET_FILE_BYTES
+    ) -> None:
+        """Merge small files into ones of about `file_bytes`, in all or some partitions.
 
-    def compact(self, partitions: Partitions | None = None) -> None:
-        """Merge the small files that frequent appends leave, in all or some partitions."""
-        if partitions is not None and self.spec.partition_column is None:
+        A partition that has no more files than its size calls for is left untouched.
+        """
+        if partitions is not None and self._column is None:
             raise ValueError(f"{self.name} has no partitions to choose from.")
-        self.recover()
-        self._rewrite(self.read(partitions))
+        unnamed = _DEFAULT_PARTITION if self._column else _WHOLE_TABLE
+        wanted = {
+            value or unnamed: needed
+            for value, files, size in self.file_sizes(partitions).collect()
+            if files > (needed := math.ceil(size / file_bytes))
+        }
+        if wanted:
+            files = F.create_map(*map(F.lit, chain(*wanted.items())))[self._partition_text()]
+            file_number = F.pmod(
+                F.xxhash64(*(self.spec.keys or list(self.spec.columns)[:3])), files
+            )
+            merged = self.read(wanted).repartition(self._partition_text(), file_number)
+            with self._rewriting(merged, wanted):
+                pass
 
     def upsert(self, rows: DataFrame, version: Column | None = None) -> None:
         """Replace the stored rows that share a key with `rows`, and add the rest.
 
-        With `version`, a stored row is replaced only by a row whose version is greater.
+        With `version`, a stored row is replaced only by a row whose version is greater. In a
+        partitioned table, a row that is stored already causes no write.
         """
         self.recover()
-        if self.spec.partition_column and not self.partitions():
+        if self._column and not self.partitions():
             self.append(rows)
             return
         with self.upserting(rows, version):
@@ -167,129 +251,165 @@ class Table:
         then still finds the partitions that moved rows are about to leave.
         """
         self.recover()
+        keys = self.spec.keys
         with ExitStack() as held:
-            changes = replaced = held.enter_context(staged(self._conformed(rows)))
-            gaining = losing = {_WHOLE_TABLE}
-            if self.spec.partition_column or version is not None:
-                replaced = held.enter_context(staged(self._rivals(changes, version)))
-                if version is not None:
-                    changes, replaced = self._contest(changes, replaced, version)
-                gaining, losing = self._touched_partitions(changes, replaced)
-
-            touched = sorted(gaining | losing)
-            stored = self.read(touched)
-            if losing:
+            changes = replacing = held.enter_context(staged(self._conformed(rows)))
+            touched = rewritten = {_WHOLE_TABLE}
+            if self._column or version is not None:
+                winners = self._winners(changes, version, held)
+                changes = winners.drop(_OLD_PARTITION)
+                replacing = winners.where(F.col(_OLD_PARTITION).isNotNull())
+                moves = winners.select(_OLD_PARTITION, self._partition_text()).distinct().collect()
+                # A moved row must leave one partition and enter the other in the same switch.
+                rewritten = {value for move in moves if move[0] is not None for value in move}
+                touched = rewritten | {new for _, new in moves}
+
+            stored, added = self.read(), changes.where(~self.is_in(rewritten))
+            after = stored.where(~self.is_in(rewritten)).union(added)
+            replaced = outdated = stored.where(self.is_in(rewritten))
+            if rewritten:
                 # Few rows are replaced as a rule, so this join need not shuffle the stored ones.
-                gone = joins.broadcast_if_small(replaced.select(*self.spec.keys))
-                merged = joins.without(stored, gone, self.spec.keys).unionByName(changes)
-                with self._rewriting(merged, at_risk=losing - gaining) as copy:
-                    yield Merge(changes, touched, copy)
-            else:
-                yield Merge(changes, touched, stored.unionByName(changes))
-                if gaining:
-                    self._insert(self._clustered(changes), overwrite=False)
+                gone = joins.broadcast_if_small(replacing.select(*keys))
+                replaced = joins.join_null_safe(outdated, gone, keys, "left_semi")
+                merged = joins.without(outdated, gone, keys).union(
+                    changes.where(self.is_in(rewritten))
+                )
+                after = after.union(
+                    held.enter_context(self._rewriting(self._clustered(merged), rewritten))
+                )
+            yield Merge(changes, replaced, after, sorted(touched), sorted(rewritten))
+            if touched - rewritten:
+                self._insert(self._clustered(added))
 
     def recover(self) -> None:
-        """Finish an overwrite that an earlier run began but did not complete."""
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _PENDING_PROPERTY in properties:
-            pending = json.loads(properties[_PENDING_PROPERTY])
-            self._overwrite(self._read_copy(pending["path"]), pending["emptied"])
-            self._alter(f"UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
-
-    def _rivals(self, rows: DataFrame, version: Column | None) -> DataFrame:
-        """The key, partition and version of each stored row that shares a key with `rows`."""
-        keys = self.spec.keys
-        scope = self._partitions_of(rows) if self.spec.partition_column in keys else None
-        versions = [] if version is None else [version.alias(_OLD_VERSION)]
-        rivals = joins.look_up(self.read(scope), rows, keys)
-        return rivals.select(*keys, self._partition_text().alias(_OLD_PARTITION), *versions)
-
-    def _contest(
-        self, rows: DataFrame, rivals: DataFrame, version: Column
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows that are new or newer than their rival, and the rivals that they beat."""
-        is_newer = F.coalesce(version > F.col(_OLD_VERSION), F.lit(True))
-        winners = joins.join_null_safe(rows, rivals, self.spec.keys, "left").where(is_newer)
-        beaten = winners.where(F.col(_OLD_PARTITION).isNotNull())
-        return winners.drop(_OLD_PARTITION, _OLD_VERSION), beaten
-
-    def _touched_partitions(
-        self, added: DataFrame, replaced: DataFrame
-    ) -> tuple[set[str], set[str]]:
-        """The partitions that gain rows, and those that lose some."""
-        gains = added.select(self._partition_text(), F.lit(True))
-        moves = gains.union(replaced.select(_OLD_PARTITION, F.lit(False))).distinct().collect()
-        gaining = {value for value, is_gain in moves if is_gain}
-        return gaining, {value for value, is_gain in moves if not is_gain}
+        """Finish a switch to rewritten files that an earlier run began but did not complete."""
+        if (switch := self._pending_switch()) is None:
+            return
+        if not switch.is_cleared:
+            self._clear(switch.outdated)
+            # Clearing again after the next step would drop the new files too.
+            self._note(switch._replace(is_cleared=True))
+        self._adopt(switch)
+        self._alter(f"UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
+
+    def _winners(self, rows: DataFrame, version: Column | None, held: ExitStack) -> DataFrame:
+        """The rows that are new, newer or changed, with the partition of the row they replace."""
+        keys, stored, scope = self.spec.keys, self.read(), self.is_in(self._partitions_of(rows))
+        identity = [*keys, self._partition_text().alias(_OLD_PARTITION)]
+        compared = F.struct(*self.spec.columns) if version is None else version
+        candidates = stored.where(scope).select(*identity, compared.alias(_OLD_VERSION))
+        if self._column not in keys:
+            # A row in another partition cannot be an identical one, so its keys are enough.
+            versions = [] if version is None else [version.alias(_OLD_VERSION)]
+            candidates = joins.union_all(
+                candidates, stored.where(~scope).select(*identity, *versions)
+            )
+        rivals = held.enter_context(staged(joins.look_up(candidates, rows, keys)))
+
+        old = F.col(_OLD_VERSION)
+        wins = F.coalesce(compared != old if version is None else compared > old, F.lit(True))
+        return held.enter_context(
+            staged(joins.join_null_safe(rows, rivals, keys, "left").where(wins).drop(old))
+        )
 
     def _key_bounds(self, rows: DataFrame, keys: Sequence[str]) -> Column | None:
         """A condition that the keys of all `rows` meet, or None if there are no rows."""
-        ranged = [key for key in keys if key != self.spec.partition_column]
+        ranged = [key for key in keys if key != self._column]
         # Times travel as numbers, because Python would receive them in its local zone.
         times = {key for key in ranged if self.spec.columns[key] == "timestamp"}
 
         def extent(key: str) -> Column:
             value = F.unix_micros(key) if key in times else F.col(key)
-            return F.array(F.min(value), F.max(value))
+            return F.array(F.min(value), F.max(value)).alias(key)
 
         def within(key: str, limits: list) -> Column:
             low, high = (F.timestamp_micros(F.lit(v)) if key in times else v for v in limits)
             return F.col(key).between(low, high) | F.col(key).isNull()
 
-        summary = rows.agg(F.collect_set(self._partition_text()), *map(extent, ranged))
-        partitions, *extents = summary.first()
-        if not partitions:
-            return None
-        conditions = list(map(within, ranged, extents))
-        if self.spec.partition_column in keys:
-            conditions.append(self._is_in(partitions))
-        return reduce(and_, conditions)
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        with self._rewriting(rows, at_risk=()):
-            pass
+        def covers(group: Row) -> Column:
+            scope = self.is_in(group.partitions) if self._column in keys else F.lit(True)
+            return reduce(and_, [within(key, group[key]) for key in ranged], scope)
 
-    @contextmanager
-    def _rewriting(self, rows: DataFrame, at_risk: Partitions) -> Iterator[DataFrame]:
-        """Stage `rows`, lend the copy to a block, and then overwrite their partitions with it.
+        # Partitions drift apart, and as text the offsets 99 and 100 span nearly all others. So each
+        # partition and number of digits has its own range, as far as there are ranges to go round.
+        digits = [F.length("stream_offset")] if "stream_offset" in keys else []
+        group = F.pmod(F.xxhash64(self._partition_text(), *digits), _MAX_KEY_RANGES)
+        partitions = F.collect_set(self._partition_text()).alias("partitions")
+        groups = rows.groupBy(group, *digits).agg(partitions, *map(extent, ranged)).collect()
+        return reduce(or_, map(covers, groups)) if groups else None
 
-        Partitions `at_risk` are dropped if the copy has no row for them. Once the overwrite has
-        been noted, a failure leaves the copy in place for `recover`.
-        """
-        folder = ScratchFolder(self._spark, self.spec.name)
+    @contextmanager
+    def _rewriting(self, rows: DataFrame, outdated: Partitions) -> Iterator[DataFrame]:
+        """Write `rows` to a new folder, lend it to a block, and then let it replace `outdated`."""
+        home = self._description()["location"].rstrip("/")
+        folder = ScratchFolder(
+            self._spark, self.spec.name, home if self._column else home.rsplit("/", 1)[0]
+        )
         try:
-            self._clustered(rows).write.parquet(folder.path)
-            copy = self._read_copy(folder.path)
-            note = json.dumps({"path": folder.path, "emptied": self._left_empty(at_risk, copy)})
-            yield copy
+            rows.write.parquet(folder.path, partitionBy=self._column)
+            yield self._read_copy(folder.path)
         except BaseException:
             folder.remove()
             raise
-        self._alter(f"SET TBLPROPERTIES ('{_PENDING_PROPERTY}' = ?)", note)
+        folders = {_partition_value(name): name for name in folder.subfolders() if "=" in name}
+        self._note(_Switch(folder.path, folders, sorted({*outdated, *folders})))
         self.recover()
-        folder.remove()
+
+    def _partition_clause(self, value: str) -> str:
+        literal = "null" if value == _DEFAULT_PARTITION else _quoted(value)
+        return f"PARTITION ({self._column} = {literal})"
+
+    def _clear(self, partitions: Partitions) -> None:
+        if self._column is None:
+            self._spark.sql(f"TRUNCATE TABLE {self.name}")
+        elif partitions:
+            self._alter(f"DROP IF EXISTS {', '.join(map(self._partition_clause, partitions))}")
+
+    def _adopt(self, switch: _Switch) -> None:
+        if self._column is None:
+            self._alter(f"SET LOCATION {_quoted(switch.path)}")
+        elif switch.folders:
+            clauses = [
+                f"{self._partition_clause(value)} LOCATION {_quoted(f'{switch.path}/{name}')}"
+                for value, name in switch.folders.items()
+            ]
+            self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _note(self, switch: _Switch) -> None:
+        self._alter(f"SET TBLPROPERTIES ('{_PENDING_PROPERTY}' = {_quoted(json.dumps(switch))})")
+
+    def _pending_switch(self) -> _Switch | None:
+        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        note = properties.get(_PENDING_PROPERTY)
+        return _Switch(*json.loads(note)) if note else None
+
+    def _alter(self, clause: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self.name} {clause}")
+
+    def _description(self) -> dict:
+        ((text,),) = self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        return json.loads(text)
+
+    def _catalog_rows(self) -> DataFrame:
+        # Streams and other applications write through sessions whose caches this one cannot see.
+        self._spark.catalog.refreshTable(self.name)
+        return self._spark.table(self.name)
 
     def _read_copy(self, path: str) -> DataFrame:
-        return self._spark.read.schema(ddl(self.spec.columns)).parquet(path)
+        return self._restored(self._spark.read.schema(ddl(self.spec.columns)).parquet(path))
 
-    def _left_empty(self, candidates: Partitions, rows: DataFrame) -> list[str]:
-        return sorted(set(candidates) - self._partitions_of(rows)) if candidates else []
+    def _restored(self, stored: DataFrame) -> DataFrame:
+        def column(name: str, kind: str) -> str:
+            return f"coalesce({name}, '') AS {name}" if (name, kind) == (
+                self._column, "string"
+            ) else name
 
-    def _overwrite(self, rows: DataFrame, emptied: Partitions) -> None:
-        """Replace the partitions that `rows` go to, then drop those that are left without rows."""
-        self._insert(rows, overwrite=True)
-        for text in emptied:
-            value = None if text == _NULL_PARTITION else text
-            self._alter(f"DROP IF EXISTS PARTITION ({self.spec.partition_column} = ?)", value)
+        return stored.selectExpr(*[column(*definition) for definition in self.spec.columns.items()])
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(self, rows: DataFrame) -> None:
         # Inserts match by position, and the catalog keeps the partition column last.
-        order = sorted(self.spec.columns, key=lambda name: name == self.spec.partition_column)
-        rows.selectExpr(*order).write.insertInto(self.name, overwrite=overwrite)
-
-    def _alter(self, clause: str, *parameters: str | None) -> None:
-        self._spark.sql(f"ALTER TABLE {self.name} {clause}", args=list(parameters))
+        order = sorted(self.spec.columns, key=lambda name: name == self._column)
+        rows.selectExpr(*order).write.insertInto(self.name)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         columns = self.spec.columns.items()
@@ -300,22 +420,13 @@ class Table:
 
         Adaptive execution splits a large partition over many tasks and merges small ones.
         """
-        by = [self.spec.partition_column] if self.spec.partition_column else []
-        return self._conformed(rows).hint("rebalance", *by)
+        return self._conformed(rows).hint("rebalance", *filter(None, [self._column]))
 
     def _partition_text(self) -> Column:
-        column = self.spec.partition_column
-        if column is None:
+        if self._column is None:
             return F.lit(_WHOLE_TABLE)
-        return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+        text = F.col(self._column).cast("string")
+        return F.when(text != "", text).otherwise(_DEFAULT_PARTITION)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {value for (value,) in rows.select(self._partition_text()).distinct().collect()}
-
-    def _is_in(self, partitions: Partitions) -> Column:
-        column = self.spec.partition_column
-        if column is None or not partitions:
-            return F.lit(bool(partitions))
-        named = [value for value in partitions if value != _NULL_PARTITION]
-        is_named = F.col(column).isin([F.lit(v).cast(self.spec.columns[column]) for v in named])
-        return is_named | F.col(column).isNull() if _NULL_PARTITION in partitions else is_named

@@ -114,18 +114,22 @@ DEVICE_EVENTS = TableSpec(
     keys=("event_id", "device_event_type"),
     partition_column="reading_date",
 )
-INTERVAL_USAGE = TableSpec(
-    "gold",
-    "meter_interval_usage",
+_INTERVAL_GRAIN = (
     _DATE
     | _START
     | typed("string", "meter_id", "service_point_id")
     | _NETWORK
     | typed("string", "customer_segment", "tariff_code")
+)
+INTERVAL_USAGE = TableSpec(
+    "gold",
+    "meter_interval_usage",
+    _INTERVAL_GRAIN
     | typed("double", "consumption_kwh", "demand_kw", "avg_voltage_v", "avg_power_factor")
     | typed("bigint", "reading_count", "actual_reading_count", "suspect_reading_count")
     | typed("bigint", "tamper_reading_count", "outage_reading_count")
     | typed("timestamp", "refreshed_at"),
+    keys=tuple(_INTERVAL_GRAIN),
     partition_column="reading_date",
 )
 DAILY_USAGE = TableSpec(
@@ -209,6 +213,15 @@ MODEL_RUNS = TableSpec(
     | typed("timestamp", "trained_at")
     | typed("double", "mae", "rmse"),
 )
+MODEL_REGISTRY = TableSpec(
+    "ml",
+    "model_registry",
+    typed("string", "model_version")
+    | MODEL_RUNS.columns
+    | typed("bigint", "train_rows")
+    | typed("boolean", "is_approved", "is_pinned"),
+    keys=("model_version",),
+)
 JOB_RUNS = TableSpec(
     "gold",
     "job_run",
@@ -234,8 +247,10 @@ HANDLED_MESSAGES = TableSpec(
     "handled_message",
     typed("string", "stream_partition", "stream_key")
     | typed("bigint", "stream_offset", "body_bytes", "batch_id")
-    | typed("timestamp", "appended_at"),
-    keys=POSITION,
+    | typed("timestamp", "appended_at")
+    | typed("date", "appended_date"),
+    keys=("appended_date", *POSITION),
+    partition_column="appended_date",
 )
 KEY_TRAFFIC = TableSpec(
     "gold",
@@ -312,6 +327,7 @@ OPTIONAL_TABLES = (
     DASHBOARD_SEGMENTS,
     DASHBOARD_PREDICTIONS,
     MODEL_RUNS,
+    MODEL_REGISTRY,
     JOB_RUNS,
     REFUSED_READS,
     REFUSED_EVENTS,

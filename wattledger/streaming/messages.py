@@ -50,10 +50,16 @@ def traffic_counter(lake: Lakehouse) -> Handler:
 
     def count(decoded: DataFrame, batch_id: int) -> None:
         ledger = lake.table(tables.HANDLED_MESSAGES)
-        entry = {"body_bytes": F.octet_length("raw_value"), "batch_id": F.lit(batch_id)}
-        ledger.insert_missing(decoded.withColumns(entry))
+        entries = decoded.withColumns(
+            {
+                "body_bytes": F.octet_length("raw_value"),
+                "batch_id": F.lit(batch_id),
+                "appended_date": utc.date_of("appended_at"),
+            }
+        )
+        ledger.insert_missing(entries)
         traffic = (
-            ledger.read()
+            ledger.read_near(entries, ledger.spec.keys)
             .where(F.col("batch_id") == batch_id)
             .groupBy("stream_key")
             .agg(
@@ -77,7 +83,7 @@ def stream_route_topics(
     )
 
     def deliver(batch: DataFrame, _: int) -> None:
-        with staged(batch):
-            lake.table(tables.DELIVERIES).insert_missing(batch)
+        with staged(batch) as matched:
+            lake.table(tables.DELIVERIES).insert_missing(matched)
 
     return for_each_batch(deliveries, deliver, progress)
