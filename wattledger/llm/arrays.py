@@ -40,6 +40,8 @@ def slices(batches: Iterable[pa.Array], size: int = SLICE_SIZE) -> Iterator[pa.A
         measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
         for start, end in row_spans(offsets_of(measure(batch).fill_null(0).to_numpy()), size):
             yield batch[start:end]
+    # Workers outlive their tasks, and Arrow's allocator would keep the most that any of them took.
+    pa.default_memory_pool().release_unused()
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -152,7 +152,8 @@ class MinHash:
                 members.filter(is_suspect), arrays.offsets_of(is_suspect)[offsets]
             )
 
-        return screen_groups(group)
+        # Otherwise a filter on the result would run it again, in a second Python worker per task.
+        return screen_groups.asNondeterministic()(group)
 
     def _exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's shingles, as numbers that are equal only where the very words are."""
