@@ -59,7 +59,9 @@ class _Linker:
     """Finds the links within groups of nodes, given as rows of (group, node, label, side)."""
 
     def __init__(self, texts: DataFrame, nodes: DataFrame, scheme: MinHash, stage: Stage) -> None:
-        self._texts, self._nodes, self._scheme, self._stage = texts, nodes, scheme, stage
+        # With the very type of the stored keys, a join on them keeps its input's partitioning.
+        self._texts = texts.withColumn("key", F.col("key").cast(nodes.schema["key"].dataType))
+        self._nodes, self._scheme, self._stage = nodes, scheme, stage
 
     def _suspects(self, seats: DataFrame) -> DataFrame:
         signed = Salted(seats, "node", "group").look_up(self._nodes.select("node", "signature"))
@@ -71,9 +73,11 @@ class _Linker:
         # The same suspects often meet in several bands, and are then confirmed only once.
         return screened.select(F.xxhash64("members").alias("group"), F.inline("members")).distinct()
 
-    def components(self, seats: DataFrame) -> DataFrame:
+    def components(self, seats: DataFrame, has_hot_nodes: bool) -> DataFrame:
         """The linked labels, each as a `node` with the `label` of its component."""
-        by_node = Salted(self._stage(self._suspects(self._stage(seats))), "node", "group")
+        # Salting copies a node's text, which pays only if one node can sit in most of the groups.
+        spread = "group" if has_hot_nodes else "node"
+        by_node = Salted(self._stage(self._suspects(self._stage(seats))), "node", spread)
         wanted = self._stage(by_node.summarize().join(self._nodes.select("node", "key"), "node"))
         texts = look_up(self._texts, wanted, ["key"]).dropDuplicates(["key"])
         members = by_node.join(wanted.join(texts, "key"))
@@ -88,7 +92,7 @@ def _labels(nodes: DataFrame, linker: _Linker, block_texts: int, stage: Stage) -
     by_bucket = Salted(nodes.select("node", F.explode("buckets").alias("bucket")), "bucket", "node")
     buckets = by_bucket.summarize(F.min("node").alias("leader"), F.count("*").alias("size"))
     members = stage(by_bucket.join(buckets.where("size > 1")))
-    first = stage(linker.components(_with_leaders(members)))
+    first = stage(linker.components(_with_leaders(members), has_hot_nodes=True))
 
     weighted = nodes.join(first, "node", "left").select(
         "node",
@@ -96,7 +100,8 @@ def _labels(nodes: DataFrame, linker: _Linker, block_texts: int, stage: Stage) -
         F.ceil(F.col("n_shingles") / _SHINGLES_PER_TEXT).alias("weight"),
     )
     followers = members.where("size > 2 AND node != leader").select("bucket", "node")
-    merged = stage(linker.components(_tiles(stage(followers.join(weighted, "node")), block_texts)))
+    tiles = _tiles(stage(followers.join(weighted, "node")), block_texts)
+    merged = stage(linker.components(tiles, has_hot_nodes=False))
     return relabel(first, merged).union(merged).distinct()
 
 
