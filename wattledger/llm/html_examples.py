@@ -64,7 +64,7 @@ _FORM = _Region(
 )
 _COMMENTS = _Region(
     "",
-    "comment comments reply replies respond responses discussion disqus",
+    "comment comments commentlist reply replies respond responses discussion disqus",
     "Comments|Leave a reply|Reply|says:",
 )
 
@@ -104,6 +104,7 @@ class _Typesetter:
     def __init__(self, words: Sequence[str], chance: random.Random) -> None:
         self._words, self._chance = words, chance
         self._style = chance.choice(["tags", "tags", "names", "names", "bare"])
+        self._is_table = self._maybe(0.3)
 
     def _maybe(self, probability: float) -> bool:
         return self._chance.random() < probability
@@ -133,7 +134,9 @@ class _Typesetter:
     def _region(self, region: _Region, inner: str, always_marked: bool = False) -> str:
         style = self._chance.choice(["tags", "names"]) if self._maybe(0.15) else self._style
         if style == "bare" and not always_marked:
-            return self._element("div div div section td", self._boxed(inner))
+            if self._is_table:
+                return f"<tr><td>{inner}</td></tr>"
+            return self._element("div div div section", self._boxed(inner))
         if style == "tags" and region.tags:
             return self._element(region.tags, self._boxed(inner))
         name = self._chance.choice(region.names.split())
@@ -163,6 +166,9 @@ class _Typesetter:
     def _furniture(self, region: _Region, always_marked: bool = False) -> str:
         # Unmarked furniture has to look like furniture; marked furniture may read like an article.
         longest = 150 if always_marked or self._style != "bare" else 30
+        if self._style != "bare" and self._maybe(0.2 if always_marked else 0.05):
+            name = self._chance.choice(region.names.split())
+            return self._element("p p div", self._text(2, longest, region), name)
         if region is _MENU:
             inner = self._links(region, 3)
         elif region is _HEADER:
@@ -240,9 +246,16 @@ class _Typesetter:
             middle = self._around((_ADVERT, 0.3), (_SIDEBAR, 0.25), (_MENU, 0.2)) + middle
             if self._style == "tags" and self._maybe(0.3):
                 middle = self._element("main", middle)
+            if self._style != "bare" and self._maybe(0.05):
+                middle = self._element("div", middle, "content sidebar wrap")
             top = self._around((_NOTICE, 0.35), (_HEADER, 0.6), (_MENU, 0.7))
             bottom = self._around((_FOOTER, 0.85), (_NOTICE, 0.2))
             body = self._boxed(top + self._boxed(middle) + bottom)
+            if self._style == "bare" and self._is_table:
+                body = self._element("table", top + middle + bottom)
+            elif self._maybe(0.06):
+                # Some frameworks put the whole page into one form.
+                body = self._element("form", body, "form" * self._maybe(0.5))
         return f"<html><body>{body}</body></html>" if self._maybe(0.8) else body
 
 

@@ -23,7 +23,7 @@ from wattledger.llm.lstm import Batch, BiLstm
 
 MAX_SAMPLE_PAGES = 256
 MAX_SAMPLE_PAGE_BYTES = 256 * 1024
-MADE_UP_PAGES = 2_000
+MADE_UP_PAGES = 2_500
 
 _PATH_MARKS = 256
 _WORD_BUCKETS = 128
