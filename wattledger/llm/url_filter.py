@@ -184,7 +184,10 @@ def train_url_model(
     """
     label = F.when(F.col(url_column).isNotNull(), is_blocked.cast("int")).alias("label")
     labelled = _parsed(urls, url_column, label).where("label IS NOT NULL")
-    total, blocked = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    distinct = [F.approx_count_distinct(F.when(F.col("label") == n, F.col("url"))) for n in (0, 1)]
+    total, blocked, *sizes = labelled.agg(
+        F.count("*"), F.count_if(F.col("label") == 1), *distinct
+    ).first()
     rate = blocked / max(total, 1)
     statistics = {suffix: _suffix_statistics(labelled, suffix, total, rate) for suffix in _SUFFIXES}
     if blocked in (0, total):
@@ -192,7 +195,7 @@ def train_url_model(
 
     allowed_sample, blocked_sample = (
         sample_by_hash(labelled.where(F.col("label") == value), max_training_urls // 2, count)
-        for value, count in enumerate([total - blocked, blocked])
+        for value, count in enumerate(sizes)
     )
     examples = _with_features(allowed_sample.union(blocked_sample), statistics)
     examples = checkpoint(examples.select("label", array_to_vector("features").alias("features")))
