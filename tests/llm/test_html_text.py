@@ -39,6 +39,9 @@ LAYOUTS = [
     "<div>{menu}</div><div>{story}</div><div>{menu}</div><div>&copy; All rights reserved.</div>",
     "<div class=x1>{menu}</div><div class=x2><div class=zq>{story}</div></div>"
     "<form><label>Your address</label><input><button>Sign up</button></form>",
+    "<table><tr><td>{menu}<tr><td>{menu}<td>{story}<tr><td>&copy; The Daily Reed</table>",
+    "<form id=pageForm><div class=menu>{menu}</div><div class=content>{story}</div></form>",
+    "<article>{story}<p class=ad>{offer}</p></article><ol class=commentlist><li>{remark}</ol>",
     "{story}",
 ]
 

@@ -57,7 +57,7 @@ def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(table, monkeypat
 
 
 def test_odd_rows_and_clashing_columns(table):
-    spaced, long = "one\r\n\r\n \ntwo\n\n", text(lines(20_000, "long"))
+    spaced, long = "one\r\n\r\n \ntwo\n\n", text(map(str, range(200_000)))
     before_and_after = [
         (1, None, None),
         (2, "", ""),

@@ -24,7 +24,9 @@ def _span(first_line: Column, end_line: Column) -> Column:
 
 
 def _between(lines: Column, first_line: Column, end_line: Column) -> Column:
-    return F.slice(lines, first_line + 1, end_line - first_line)
+    # Inside a lambda, `slice` copies the whole array, which is quadratic for a text of many lines.
+    chosen = F.transform(F.sequence(first_line, end_line - 1), lambda line: lines[line])
+    return F.when(end_line > first_line, chosen).otherwise(F.array())
 
 
 def _chunk_text(lines: Column, span: Column) -> Column:
