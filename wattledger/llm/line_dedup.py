@@ -143,7 +143,9 @@ def remove_repeated_chunks(
     are one document and are treated alike. Other columns pass through, but for `removed_chunks`.
     """
     key = row_key(id_column, text_column).alias("key")
-    chunks = docs.select(key, F.inline(line_chunks(F.col(text_column), window, max_lines)))
+    # Selected beside the generator, the key would hash the whole text again for every chunk.
+    keyed = docs.select(key, F.col(text_column).alias("text"))
+    chunks = keyed.select("key", F.inline(line_chunks(F.col("text"), window, max_lines)))
     suspects = checkpoint(_spans_by_document(_sharing_a_hash(chunks)))
 
     # Inside a list a row's columns cannot be pruned, so both joins below share one shuffle of it.
