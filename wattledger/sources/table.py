@@ -184,7 +184,8 @@ class Table:
     def insert_missing(self, rows: DataFrame) -> None:
         """Add one row for each key that is not stored yet. Stored rows never change."""
         self.recover()
-        keys = self.spec.keys
+        # The sieve compares hashes, which are equal only for equal types.
+        keys, rows = self.spec.keys, self._conformed(rows)
         if self._column and not self.partitions():
             self._insert(self._clustered(rows.dropDuplicates(list(keys))))
         elif (bounds := self._key_bounds(rows, keys)) is not None:
