@@ -7,9 +7,9 @@ import pytest
 
 from tests.builders import MINUTE, NOW, at, body, commit, held, landed, message, meter_read, reading
 from tests.compare import assert_same, files, physical_plan, rows
-from wattledger.jobs import forecast, ingest, operation, publish, refine, registry
+from wattledger.jobs import forecast, history, ingest, operation, publish, refine, registry
 from wattledger.models.forecaster import BoostedTrees
-from wattledger.operators import dimensions, offsets, usage
+from wattledger.operators import dimensions, features, offsets, usage
 from wattledger.sources import tables
 from wattledger.sources.message_log import MessageLog
 from wattledger.sources.table import Table
@@ -188,6 +188,77 @@ def test_new_readings_are_appended_to_gold_and_corrections_reach_the_dimensions(
     assert_summaries_equal_a_rebuild(lake)
 
 
+def test_new_intervals_are_added_to_a_day_without_summing_it_again(frames, lake):
+    refine.upsert_silver_and_gold(lake, frames.silver([reading(), reading("m2")]), NOW)
+    # Spoiled on purpose, so that the totals would show it if the stored intervals were read.
+    intervals = lake.table(tables.INTERVAL_USAGE)
+    intervals.replace(intervals.read().replace(1.0, 1_000.0, "consumption_kwh"))
+
+    later = [reading(slot=1, consumption_kwh=2.0, demand_kw=8.0, tariff_code="PEAK"), reading("m3")]
+    refine.upsert_silver_and_gold(lake, frames.silver(later), NOW)
+    figures = ("service_point_id", "total_kwh", "peak_kwh", "max_demand_kw", "interval_count")
+    assert rows(lake.read(tables.DAILY_USAGE), *figures) == [
+        ("site-m1", 3.0, 2.0, 8.0, 2),
+        ("site-m2", 1.0, 0.0, 4.0, 1),
+        ("site-m3", 1.0, 0.0, 4.0, 1),
+    ]
+
+
+@pytest.mark.parametrize("spec", [tables.SILVER, tables.DAILY_USAGE], ids=lambda spec: spec.name)
+def test_added_intervals_count_once_through_a_stop(frames, lake, monkeypatch, spec):
+    first, second = (frames.silver([reading(slot=slot, feeder_id=None)]) for slot in (0, 1))
+    refine.upsert_silver_and_gold(lake, first, NOW)
+    stop_before_writing(monkeypatch, spec)
+    with pytest.raises(InterruptedError):
+        refine.upsert_silver_and_gold(lake, second, NOW)
+    refine.upsert_silver_and_gold(lake, second, NOW)
+    assert rows(lake.read(tables.DAILY_USAGE), "total_kwh", "interval_count") == [(2.0, 2)]
+
+
+def test_the_scoring_history_follows_every_kind_of_merge(frames, lake, monkeypatch):
+    def assert_follows_silver():
+        kept = history.stored(lake, NOW)
+        newest = features.scoring_history(features.eligible_readings(lake.read(tables.SILVER)))
+        assert_same(kept, newest.select(*kept.columns))
+        assert not files(lake.table(tables.SILVER)).intersection(kept.inputFiles())
+
+    steady = [reading(meter, slot) for meter in ("m1", "silent") for slot in range(100)]
+    lake.table(tables.SILVER).append(frames.silver([*steady, reading("single")]))
+    assert not history.is_kept(lake)
+    assert_follows_silver()
+
+    refine.upsert_silver(lake, frames.silver([reading(slot=100), reading(slot=-1), reading("new")]))
+    assert_follows_silver()
+
+    corrections = frames.silver(
+        [
+            reading(slot=99, consumption_kwh=5.0),
+            reading(slot=98, quality_code="ESTIMATED"),
+            reading(slot=-2, event_id="m1@97"),
+            reading("new", 1, event_id="single@0"),
+        ]
+    )
+    stop_before_writing(monkeypatch, tables.SILVER)
+    with pytest.raises(InterruptedError):
+        refine.upsert_silver(lake, corrections)
+    refine.upsert_silver_and_gold(lake, corrections, NOW)
+    assert_follows_silver()
+    sizes = rows(history.stored(lake, NOW).groupBy("meter_id").count())
+    assert sizes == [("m1", 97), ("new", 2), ("silent", 97)]
+
+
+def test_scheduled_scoring_forecasts_new_readings_without_a_pass_over_silver(
+    frames, lake, operate, monkeypatch
+):
+    lake.table(tables.SILVER).append(frames.silver(reading(slot=slot) for slot in range(110)))
+    settings = {"learner": BoostedTrees(1, 1), "cadences": operation.Cadences(report=60 * MINUTE)}
+    operate(0, [], **settings)
+    monkeypatch.delattr(features, "needed_for_scoring")
+    lake.table(tables.BRONZE).append(frames.bodies([body(slot=110)]))
+    operate(15, [], **settings)
+    assert rows(lake.read(tables.PREDICTIONS), "interval_start_utc") == [(at(110),), (at(111),)]
+
+
 def test_a_start_in_epoch_milliseconds_can_be_stored_and_corrected(frames, lake):
     mistaken = body(interval_start_utc=int(at(0).timestamp()) * 1_000, interval_end_utc=None)
     for offset, text in enumerate([mistaken, body()]):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.concurrency import run_together
 from wattledger.functions import utc
+from wattledger.jobs import history
 from wattledger.operators import dimensions, joins, refinement, usage
 from wattledger.scratch import checkpoint, staged
 from wattledger.sources import tables
@@ -27,7 +28,7 @@ def refine(lake: Lakehouse, run_at: datetime, late_after_hours: int | None = Non
         record_device_events(lake, silver.read())
         run_together(
             lake.spark,
-            lambda: silver.upsert(readings),
+            lambda: upsert_silver(lake, readings),
             lambda: record_device_events(lake, readings),
         )
     rebuild_summaries(lake, run_at)
@@ -70,7 +71,7 @@ def refine_increment(
     devices, sites = lake.table(tables.DEVICES), lake.table(tables.SERVICE_POINTS)
     with (
         accepted_readings(lake, landed, run_at, late_after_hours) as readings,
-        lake.table(tables.SILVER).upserting(readings, version) as merge,
+        _merging_silver(lake, readings, version) as merge,
     ):
         if merge.partitions:
             run_together(
@@ -104,8 +105,8 @@ def _update_dimension(
         )
         left = checkpoint(moved.select(key).dropna().distinct())
         if not left.isEmpty():
-            history = joins.look_up(merge.rows, left, [key])
-            readings = joins.union_all(joins.without(readings, left, [key]), history)
+            reloaded = joins.look_up(merge.rows, left, [key])
+            readings = joins.union_all(joins.without(readings, left, [key]), reloaded)
     table.upsert(build(readings, run_at))
 
 
@@ -125,11 +126,29 @@ def accepted_readings(
         yield refinement.dedup_readings(checked)
 
 
+@contextmanager
+def _merging_silver(
+    lake: Lakehouse, readings: DataFrame, version: Column | None
+) -> Iterator[Merge]:
+    with lake.table(tables.SILVER).upserting(readings, version) as merge:
+        yield merge
+        history.follow(lake, merge)
+
+
+def upsert_silver(lake: Lakehouse, readings: DataFrame, version: Column | None = None) -> None:
+    """Upsert Silver, and with it the scoring history if one is kept."""
+    if history.is_kept(lake):
+        with _merging_silver(lake, readings, version):
+            pass
+    else:
+        lake.table(tables.SILVER).upsert(readings, version)
+
+
 def upsert_silver_and_gold(
     lake: Lakehouse, readings: DataFrame, run_at: datetime, version: Column | None = None
 ) -> Partitions:
     """Upsert Silver, and restate Gold for the dates that readings arrive on or move away from."""
-    with lake.table(tables.SILVER).upserting(readings, version) as merge:
+    with _merging_silver(lake, readings, version) as merge:
         _restate_gold(lake, merge, run_at)
     return merge.partitions
 
@@ -143,11 +162,38 @@ def _restate_gold(lake: Lakehouse, merge: Merge, run_at: datetime) -> None:
     if rebuilt := set(merge.partitions) - growing:
         readings = merge.rows.where(intervals.is_in(rebuilt))
         intervals.replace(stamped(usage.interval_usage(readings), run_at), rebuilt)
-    if growing:
-        added = merge.changes.where(intervals.is_in(growing))
-        readings = _readings_alongside(merge, added, "meter_id")
-        intervals.upsert(stamped(usage.interval_usage(readings), run_at))
-    _refresh_daily_usage(lake, run_at, merge.partitions)
+    if not growing:
+        _refresh_daily_usage(lake, run_at, merge.partitions)
+        return
+    added = merge.changes.where(intervals.is_in(growing))
+    with staged(usage.interval_usage(_readings_alongside(merge, added, "meter_id"))) as written:
+        intervals.upsert(stamped(written, run_at))
+        _extend_daily_usage(lake, written, run_at, merge.partitions)
+
+
+def _extend_daily_usage(
+    lake: Lakehouse, written: DataFrame, run_at: datetime, dates: Partitions
+) -> None:
+    """Add the intervals just `written` to the days that lack exactly them; sum the other `dates`.
+
+    The counts of intervals tell which days those are. They do not add up where an interval was
+    replaced, or where a batch comes again after it was added, so nothing is ever counted twice.
+    """
+    intervals, days = lake.table(tables.INTERVAL_USAGE), lake.table(tables.DAILY_USAGE)
+    days.recover()
+    counts = joins.union_all(
+        days.read(dates).select("reading_date", F.col("interval_count").alias("summed")),
+        written.select("reading_date", F.lit(1).alias("written")),
+        intervals.read(dates).select("reading_date", F.lit(1).alias("stored")),
+    )
+    adds_up = F.sum("summed") + F.sum("written") == F.sum("stored")
+    verdicts = counts.groupBy(days.partition_value()).agg(adds_up).collect()
+    extended = {date for date, is_behind in verdicts if is_behind}.intersection(dates)
+
+    earlier = days.read(extended).drop("refreshed_at")
+    added = usage.daily_usage(written.where(intervals.is_in(extended)))
+    summed_anew = usage.daily_usage(intervals.read(set(dates) - extended))
+    days.replace(stamped(usage.combined_daily_usage(earlier, added, summed_anew), run_at), dates)
 
 
 def refresh_devices(lake: Lakehouse, run_at: datetime) -> None:
@@ -203,7 +249,7 @@ def replay_quarantine(
         outcomes = checkpoint(refinement.replay_outcomes(rechecked, silver.read()))
         readings, version = refinement.dedup_readings(rechecked), refinement.arrival_order()
         if restate_gold_at is None:
-            silver.upsert(readings, version)
+            upsert_silver(lake, readings, version)
         else:
             upsert_silver_and_gold(lake, readings, restate_gold_at, version)
     return outcomes

@@ -89,9 +89,10 @@ def unpin(lake: Lakehouse) -> None:
 
 
 def score_approved(
-    lake: Lakehouse, run_at: datetime, only_changes: bool = False
+    lake: Lakehouse, run_at: datetime, only_changes: bool = False, keep_history: bool = False
 ) -> forecast.ScoringRun:
     """Forecast the next interval with the approved model, under its version."""
     if (holder := _approved_entry(lake)) is None:
         raise NoApprovedModelError("no model has been trained yet")
-    return forecast.score(lake, holder.model_path, holder.model_version, run_at, only_changes)
+    path, version = holder.model_path, holder.model_version
+    return forecast.score(lake, path, version, run_at, only_changes, keep_history)

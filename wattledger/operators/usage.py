@@ -89,6 +89,17 @@ def daily_usage(intervals: DataFrame) -> DataFrame:
     return _by_day(intervals, F.lit(1))
 
 
+def combined_daily_usage(*parts: DataFrame) -> DataFrame:
+    """The `daily_usage` of several separate sets of intervals, given that of each."""
+    days = joins.union_all(*parts)
+    figures = [
+        (F.max(name) if name == "max_demand_kw" else F.sum(name)).alias(name)
+        for name in days.columns
+        if name not in DAILY_KEYS
+    ]
+    return days.groupBy(*DAILY_KEYS).agg(*figures)
+
+
 def daily_usage_of_readings(readings: DataFrame) -> DataFrame:
     """The rows of `daily_usage`, for when the interval rows themselves are not wanted.
 

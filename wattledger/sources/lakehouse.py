@@ -47,12 +47,16 @@ class Lakehouse:
         for spec in (*OPTIONAL_TABLES, *CORE_TABLES):
             self._handle(spec).drop()
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether a table is in the catalog. Asking does not create it."""
+        return self.spark.catalog.tableExists(self._handle(spec).name)
+
     def table(self, spec: TableSpec) -> Table:
         """A table to write to, created on first use."""
         if spec in self._mounts:
             raise ValueError(f"{spec.layer}.{spec.name} is mounted read-only.")
         table = self._handle(spec)
-        if not self.spark.catalog.tableExists(table.name):
+        if not self.has(spec):
             self._create_schema(spec.layer)
             table.create()
         return table

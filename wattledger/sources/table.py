@@ -401,9 +401,8 @@ class Table:
 
     def _restored(self, stored: DataFrame) -> DataFrame:
         def column(name: str, kind: str) -> str:
-            return f"coalesce({name}, '') AS {name}" if (name, kind) == (
-                self._column, "string"
-            ) else name
+            is_text_partition = name == self._column and kind == "string"
+            return f"coalesce({name}, '') AS {name}" if is_text_partition else name
 
         return stored.selectExpr(*[column(*definition) for definition in self.spec.columns.items()])
 

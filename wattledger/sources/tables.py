@@ -301,6 +301,8 @@ RECENT_READINGS = TableSpec(
     | typed("string", "tariff_code", "customer_segment"),
     keys=("meter_id",),
 )
+# The like for batch scoring. It follows Silver, while the table above follows a stream.
+SCORING_HISTORY = TableSpec("ml", "scoring_history", RECENT_READINGS.columns)
 FORECAST_SIDES = TableSpec(
     "ml",
     "forecast_side",
@@ -338,6 +340,7 @@ OPTIONAL_TABLES = (
     FEEDER_LOAD,
     DELIVERIES,
     RECENT_READINGS,
+    SCORING_HISTORY,
     FORECAST_SIDES,
     FORECAST_PAIRS,
 )

@@ -21,7 +21,7 @@ def stream_refine(
 
     def merge(batch: DataFrame, _: int) -> None:
         with refine.accepted_readings(lake, batch, datetime.now(UTC), late_after_hours) as readings:
-            lake.table(tables.SILVER).upsert(readings, arrival_order())
+            refine.upsert_silver(lake, readings, arrival_order())
 
     return for_each_batch(bronze, merge, progress)
 
