@@ -45,6 +45,7 @@ def test_a_member_of_the_wrong_kind_spoils_only_its_own_field(frames):
         ("event_ts_utc", "12:00:00", None),
         ("event_ts_utc", "", None),
         ("event_ts_utc", 10_000_000_000_000, None),
+        ("event_ts_utc", 2**64 // 1_000_000 + int(at(3).timestamp()), None),
         ("event_ts_utc", "20250309T160000Z", at(160)),
         ("event_ts_utc", "20250309T1700+01", at(160)),
         ("event_ts_utc", "2025-03-0916:00", None),

@@ -26,7 +26,7 @@ _ANY_TIME = (
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d{1,6})\d*)?)?)?"
     r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?)?\z"
 )
-# A time from 2000 to 2099, in epoch seconds. Any other may stem from a number that overflowed.
+# A time from 2000 to 2099, in epoch seconds.
 _USUAL_SECONDS = (946_684_800, 4_102_444_799)
 # The next number of a JSON text that is not inside a string, and what comes before it.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*)'
@@ -95,13 +95,15 @@ def read_members(text: str, columns: dict[str, str]) -> Column:
 def _may_be_misread(name: str, sql_type: str, text: str) -> str:
     """SQL for whether from_json may have been too generous with a member of the struct `first`."""
     value = f"first.{name}"
+    is_quoted = " OR ".join(f"contains({text}, '\"{name}\":{gap}\"')" for gap in ("", " "))
     if sql_type == "double":
         return f"abs({value}) >= double('inf')"
     if sql_type == "timestamp":
-        return f"unix_seconds({value}) NOT BETWEEN {_USUAL_SECONDS[0]} AND {_USUAL_SECONDS[1]}"
+        # A number that overflows can wrap round to any time, even a usual one.
+        is_usual = f"unix_seconds({value}) BETWEEN {_USUAL_SECONDS[0]} AND {_USUAL_SECONDS[1]}"
+        return f"{value} IS NOT NULL AND NOT ({is_usual} AND ({is_quoted}))"
     if sql_type == "string":
         # from_json respells a fraction that stands where text should, always with a point.
-        is_quoted = " OR ".join(f"contains({text}, '\"{name}\":{gap}\"')" for gap in ("", " "))
         return f"contains({value}, '.') AND NOT ({is_quoted})"
     return "false"
 
