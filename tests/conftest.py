@@ -1,5 +1,6 @@
 import os
 import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,7 +8,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import builders
 from tests.odd_snapshot import write_snapshot
@@ -18,6 +19,9 @@ from wattledger.sources.lakehouse import Lakehouse
 
 pytest.register_assert_rewrite("tests.compare")
 
+# A local property, which a plan's threads and streams inherit.
+_RUNNING_PLAN = "wattledger.tests.plan"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -74,9 +78,30 @@ def split_hot_groups(spark):
         yield
 
 
+@contextmanager
+def _recording_writes(spark):
+    """Gather, by running plan, the physical plan of every frame that is written or checkpointed."""
+    writes = defaultdict(list)
+
+    def recording(action):
+        def record_and_act(frame, *arguments):
+            name = spark.sparkContext.getLocalProperty(_RUNNING_PLAN)
+            # A copy is planned, so that the frame itself is still unplanned when it is used.
+            writes[name].append(frame.alias("copy")._jdf.queryExecution().sparkPlan().toString())
+            return action(frame, *arguments)
+
+        return record_and_act
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+        yield writes
+
+
 class Outcome(NamedTuple):
     frame: DataFrame
     rows: pa.Table
+    writes: list[str]
 
 
 class PlanRuns:
@@ -86,18 +111,17 @@ class PlanRuns:
     side. A plan's error is raised in the test that asks for its outcome.
     """
 
-    def __init__(self, spark, folder, request):
-        def run(plan):
-            frame = plan(spark, folder)
-            return Outcome(frame, frame.toArrow())
+    def __init__(self, spark, folder, request, writes=None):
+        def run(name):
+            spark.sparkContext.setLocalProperty(_RUNNING_PLAN, name)
+            frame = all_plans()[name](spark, folder)
+            return Outcome(frame, frame.toArrow(), [] if writes is None else writes[name])
 
         users = [test for test in request.session.items if request.fixturename in test.fixturenames]
         wanted = {test.callspec.params["name"] for test in users}
         self.folder = folder
         with ThreadPoolExecutor(max_workers=5) as pool:
-            self._runs = {
-                name: pool.submit(run, plan) for name, plan in all_plans().items() if name in wanted
-            }
+            self._runs = {name: pool.submit(run, name) for name in all_plans() if name in wanted}
 
     def __getitem__(self, name) -> Outcome:
         return self._runs[name].result()
@@ -105,7 +129,8 @@ class PlanRuns:
 
 @pytest.fixture(scope="session")
 def on_sample(spark, sample_folder, request):
-    return PlanRuns(spark, sample_folder, request)
+    with _recording_writes(spark) as writes:
+        return PlanRuns(spark, sample_folder, request, writes)
 
 
 @pytest.fixture(scope="session")
