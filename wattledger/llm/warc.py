@@ -74,7 +74,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_response = F.col("record_type") == RESPONSE
     response = F.when(is_response, F.struct(F.isnull("page_id"), "page_id", "payload_bytes"))
     by_digest = Salted(headers, "payload_digest", "record_id")
-    resolved = by_digest.join(by_digest.summarize(F.min(response).alias("original"))).withColumns(
+    originals = by_digest.summarize(F.min(response).alias("original"))
+    resolved = by_digest.join(originals, "left").withColumns(
         {
             "payload_bytes": F.col("original.payload_bytes"),
             "refers_to": F.when(~is_response, F.col("original.page_id")),

@@ -1,4 +1,7 @@
-"""Reading and writing WARC 1.1 files on the executors, with one gzip member for each record.
+"""Reading and writing WARC files on the executors.
+
+Archives are written as WARC 1.1, with one gzip member for each record. Those of other writers may
+also be WARC 1.0 or uncompressed.
 
 Files are opened with PyArrow, so the folder may be on a shared mount, S3, GCS or HDFS.
 """
@@ -6,6 +9,7 @@ Files are opened with PyArrow, so the folder may be on a shared mount, S3, GCS o
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -52,6 +56,9 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+# Some servers end their header lines with a bare line feed, and archives keep what was sent.
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
+_HEX_SHA1 = re.compile(r"[0-9A-F]{40}")
 _BATCH_BYTES = 8 * 1024**2
 _ROWS_AT_ONCE = 256
 
@@ -146,33 +153,64 @@ def write_captures(captures: DataFrame, folder: str, captured_at: datetime) -> D
     return checkpoint(captures.mapInArrow(write, from_arrow_schema(_INDEX)))
 
 
+def _headers(stream: BinaryIO) -> dict[str, str]:
+    """The fields up to the next blank line, by lower-case name. An indented line continues one."""
+    fields = []
+    while line := stream.readline().rstrip():
+        if fields and line.startswith((b" ", b"\t")):
+            fields[-1] += b" " + line.lstrip()
+        else:
+            fields.append(line)
+    parts = (field.partition(b":") for field in fields)
+    return {name.decode().lower(): text.strip().decode(errors="replace") for name, _, text in parts}
+
+
 def _parse(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's headers, with lower-case names, and its block."""
+    """Each record's headers and its block."""
     for version in filter(bytes.strip, stream):
         if not version.startswith(b"WARC/"):
             raise ValueError(f"{path} has {version[:40]!r} where a record should start.")
-        headers = {}
-        while line := stream.readline().strip():
-            name, _, value = line.partition(b":")
-            headers[name.decode().lower()] = value.strip().decode(errors="replace")
-        length = int(headers["content-length"])
-        if len(block := stream.read(length)) < length:
+        headers = _headers(stream)
+        if not (length := headers.get("content-length", "")).isdecimal():
+            raise ValueError(f"{path} has a record without a length.")
+        if len(block := stream.read(int(length))) < int(length):
             raise ValueError(f"{path} ends inside a record.")
         yield headers, block
 
 
+def _payload(block: bytes) -> bytes:
+    if not block.startswith(b"HTTP/"):
+        return block
+    end = _END_OF_HTTP_HEAD.search(block)
+    return block[end.end() :] if end else b""
+
+
+def _stated_sha1(headers: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in base32, whether the record gives it so or in hexadecimal."""
+    algorithm, _, digest = headers.get("warc-payload-digest", "").upper().partition(":")
+    if algorithm not in ("SHA1", "SHA-1"):
+        return None
+    return _base32(bytes.fromhex(digest)) if _HEX_SHA1.fullmatch(digest) else digest
+
+
+def _target(headers: dict[str, str]) -> str | None:
+    """The record's URL, without the angle brackets that WARC 1.0 puts round it."""
+    uri = headers.get("warc-target-uri", "")
+    return (uri[1:-1] if uri.startswith("<") and uri.endswith(">") else uri) or None
+
+
 def _read_archive(path: str) -> Iterator[dict]:
     files, location = _locate(path)
-    with files.open_input_stream(location, compression=None) as raw, gzip.open(raw) as stream:
+    unpacked = gzip.open if path.endswith(".gz") else io.BufferedReader
+    with files.open_input_stream(location, compression=None) as raw, unpacked(raw) as stream:
         for headers, block in _parse(stream, path):
             if (kind := headers.get("warc-type")) not in (RESPONSE, REVISIT):
                 continue
-            algorithm, _, digest = headers.get("warc-payload-digest", "").upper().partition(":")
-            payload = None
+            digest, payload = _stated_sha1(headers), None
             if kind == RESPONSE:
-                payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+                payload = _payload(block)
                 stated, digest = digest, _base32(hashlib.sha1(payload).digest())
-                if algorithm == "SHA1" and stated != digest:
+                if stated not in (None, digest):
                     raise ValueError(
                         f"{path} has a payload that does not match its digest {stated}."
                     )
@@ -182,7 +220,7 @@ def _read_archive(path: str) -> Iterator[dict]:
                 "record_id": headers.get("warc-record-id"),
                 "record_type": kind,
                 "page_id": int(page_id) if re.fullmatch(r"-?\d+", page_id) else None,
-                "url": headers.get("warc-target-uri") or None,
+                "url": _target(headers),
                 "date": headers.get("warc-date"),
                 "payload_digest": digest,
                 "refers_to_record": headers.get("warc-refers-to"),
@@ -191,10 +229,11 @@ def _read_archive(path: str) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The response and revisit records of a folder's `.warc.gz` files, streamed file by file.
+    """The responses and revisits of a folder's `.warc` and `.warc.gz` files, streamed file by file.
 
     `payload_digest` is the bare base32 SHA-1, which is verified for a response. A revisit has a
-    null `payload`. A damaged archive fails the job rather than losing records.
+    null `payload`, and a null digest if it states no SHA-1. A damaged archive fails the job rather
+    than losing records.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,5 +247,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
-    archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz").select("path")
-    return archives.mapInArrow(read, from_arrow_schema(_RECORDS))
+    archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    return archives.select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
