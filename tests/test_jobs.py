@@ -385,3 +385,19 @@ def test_a_cycle_stopped_in_each_stage_ends_as_an_unbroken_one(frames, lake, mon
     counts = [indicators[name] for name in ("Events received", "Validated readings", "Predictions")]
     assert counts == ["2", "111", "1"]
     assert rows(lake.read(tables.PREDICTIONS)) == [("v1", "m1", at(111), 1.0, NOW)]
+
+
+def test_an_increment_copies_no_measurements_to_update_the_dimensions(frames, lake, monkeypatch):
+    copied, checkpoint = set(), refine.checkpoint
+
+    def recording(frame):
+        copied.update(frame.columns)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(refine, "checkpoint", recording)
+    refine.refine_increment(lake, frames.bodies([body(slot=0), body(slot=1)]), NOW)
+
+    silver = lake.read(tables.SILVER)
+    assert copied and copied.isdisjoint({"consumption_kwh", "device_events", "stream_offset"})
+    assert_same(lake.read(tables.DEVICES), dimensions.device_dimension(silver, NOW))
+    assert_same(lake.read(tables.SERVICE_POINTS), dimensions.service_point_dimension(silver, NOW))
