@@ -97,6 +97,19 @@ def test_a_saved_model_scores_as_the_fitted_one_despite_odd_categories(frames, l
     assert forecasted == [("v0", -1.0), ("v1", fitted)]
 
 
+def test_boosting_deals_many_rows_evenly_to_all_cores(spark, frames, monkeypatch):
+    def task_sizes(_, labelled):
+        tasks = labelled.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        return [size for (size,) in rows(tasks, "count")]
+
+    monkeypatch.setattr(forecaster, "_ROWS_PER_TRAINING_TASK", 10)
+    monkeypatch.setattr(forecaster.GBTRegressor, "fit", task_sizes)
+    cores = spark.sparkContext.defaultParallelism
+    examples = features.training_examples(frames.silver(history("m1", 97 + 20 * cores)))
+    encoded = forecaster.fit_encoder(examples).transform(examples)
+    assert forecaster.BoostedTrees().fit(encoded) == [20] * cores
+
+
 def test_ridge_learns_from_every_row_even_with_infinite_inputs(frames):
     readings = history("m1", 120)
     readings[100]["voltage_v"] = math.inf
