@@ -220,3 +220,14 @@ def test_compaction_spares_compact_partitions_and_a_stream_follows_it(frames, la
     progress = Progress(str(tmp_path / "progress"))
     HandlerJob(bronze.read_stream(), lambda batch, _: seen.update(rows(batch)), progress).run()
     assert (seen, len(seen)) == (set(rows(bronze.read())), 6)
+
+
+def test_a_load_fills_its_dates_without_sorting_the_rows_first(spark, frames, lake):
+    silver = lake.table(tables.SILVER)
+    interleaved = [reading(meter, 96 * day) for meter in ("m1", "m2") for day in range(20)]
+    silver.bulk_load(frames.silver(interleaved).coalesce(1))
+    assert rows(silver.read(), "event_id") == sorted((row["event_id"],) for row in interleaved)
+    assert len(files(silver)) == 20
+
+    ((plan,),) = rows(spark.sql(f"EXPLAIN INSERT INTO {silver.name} TABLE {silver.name}"))
+    assert "WriteFiles" in plan and "Sort" not in plan
