@@ -231,3 +231,24 @@ def test_a_load_fills_its_dates_without_sorting_the_rows_first(spark, frames, la
 
     ((plan,),) = rows(spark.sql(f"EXPLAIN INSERT INTO {silver.name} TABLE {silver.name}"))
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_a_merge_does_not_regroup_the_rows_that_stay(frames, lake, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    silver = lake.table(tables.SILVER)
+    silver.append(frames.silver(reading(slot=slot) for slot in range(4)))
+    silver.upsert(frames.silver([reading(slot=1, consumption_kwh=7.0)]))
+    by_file = silver.read().withColumn("file", F.input_file_name()).groupBy("file")
+    contents = by_file.agg(F.count("*"), F.sum("consumption_kwh")).drop("file")
+    assert rows(contents) == [(1, 7.0), (3, 3.0)]
+
+
+def test_a_merge_keeps_the_rows_that_a_full_sieve_lets_through(frames, lake, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    silver = lake.table(tables.SILVER)
+    silver.append(frames.silver(reading(slot=slot) for slot in range(90)))
+    silver.upsert(frames.silver(reading(slot=slot, consumption_kwh=7.0) for slot in range(30)))
+    expected = [(at(slot), 7.0 if slot < 30 else 1.0) for slot in range(90)]
+    assert rows(silver.read(), "interval_start_utc", "consumption_kwh") == expected
