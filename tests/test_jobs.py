@@ -401,3 +401,17 @@ def test_an_increment_copies_no_measurements_to_update_the_dimensions(frames, la
     assert copied and copied.isdisjoint({"consumption_kwh", "device_events", "stream_offset"})
     assert_same(lake.read(tables.DEVICES), dimensions.device_dimension(silver, NOW))
     assert_same(lake.read(tables.SERVICE_POINTS), dimensions.service_point_dimension(silver, NOW))
+
+
+def test_gold_regroups_only_the_readings_that_share_an_interval(frames, lake):
+    unknown = dict.fromkeys(["voltage_v", "tamper_flag", "quality_code", "outage_minutes"])
+    faulty = {"tamper_flag": True, "quality_code": "SUSPECT", "outage_minutes": 5}
+    alone = [reading("m1", 0, **unknown), reading("m1", 1, **faulty), reading("m1", 2)]
+    shared = [reading("m2", 0, feeder_id=None), reading("m2", 0, feeder_id=None, **faulty)]
+    lake.table(tables.SILVER).append(frames.silver(alone + shared))
+    silver, gold = lake.read(tables.SILVER), lake.table(tables.INTERVAL_USAGE)
+    refine.refresh_gold(lake, silver, NOW)
+
+    assert_same(gold.read().drop("refreshed_at"), usage.interval_usage(silver))
+    by_file = gold.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert rows(by_file, "count") == [(1,), (3,)]
