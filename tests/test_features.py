@@ -8,7 +8,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from tests import builders as make
 from tests.builders import NOW, at, prediction, reading
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, physical_plan, rows
 from wattledger.jobs import forecast
 from wattledger.models import classifiers, clustering, forecaster
 from wattledger.operators import customers, features, splits
@@ -160,6 +160,28 @@ def test_streamed_scores_put_late_readings_in_their_place(spark, frames, lake, t
     assert lake.read(tables.RECENT_READINGS).count() == 2 * features.READINGS_TO_SCORE
 
 
+def test_streamed_history_is_joined_without_a_shuffle(spark, lake, tmp_path, monkeypatch):
+    plans, scoring_history = [], features.scoring_history
+
+    def recording(known):
+        plans.append(physical_plan(known))
+        return scoring_history(known)
+
+    monkeypatch.setattr(features, "scoring_history", recording)
+    path = forecast.save_model(formula("lag_1_kwh * 1000 + lag_96_kwh"), str(tmp_path), NOW)
+    feed = make.Feed(spark, tmp_path / "feed", tables.SILVER.columns)
+    progress = Progress(str(tmp_path / "progress"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for batch in (history("m1", 100), [reading("m1", 98, consumption_kwh=7.0)]):
+            feed.add(*batch)
+            forecasts.stream_score(lake, feed.stream, path, "v1", progress).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows(forecasts.current_forecasts(lake, "v1"), "prediction_kwh") == [(7004.0,)]
+    assert not [plan for plan in plans if "SortMergeJoin" in plan or "ShuffledHashJoin" in plan]
+
+
 def test_later_labels_do_not_influence_a_classifier(frames):
     def scores(later_flag):
         readings = [

@@ -10,7 +10,7 @@ from wattledger.models import forecaster
 from wattledger.operators import features, routing, splits
 from wattledger.plans.refining import SILVER_SUMMARY
 from wattledger.plans.sandbox import DEFAULT_RUN_TIME, sandbox
-from wattledger.scratch import checkpoint
+from wattledger.scratch import staged
 from wattledger.sources import tables
 from wattledger.sources.lakehouse import Lakehouse
 from wattledger.sources.snapshot import Snapshot
@@ -130,9 +130,10 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a model, stream the readings past it, and return the current forecasts."""
     snapshot = Snapshot(spark, folder)
     lake, silver = sandbox(snapshot), snapshot.read(tables.SILVER)
-    examples = checkpoint(features.training_examples(silver))
-    splits.require_examples(examples)
-    model = forecaster.fit_forecaster(examples, forecaster.Ridge())
+    examples = features.training_examples(silver).select(features.TARGET, *features.INPUTS)
+    with staged(examples) as examples:
+        splits.require_examples(examples)
+        model = forecaster.fit_forecaster(examples, forecaster.Ridge())
     path = forecast.save_model(model, f"{lake.location}/models", DEFAULT_RUN_TIME)
 
     version = forecast.DEFAULT_VERSION

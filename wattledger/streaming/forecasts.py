@@ -1,5 +1,7 @@
 """Streams that score meters as their readings arrive, and watch the resulting error."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,20 @@ from wattledger.streaming.batches import Progress, for_each_batch
 _CASE = ["reading_date", "interval_start_utc", "meter_id"]
 
 
+@contextmanager
+def _with_history(batch: DataFrame, history: DataFrame) -> Iterator[DataFrame]:
+    """Give a block the batch, and those stored readings of its meters that it does not replace.
+
+    The meters and the resent ids are worked out first. Both are few beside the readings as a rule,
+    so the joins with them leave the readings where they are.
+    """
+    with staged(batch.select("meter_id").distinct()) as meters:
+        stored = history.join(joins.broadcast_if_small(meters), "meter_id", "left_semi")
+        with staged(joins.recurring_keys(stored, batch, ["event_id"])) as resent:
+            kept = joins.without(stored, joins.broadcast_if_small(resent), ["event_id"])
+            yield kept.unionByName(batch)
+
+
 def stream_score(
     lake: Lakehouse, readings: DataFrame, model_path: str, version: str, progress: Progress
 ) -> StreamingQuery:
@@ -33,9 +49,10 @@ def stream_score(
     def score(batch: DataFrame, _: int) -> None:
         history = lake.table(tables.RECENT_READINGS)
         history.recover()
-        stored = history.read().join(batch.select("meter_id").distinct(), "meter_id", "left_semi")
-        updated = features.scoring_history(joins.upsert(stored, batch, ["event_id"]))
-        with history.upserting(updated) as merge:
+        with (
+            _with_history(batch, history.read()) as known,
+            history.upserting(features.scoring_history(known)) as merge,
+        ):
             rows = features.scoring_rows(merge.changes)
             forecasts = forecaster.forecast_next_interval(model, rows, version, datetime.now(UTC))
             lake.table(tables.PREDICTIONS).upsert(forecasts)
